@@ -50,7 +50,7 @@ def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected points per area (from the landing key), UTC day and reason."""
     rej = docs.point_rejects(market_documents(spark, folder), with_context=True)
     return (
-        rej.withColumn("area", F.split(F.col("object_name"), "__").getItem(1))
+        rej.withColumn("area", F.get(F.split(F.col("object_name"), "__"), 1))
         .withColumn("day", F.to_date(F.col("header_start")))
         .groupBy("area", "day", "reason")
         .agg(F.count(F.lit(1)).alias("rejects"), F.count_distinct("document_id").alias("documents"))

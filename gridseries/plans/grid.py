@@ -66,7 +66,7 @@ def document_grid(spark: SparkSession, folder: str) -> DataFrame:
         parse_utc(interval.getField("start")).alias("start"),
         parse_utc(interval.getField("end")).alias("end"),
         parse_utc(GL.getField("createdDateTime")).alias("created_at"),
-        ts.getItem(0).getField("Period").getField("resolution").alias("resolution"),
+        F.get(ts, 0).getField("Period").getField("resolution").alias("resolution"),
     )
     return grid.withColumn("slots", instant_count(F.col("start"), F.col("end"), F.col("resolution")))
 

@@ -77,7 +77,7 @@ def body_json(body: Column, content_type: Column) -> Column:
 
 def root_name(json_text: Column) -> Column:
     """Name of the single top-level key of a JSON object text."""
-    return F.json_object_keys(json_text).getItem(0)
+    return F.get(F.json_object_keys(json_text), 0)
 
 
 def distinct_bodies(landed: DataFrame) -> DataFrame:
@@ -156,11 +156,11 @@ def scan_landing(landed: DataFrame, metric: str, area: str, first_start, last_st
     """
     prefix = f"{metric}{KEY_SEPARATOR}{area}{KEY_SEPARATOR}"
     parts = F.split(F.col("object_name"), KEY_SEPARATOR)
-    start = label_to_utc(parts.getItem(2))
-    end_part = parts.getItem(3)
+    start = label_to_utc(F.get(parts, 2))
+    end_part = F.get(parts, 3)
     rows = (
         landed.where(F.col("object_name").startswith(prefix))
-        .where((F.size(parts) == 4) & (parts.getItem(0) == metric) & (parts.getItem(1) == area)
+        .where((F.size(parts) == 4) & (F.get(parts, 0) == metric) & (F.get(parts, 1) == area)
                & end_part.endswith(".json")
                & (start >= F.lit(first_start)) & (start < F.lit(last_start_exclusive)))
         .select("object_name", start.alias("window_start"),
@@ -186,8 +186,8 @@ def latest_landings(landed: DataFrame) -> DataFrame:
     return latest.select(
         "object_name",
         (F.size(parts) == 4).alias("valid"),
-        parts.getItem(0).alias("metric"), parts.getItem(1).alias("area"),
-        parts.getItem(2).alias("window_start"), parts.getItem(3).alias("window_end"),
+        F.get(parts, 0).alias("metric"), F.get(parts, 1).alias("area"),
+        F.get(parts, 2).alias("window_start"), F.get(parts, 3).alias("window_end"),
         F.when(ext == "xml", F.lit("xml")).when(ext == "json", F.lit("json")).alias("format"),
         F.col("b.landed_at").alias("landed_at"), F.col("b.body").alias("body"),
     )
