@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridseries.functions import codes
-from gridseries.functions.timefns import parse_utc, slot_hours
+from gridseries.functions.timefns import is_known_zone, parse_utc, slot_hours
 from gridseries.operators import documents as docs
 from gridseries.operators.revisions import latest_per_window
 from gridseries.plans.generation import current_generation, long_points_of_type, market_documents
@@ -37,8 +37,22 @@ def hourly_by_resource(current: DataFrame) -> DataFrame:
 
 
 def hourly_generation_by_resource(spark: SparkSession, folder: str) -> DataFrame:
-    """What each resource generated or consumed in each UTC hour, per area."""
-    return hourly_by_resource(current_generation(spark, folder))
+    """What each resource generated or consumed in each UTC hour, per area.
+
+    Points are first summed per document and hour inside the partitions the
+    de-duplication laid out by landing key (no exchange); the current-revision
+    pick then shuffles those partial sums instead of every point, and the
+    final aggregate combines them.
+    """
+    pts = _energy(long_points_of_type(spark, folder, codes.DOC_GENERATION)).withColumn(
+        "hour", F.date_trunc("hour", F.col("measured_at")))
+    per_doc = pts.groupBy(
+        "object_name", "doc_key", "area", "header_start", "header_end", "document_id", "revision", "created_at",
+        "hour", "resource_code", "direction",
+    ).agg(F.sum("energy").alias("e"), F.sum("quantity").alias("q"), F.count(F.lit(1)).alias("n"))
+    current = latest_per_window(per_doc)
+    return current.groupBy("area", "hour", "resource_code", "direction").agg(
+        F.sum("e").alias("energy_mwh"), (F.sum("q") / F.sum("n")).alias("mean_mw"), F.sum("n").alias("points"))
 
 
 def generation_mix_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +132,8 @@ def zoned_daily_generation(spark: SparkSession, folder: str) -> DataFrame:
     """
     cur = _energy(current_generation(spark, folder).where(F.col("direction") == GEN))
     zones = read_table(spark, folder, "bidding_zones").select("area", "tz")
-    joined = cur.join(zones, "area", "left").withColumn("tz", F.coalesce(F.col("tz"), F.lit("UTC")))
+    joined = cur.join(zones, "area", "left").withColumn(
+        "tz", F.when(is_known_zone(F.col("tz")), F.col("tz")).otherwise(F.lit("UTC")))
     local = joined.withColumn("local_day", F.to_date(F.from_utc_timestamp(F.col("measured_at"), F.col("tz"))))
     daily = (
         local.groupBy("area", "resource_code", "local_day", "tz")
