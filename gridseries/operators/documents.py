@@ -8,7 +8,7 @@ A landed row holds one nested document (header + ``TimeSeries[]`` + ``Period``
 * the long point table (one typed, timestamped row per valid point),
 * the reject table (every point that cannot be staged, with its reason).
 
-Design for scale: de-duplication of landed rows is the only shuffle,
+Design for scale: exact de-duplication of landed rows is the only shuffle,
 and it is clustered on ``object_name`` so that later per-document work
 (windows, per-document counts) runs inside the same partitions. Everything
 else is narrow: generators over the nested arrays and column expressions.
@@ -56,23 +56,17 @@ def parse_number(text: Column) -> Column:
 def distinct_documents(landed: DataFrame, root: str = GL_ROOT) -> DataFrame:
     """Landed rows with a document, rows equal in every column counted once.
 
-    Copies share their landing key, landing time and document, so the rows
-    are clustered on ``object_name`` and de-duplicated on (object_name,
-    landed_at, 96-bit fingerprint of the document): identical rows always
-    collapse, and the aggregate compares three small keys instead of whole
-    nested documents. Two different documents would merge only on a 96-bit
-    collision within one landing key. The aggregate reuses the
-    ``object_name`` partitioning, so per-document work downstream needs no
-    further exchange.
+    The de-duplication shuffles on ``object_name`` (exact copies share it) and
+    groups on the whole row; the aggregate reuses that partitioning, so
+    per-document work downstream needs no further exchange. (Grouping on a
+    fingerprint instead was measured slower: it hashes each document twice
+    and carries the document through ``first()`` buffers.)
     """
-    fingerprint = F.struct(F.xxhash64(root).alias("x"), F.hash(root).alias("m"))
     return (
         landed.where(F.col(root).isNotNull())
-        .withColumn("_fp", fingerprint)
         .repartition("object_name")
-        .dropDuplicates(["object_name", "landed_at", "_fp"])
-        .withColumn("doc_key", F.xxhash64("object_name", "landed_at", "_fp"))
-        .drop("_fp")
+        .dropDuplicates()
+        .withColumn("doc_key", F.xxhash64("object_name", "landed_at", root))
     )
 
 
