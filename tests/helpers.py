@@ -8,15 +8,41 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
 
+def _key(v):
+    if isinstance(v, float):
+        return (False, f"{v:.3f}")
+    if isinstance(v, tuple):
+        return (False, tuple(_key(x) for x in v))
+    return (v is None, str(v))
+
+
 def canon(records):
     """Rows as a sorted list of normalised tuples (a multiset)."""
     rows = [tuple(_norm(x) for x in r) for r in records]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple(_key(x) for x in r))
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def same_rows(left, right) -> bool:
+    """Multiset equality with a relative tolerance on floating values."""
+    a, b = canon(left), canon(right)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))

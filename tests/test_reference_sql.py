@@ -3,9 +3,9 @@
 import duckdb
 import pytest
 
-from gridseries.plans import analytics, generation, grid, landings, requests, staging
+from gridseries.plans import analytics, generation, grid, landings, prices, requests, staging, weather
 from gridseries.plans.reference_sql import reference_sql
-from helpers import canon
+from helpers import same_rows
 
 QUERIES = {
     "generation_long": generation.generation_long,
@@ -39,6 +39,16 @@ QUERIES = {
     "extraction_latency": requests.extraction_latency,
     "land_documents": landings.land_documents,
     "scan_landing": landings.scan_landing,
+    "price_table": prices.price_table,
+    "price_daily_stats": prices.price_daily_stats,
+    "generation_market_value": prices.generation_market_value,
+    "weather_stream_ingest": weather.weather_stream_ingest,
+    "weather_bad_messages": weather.weather_bad_messages,
+    "weather_dedupe_resends": weather.weather_dedupe_resends,
+    "weather_late_messages": weather.weather_late_messages,
+    "weather_latest_by_location": weather.weather_latest_by_location,
+    "weather_hourly_stats": weather.weather_hourly_stats,
+    "approx_distinct_locations": weather.approx_distinct_locations,
 }
 TABLES = ["market_documents", "landed_bodies", "price_documents", "request_log", "generation_staging",
           "weather_messages", "bidding_zones"]
@@ -63,4 +73,4 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     df = QUERIES[name](spark, path)
     rel = duck(path).sql(reference_sql()[name])
     assert df.columns == rel.columns
-    assert canon(df.collect()) == canon(rel.fetchall())
+    assert same_rows(df.collect(), rel.fetchall())

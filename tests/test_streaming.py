@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gridseries.plans import weather
 from gridseries.streaming import jobs
-from helpers import canon
+from helpers import same_rows
 
 
 def _write_part(messages, folder, lo, hi):
@@ -25,7 +25,7 @@ def test_ingest_restart_equals_batch(spark, data_root):
         q.awaitTermination()
     streamed = spark.read.parquet(sink).select(*weather.INGEST_COLUMNS)
     batch = weather.decode_observations(messages)
-    assert canon(streamed.collect()) == canon(batch.collect())
+    assert same_rows(streamed.collect(), batch.collect())
     assert streamed.count() == streamed.select("partition", "offset").distinct().count()
 
 
@@ -55,4 +55,4 @@ def test_latest_upsert_stream_matches_batch(spark, data_root):
     latest = spark.read.parquet(jobs.latest_version(spark, f"{work}/table")).select(
         "location_id", "name", "measured_time", "temp_k", "humidity", "wind_speed", "messages")
     batch = weather.latest_by_location(weather.decode_observations(messages))
-    assert canon(latest.collect()) == canon(batch.collect())
+    assert same_rows(latest.collect(), batch.collect())
