@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from gridseries.plans import analytics, generation, grid, landings, prices, requests, staging, weather
+from gridseries.plans import analytics, generation, grid, landings, nested_views, prices, requests, staging, weather
 from gridseries.plans.reference_sql import reference_sql
 from helpers import same_rows
 
@@ -49,6 +49,11 @@ QUERIES = {
     "weather_latest_by_location": weather.weather_latest_by_location,
     "weather_hourly_stats": weather.weather_hourly_stats,
     "approx_distinct_locations": weather.approx_distinct_locations,
+    "document_headers": generation.document_headers,
+    "document_series": generation.document_series,
+    "unpack_component": nested_views.unpack_component,
+    "local_to_utc": requests.local_to_utc,
+    "request_bounds": requests.request_bounds,
 }
 TABLES = ["market_documents", "landed_bodies", "price_documents", "request_log", "generation_staging",
           "weather_messages", "bidding_zones"]
