@@ -335,3 +335,46 @@ def series_table(landed: DataFrame, root: str = GL_ROOT) -> DataFrame:
     for c in missing:
         flat = flat.withColumn(c, F.lit(None).cast("string"))
     return flat.select(*SERIES_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Per-metric normalisation
+
+class UnknownMetricError(ValueError):
+    """The landing metric has no normalisation spec."""
+
+
+# Landing metric -> (root element, expected document type).
+METRIC_SPECS: dict[str, tuple[str, str]] = {
+    "total_generation": (GL_ROOT, codes.DOC_GENERATION),
+    "total_load": (GL_ROOT, codes.DOC_LOAD),
+    "per_plant_generation": (GL_ROOT, codes.DOC_PER_PLANT),
+    "day_ahead_prices": ("Publication_MarketDocument", "A44"),
+}
+
+
+def unwrap_root(df: DataFrame, root: str) -> DataFrame:
+    """Promote the root struct's fields beside the other top-level columns."""
+    others = [F.col(f"`{c}`") for c in df.columns if c != root]
+    return df.select(*others, f"{root}.*")
+
+
+def split_header(landed: DataFrame, root: str = GL_ROOT) -> tuple[DataFrame, DataFrame]:
+    """(header, series): the flat typed header table and the flat series table,
+    both keyed by the document id."""
+    return header_table(landed, root), series_table(landed, root)
+
+
+def normalize_documents(landed: DataFrame, metric: str) -> tuple[DataFrame, DataFrame]:
+    """The shared front half of every document job, selected by metric.
+
+    Validates the metric first (unknown metrics fail before any data is
+    read) and returns the flat header and the flat series table of the
+    metric's landed objects.
+    """
+    if metric not in METRIC_SPECS:
+        raise UnknownMetricError(f"no normalisation for metric {metric!r}; known: {sorted(METRIC_SPECS)}")
+    root, _ = METRIC_SPECS[metric]
+    from gridseries.functions.landing_keys import key_metric
+    rows = landed.where(key_metric(F.col("object_name")) == metric)
+    return split_header(rows, root)

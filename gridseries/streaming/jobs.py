@@ -166,8 +166,10 @@ def weather_latest_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> str | None:
-    """Path of the highest committed version folder (optionally below a batch id)."""
+def latest_version(spark: SparkSession, root: str, below: int | None = None,
+                   marker: str = "_SUCCESS") -> str | None:
+    """Path of the highest committed version folder (optionally below a batch
+    id); a version counts once its ``marker`` file exists."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
@@ -175,8 +177,95 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     versions = []
     for status in fs.listStatus(jvm_path):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
             n = int(name[2:])
             if below is None or n < below:
                 versions.append(n)
     return f"{root}/v={max(versions):012d}" if versions else None
+
+
+def deliver(df: DataFrame, fmt: str = "console", checkpoint: str | None = None, path: str | None = None,
+            query_name: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Emit each decoded record as it arrives: ``console`` or ``memory``
+    (inspection), or a file format with a path and checkpoint."""
+    writer = df.writeStream.format(fmt).outputMode("append")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if query_name:
+        writer = writer.queryName(query_name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(path) if path else writer.start()
+
+
+_STAT_PARTS = ["n", "t_sum", "t_n", "t_min", "t_max", "w_sum", "w_n"]
+
+
+def _hour_partials(obs: DataFrame) -> DataFrame:
+    return (
+        obs.withColumn("hour", F.date_trunc("hour", F.col("measured_time")).cast("timestamp_ntz"))
+        .groupBy("location_id", "hour")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("temp_k").alias("t_sum"), F.count("temp_k").alias("t_n"),
+             F.min("temp_k").alias("t_min"), F.max("temp_k").alias("t_max"), F.sum("wind_speed").alias("w_sum"),
+             F.count("wind_speed").alias("w_n"))
+    )
+
+
+def _merge_partials(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("location_id", "hour").agg(
+        F.sum("n").alias("n"), F.sum("t_sum").alias("t_sum"), F.sum("t_n").alias("t_n"),
+        F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max"), F.sum("w_sum").alias("w_sum"),
+        F.sum("w_n").alias("w_n"))
+
+
+def hourly_stats_from_partials(parts: DataFrame) -> DataFrame:
+    """Final hourly statistics from mergeable partial sums."""
+    return parts.select(
+        "location_id", "hour", "n",
+        F.when(F.col("t_n") > 0, F.col("t_sum") / F.col("t_n")).alias("mean_temp_k"),
+        F.col("t_min").alias("min_temp_k"), F.col("t_max").alias("max_temp_k"),
+        F.when(F.col("w_n") > 0, F.col("w_sum") / F.col("w_n")).alias("mean_wind"),
+    )
+
+
+def run_hourly_stats(messages: DataFrame, table_root: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Hourly statistics per location kept current batch by batch.
+
+    No watermark: every message counts however late. Resends of one
+    (location, measurement time) count once: each batch is reduced to keys not
+    seen before (anti join with the ``seen`` table of the previous version),
+    and the new observations' partial sums are merged into the ``stats``
+    table. Both tables are written as version ``v=<batch id>``, so a replayed
+    batch rewrites its own version and the result is exactly-once.
+    """
+    obs = weather.decode_observations(messages)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        root = table_root.rstrip("/")
+        previous = latest_version(spark, root, below=batch_id, marker="commit/_SUCCESS")
+        fresh = batch.dropDuplicates(["location_id", "measured_time"])
+        keys = fresh.select("location_id", "measured_time")
+        if previous is not None:
+            seen = spark.read.parquet(f"{previous}/seen")
+            fresh = fresh.join(seen, ["location_id", "measured_time"], "left_anti")
+            keys = seen.unionByName(fresh.select("location_id", "measured_time"))
+            parts = _merge_partials(spark.read.parquet(f"{previous}/stats").unionByName(_hour_partials(fresh)))
+        else:
+            parts = _hour_partials(fresh)
+        target = f"{root}/v={batch_id:012d}"
+        keys.write.mode("overwrite").parquet(f"{target}/seen")
+        parts.write.mode("overwrite").parquet(f"{target}/stats")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{target}/commit")
+
+    writer = obs.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_hourly_stats(spark: SparkSession, table_root: str) -> DataFrame:
+    """Current hourly statistics written by ``run_hourly_stats``."""
+    version = latest_version(spark, table_root.rstrip("/"), marker="commit/_SUCCESS")
+    return hourly_stats_from_partials(spark.read.parquet(f"{version}/stats"))

@@ -56,3 +56,18 @@ def test_latest_upsert_stream_matches_batch(spark, data_root):
         "location_id", "name", "measured_time", "temp_k", "humidity", "wind_speed", "messages")
     batch = weather.latest_by_location(weather.decode_observations(messages))
     assert same_rows(latest.collect(), batch.collect())
+
+
+def test_hourly_stats_stream_matches_batch(spark, data_root):
+    messages = spark.read.parquet(str(data_root / "sf0.001" / "weather_messages.parquet"))
+    work = tempfile.mkdtemp(prefix="gridseries-hourly-")
+    source = f"{work}/source"
+    _write_part(messages, source, 0, 25)
+    jobs.run_hourly_stats(jobs.message_stream(spark, source), f"{work}/table", f"{work}/ckpt").awaitTermination()
+    resent = messages.where(F.col("offset") < 25)
+    resent.withColumn("offset", F.col("offset") + 100000).coalesce(1).write.mode("append").parquet(source)
+    _write_part(messages, source, 25, 10**9)
+    jobs.run_hourly_stats(jobs.message_stream(spark, source), f"{work}/table", f"{work}/ckpt").awaitTermination()
+    streamed = jobs.read_hourly_stats(spark, f"{work}/table")
+    batch = weather.hourly_stats(weather.decode_observations(messages))
+    assert same_rows(streamed.collect(), batch.collect())
