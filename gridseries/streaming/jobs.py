@@ -122,66 +122,52 @@ def weather_stream_stamp_publish(spark: SparkSession, folder: str) -> DataFrame:
     return stamp_messages(weather.weather_messages(spark, folder), DEFAULT_CLOCK)
 
 
-def run_latest_upsert(messages: DataFrame, table_root: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Keep a per-location latest-observation table current, batch by batch.
+def _batch_writer(table_root: str):
+    """``foreachBatch`` sink writing each batch's changed keys to
+    ``batch_id=<id>``; a replayed batch overwrites its own folder, so the
+    table is exactly-once without rewriting older batches."""
+    root = table_root.rstrip("/")
 
-    Each micro-batch merges its latest rows with the previous version and
-    writes version ``v=<batch id>``; a replayed batch rewrites its own
-    version, so the table is exactly-once. Readers take the highest version.
-    """
-    obs = weather.decode_observations(messages).where(F.col("location_id").isNotNull())
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id:012d}")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        root = table_root.rstrip("/")
-        previous = latest_version(spark, root, below=batch_id)
-        merged_input = batch.withColumn("messages", F.lit(1).cast("bigint")).select(*_UPSERT_COLUMNS)
-        if previous is not None:
-            merged_input = merged_input.unionByName(spark.read.parquet(previous).select(*_UPSERT_COLUMNS))
-        weather_latest_rows(merged_input).write.mode("overwrite").parquet(f"{root}/v={batch_id:012d}")
+    return write
 
-    writer = obs.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
 
+def current_rows(spark: SparkSession, table_root: str, keys: list[str]) -> DataFrame:
+    """Latest row per key over all batch folders of an update-mode table
+    (``batch_id`` comes from the folder names)."""
+    rows = spark.read.parquet(table_root)
+    value_cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    best = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col("batch_id"))
+    return rows.groupBy(*keys).agg(best.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
-_UPSERT_COLUMNS = ["location_id", "name", "measured_time", "timestamp", "partition", "offset", "temp_k",
-                   "humidity", "wind_speed", "messages"]
 
+def run_latest_upsert(messages: DataFrame, table_root: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Keep the latest observation per location current as messages arrive.
 
-def weather_latest_rows(rows: DataFrame) -> DataFrame:
-    """Merge observation rows (``messages`` = 1 for new rows, the running
-    count for carried ones) into one latest row per location."""
-    if "messages" not in rows.columns:
-        rows = rows.withColumn("messages", F.lit(1).cast("bigint"))
-    rows = rows.withColumn("messages", F.coalesce(F.col("messages"), F.lit(1)).cast("bigint"))
+    A streaming aggregate per location (``max_by`` on measurement time, then
+    broker time, partition and offset) keeps its running value in the state
+    store; update mode emits only the locations a batch changed, and each
+    batch lands in its own folder. ``read_latest_by_location`` takes the
+    newest row per location.
+    """
+    obs = weather.decode_observations(messages).where(F.col("location_id").isNotNull())
     order = F.struct("measured_time", "timestamp", "partition", "offset")
-    row = F.struct("name", "measured_time", "timestamp", "partition", "offset", "temp_k", "humidity", "wind_speed")
-    return (
-        rows.groupBy("location_id").agg(F.max_by(row, order).alias("r"), F.sum("messages").alias("messages"))
-        .select("location_id", "r.name", "r.measured_time", "r.timestamp", "r.partition", "r.offset", "r.temp_k",
-                "r.humidity", "r.wind_speed", "messages")
-    )
+    row = F.struct("name", "measured_time", "temp_k", "humidity", "wind_speed")
+    latest = obs.groupBy("location_id").agg(F.max_by(row, order).alias("r"), F.count(F.lit(1)).alias("messages"))
+    out = latest.select("location_id", "r.name", "r.measured_time", "r.temp_k", "r.humidity", "r.wind_speed",
+                        "messages")
+    writer = (out.writeStream.outputMode("update").foreachBatch(_batch_writer(table_root))
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
-def latest_version(spark: SparkSession, root: str, below: int | None = None,
-                   marker: str = "_SUCCESS") -> str | None:
-    """Path of the highest committed version folder (optionally below a batch
-    id); a version counts once its ``marker`` file exists."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    versions = []
-    for status in fs.listStatus(jvm_path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
-            n = int(name[2:])
-            if below is None or n < below:
-                versions.append(n)
-    return f"{root}/v={max(versions):012d}" if versions else None
+def read_latest_by_location(spark: SparkSession, table_root: str) -> DataFrame:
+    return current_rows(spark, table_root, ["location_id"])
 
 
 def deliver(df: DataFrame, fmt: str = "console", checkpoint: str | None = None, path: str | None = None,
@@ -198,68 +184,20 @@ def deliver(df: DataFrame, fmt: str = "console", checkpoint: str | None = None,
     return writer.start(path) if path else writer.start()
 
 
-_STAT_PARTS = ["n", "t_sum", "t_n", "t_min", "t_max", "w_sum", "w_n"]
-
-
-def _hour_partials(obs: DataFrame) -> DataFrame:
-    return (
-        obs.withColumn("hour", F.date_trunc("hour", F.col("measured_time")).cast("timestamp_ntz"))
-        .groupBy("location_id", "hour")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("temp_k").alias("t_sum"), F.count("temp_k").alias("t_n"),
-             F.min("temp_k").alias("t_min"), F.max("temp_k").alias("t_max"), F.sum("wind_speed").alias("w_sum"),
-             F.count("wind_speed").alias("w_n"))
-    )
-
-
-def _merge_partials(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("location_id", "hour").agg(
-        F.sum("n").alias("n"), F.sum("t_sum").alias("t_sum"), F.sum("t_n").alias("t_n"),
-        F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max"), F.sum("w_sum").alias("w_sum"),
-        F.sum("w_n").alias("w_n"))
-
-
-def hourly_stats_from_partials(parts: DataFrame) -> DataFrame:
-    """Final hourly statistics from mergeable partial sums."""
-    return parts.select(
-        "location_id", "hour", "n",
-        F.when(F.col("t_n") > 0, F.col("t_sum") / F.col("t_n")).alias("mean_temp_k"),
-        F.col("t_min").alias("min_temp_k"), F.col("t_max").alias("max_temp_k"),
-        F.when(F.col("w_n") > 0, F.col("w_sum") / F.col("w_n")).alias("mean_wind"),
-    )
-
-
 def run_hourly_stats(messages: DataFrame, table_root: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Hourly statistics per location kept current batch by batch.
 
-    No watermark: every message counts however late. Resends of one
-    (location, measurement time) count once: each batch is reduced to keys not
-    seen before (anti join with the ``seen`` table of the previous version),
-    and the new observations' partial sums are merged into the ``stats``
-    table. Both tables are written as version ``v=<batch id>``, so a replayed
-    batch rewrites its own version and the result is exactly-once.
+    No watermark: every message counts however late, so the de-duplication of
+    resends (same location and measurement time) and the hourly aggregates
+    keep their keys in the state store (use the RocksDB provider for large
+    state). Update mode emits only the (location, hour) cells a batch changed;
+    each batch lands in its own folder, exactly-once on replay.
     """
     obs = weather.decode_observations(messages)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        root = table_root.rstrip("/")
-        previous = latest_version(spark, root, below=batch_id, marker="commit/_SUCCESS")
-        fresh = batch.dropDuplicates(["location_id", "measured_time"])
-        keys = fresh.select("location_id", "measured_time")
-        if previous is not None:
-            seen = spark.read.parquet(f"{previous}/seen")
-            fresh = fresh.join(seen, ["location_id", "measured_time"], "left_anti")
-            keys = seen.unionByName(fresh.select("location_id", "measured_time"))
-            parts = _merge_partials(spark.read.parquet(f"{previous}/stats").unionByName(_hour_partials(fresh)))
-        else:
-            parts = _hour_partials(fresh)
-        target = f"{root}/v={batch_id:012d}"
-        keys.write.mode("overwrite").parquet(f"{target}/seen")
-        parts.write.mode("overwrite").parquet(f"{target}/stats")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{target}/commit")
-
-    writer = obs.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    stats = weather.hourly_stats(obs)
+    writer = (stats.writeStream.outputMode("update").foreachBatch(_batch_writer(table_root))
+              .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -267,5 +205,4 @@ def run_hourly_stats(messages: DataFrame, table_root: str, checkpoint: str,
 
 def read_hourly_stats(spark: SparkSession, table_root: str) -> DataFrame:
     """Current hourly statistics written by ``run_hourly_stats``."""
-    version = latest_version(spark, table_root.rstrip("/"), marker="commit/_SUCCESS")
-    return hourly_stats_from_partials(spark.read.parquet(f"{version}/stats"))
+    return current_rows(spark, table_root, ["location_id", "hour"])

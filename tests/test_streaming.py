@@ -52,7 +52,7 @@ def test_latest_upsert_stream_matches_batch(spark, data_root):
     jobs.run_latest_upsert(jobs.message_stream(spark, source), f"{work}/table", f"{work}/ckpt").awaitTermination()
     _write_part(messages, source, 40, 10**9)
     jobs.run_latest_upsert(jobs.message_stream(spark, source), f"{work}/table", f"{work}/ckpt").awaitTermination()
-    latest = spark.read.parquet(jobs.latest_version(spark, f"{work}/table")).select(
+    latest = jobs.read_latest_by_location(spark, f"{work}/table").select(
         "location_id", "name", "measured_time", "temp_k", "humidity", "wind_speed", "messages")
     batch = weather.latest_by_location(weather.decode_observations(messages))
     assert same_rows(latest.collect(), batch.collect())
