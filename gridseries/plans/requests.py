@@ -34,15 +34,22 @@ def hours_between(first: Column, last: Column, step_minutes: int = 60) -> Column
     return F.when(first <= last, F.sequence(first, last, step)).otherwise(F.array().cast("array<timestamp>"))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a small driving table over the cluster's task slots before
+    a generator multiplies its rows (an explicit count, which AQE keeps)."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def request_windows_for(areas: DataFrame, metrics: list[str], first: dt.datetime, last: dt.datetime,
                         step_minutes: int = 60) -> DataFrame:
     """One half-open window per metric, area and step.
 
-    Windows are generated per area row (``explode(sequence)``), so the work is
-    spread over the partitions of the area table; no cross join.
+    Windows are generated per area row (``explode(sequence)``) after the
+    areas are spread over the task slots, so no single task produces the
+    whole grid; no cross join.
     """
     starts = hours_between(_ts(first), _ts(last), step_minutes)
-    rows = areas.select(
+    rows = spread(areas, "area").select(
         F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"), "area", "tz",
     ).select("metric", "area", "tz", F.explode(starts).alias("window_start"))
     end = F.timestamp_add("MINUTE", F.lit(step_minutes), F.col("window_start"))
@@ -186,7 +193,7 @@ def missing_windows(spark: SparkSession, folder: str, first: dt.datetime = RANGE
                     last: dt.datetime = RANGE_LAST) -> DataFrame:
     """Hourly generation windows of each requested area with no landed document."""
     log = read_table(spark, folder, "request_log").where(F.col("metric") == "total_generation")
-    areas = log.select("area").distinct()
+    areas = spread(log.select("area").distinct(), "area")
     expected = areas.select("area", F.explode(hours_between(_ts(first), _ts(last))).alias("hour"))
     md = read_table(spark, folder, "market_documents")
     root = F.col(GL)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridseries.functions import codes
 from gridseries.operators import documents as docs
 from gridseries.plans.generation import latest_stage_rows, market_documents
-from gridseries.plans.requests import hours_between
+from gridseries.plans.requests import hours_between, spread
 from gridseries.sources.tables import read_table
 
 MEASURES = codes.STAGING_COLUMNS
@@ -143,7 +143,7 @@ def backfill_missing(spark: SparkSession, folder: str, first: dt.datetime = BACK
     """
     areas = (read_table(spark, folder, "request_log").where(F.col("metric") == "total_generation")
              .select("area").distinct())
-    wanted = areas.select("area", F.explode(hours_between(_ts(first), _ts(last))).alias("hour"))
+    wanted = spread(areas, "area").select("area", F.explode(hours_between(_ts(first), _ts(last))).alias("hour"))
     pts = docs.long_points(market_documents(spark, folder)).where(F.col("doc_type") == codes.DOC_GENERATION)
     covered = (
         pts.select("area", "header_start", "header_end").distinct()
