@@ -103,6 +103,11 @@ def stage_quarantine(long_pts: DataFrame) -> DataFrame:
     return no_column.unionByName(repeated)
 
 
+def staging_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Generation cells the staging table cannot hold, with the reason."""
+    return stage_quarantine(docs.long_points(market_documents(spark, folder)))
+
+
 def latest_stage_rows(long_pts: DataFrame) -> DataFrame:
     """Staging rows of the current revision of each (area, header window).
 
