@@ -46,6 +46,23 @@ def step_instant(start: Column, resolution: Column, steps: Column) -> Column:
     return F.when(ok & (months > 0), calendar).when(ok, fixed)
 
 
+def step_parts(resolution: Column) -> tuple[Column, Column]:
+    """(calendar months, fixed microseconds) of one step; null for unknown
+    codes. Resolve once per series, then use ``instant_from_parts`` per point."""
+    months, days, minutes = resolution_parts(resolution)
+    micros = (days.cast("bigint") * 1440 + minutes.cast("bigint")) * _MICROS_PER_MINUTE
+    return months, micros
+
+
+def instant_from_parts(start: Column, months: Column, micros: Column, steps: Column) -> Column:
+    """``start + steps x step`` from pre-resolved step parts (cheap per row)."""
+    k = steps.cast("bigint")
+    ok = k.between(0, _MAX_STEPS) & months.isNotNull()
+    calendar = F.timestamp_add("MONTH", (months * k).cast("int"), start)
+    fixed = F.timestamp_micros(F.unix_micros(start) + micros * k)
+    return F.when(ok & (months > 0), calendar).when(ok, fixed)
+
+
 def position_instant(start: Column, resolution: Column, position: Column) -> Column:
     """Instant of a 1-based position: ``start + (position - 1) x resolution``."""
     return step_instant(start, resolution, position.cast("bigint") - 1)

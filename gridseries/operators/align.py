@@ -32,11 +32,14 @@ def align_wide(long_pts: DataFrame, how: str = "inner",
         raise ValueError(f"how must be 'inner' or 'outer', not {how!r}")
     labels = labels or codes.STAGING_LABELS
     columns = columns or codes.STAGING_COLUMNS
-    staged = long_pts.where(F.col("label").isin(labels))
+    # One lookup per row gives the label's column index; the conditional
+    # aggregates then compare small integers instead of label text.
+    index = F.array_position(F.array(*[F.lit(lab) for lab in labels]), F.col("label"))
+    staged = long_pts.withColumn("_li", index).where(F.col("_li") > 0)
     aggs = [F.max("created_at").alias("created_at"), F.max("staged_labels").alias("_expected")]
     aggs += [F.max(c).alias(c) for c in carry]
-    for i, lab in enumerate(labels):
-        is_lab = F.col("label") == F.lit(lab)
+    for i in range(len(labels)):
+        is_lab = F.col("_li") == F.lit(i + 1)
         aggs.append(F.count_if(is_lab).alias(f"_n{i}"))
         aggs.append(F.max(F.when(is_lab, F.col("quantity"))).alias(f"_q{i}"))
     grouped = staged.groupBy(*WIDE_KEYS).agg(*aggs)

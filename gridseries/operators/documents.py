@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridseries.functions import codes
-from gridseries.functions.timefns import parse_utc, position_instant
+from gridseries.functions.timefns import instant_from_parts, parse_utc, step_parts
 from gridseries.operators.nested import clean_nested_names, flatten_structs_deep
 
 GL_ROOT = "GL_MarketDocument"
@@ -43,14 +43,22 @@ REJECT_REASONS = [
 ]
 
 
+def _only_chars(text: Column, allowed: str) -> Column:
+    """Non-empty text made only of ``allowed`` characters (a character-class
+    test without a regular expression)."""
+    return (F.length(text) > 0) & (F.translate(text, allowed, "") == F.lit(""))
+
+
 def parse_position(text: Column) -> Column:
-    """A point position: digits only, as int; anything else is null."""
-    return F.when(text.rlike(POSITION_PATTERN), text.try_cast("int"))
+    """A point position: digits only (``^[0-9]+$``), as int; anything else is null."""
+    return F.when(_only_chars(text, "0123456789"), text.try_cast("int"))
 
 
 def parse_number(text: Column) -> Column:
-    """A decimal number written as plain text; anything else (NaN too) is null."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    """A decimal number written as plain text (``NUMBER_PATTERN``): digits,
+    sign, point and exponent only, and castable; anything else (NaN,
+    Infinity, spaces, type suffixes) is null."""
+    return F.when(_only_chars(text, "0123456789+-.eE"), text.try_cast("double"))
 
 
 def distinct_documents(landed: DataFrame, root: str = GL_ROOT) -> DataFrame:
@@ -146,7 +154,10 @@ def documents_series(docs: DataFrame, root: str = GL_ROOT) -> DataFrame:
     doc_type = r.getField("type")
     period_list = _period_is_list(docs, root)
     labels = F.lit(None).cast("int") if period_list else staged_label_count(r.getField("TimeSeries"), doc_type)
-    base = docs.select(
+    # Header fields are computed once per document, in a projection below
+    # the series generator (a select mixing both would evaluate them per
+    # series row, above the generator).
+    header = docs.select(
         "object_name", "landed_at", "doc_key",
         r.getField("mRID").alias("document_id"),
         r.getField("revisionNumber").try_cast("int").alias("revision"),
@@ -155,7 +166,11 @@ def documents_series(docs: DataFrame, root: str = GL_ROOT) -> DataFrame:
         parse_utc(r.getField("time_Period.timeInterval").getField("start")).alias("header_start"),
         parse_utc(r.getField("time_Period.timeInterval").getField("end")).alias("header_end"),
         labels.alias("staged_labels"),
-        F.posexplode(r.getField("TimeSeries")).alias("series_idx", "s"),
+        r.getField("TimeSeries").alias("_series"),
+    )
+    base = header.select(
+        *[c for c in header.columns if c != "_series"],
+        F.posexplode("_series").alias("series_idx", "s"),
     )
     if period_list:
         base = base.select("*", F.explode_outer(F.col("s").getField("Period")).alias("period"))
@@ -178,29 +193,40 @@ def documents_series(docs: DataFrame, root: str = GL_ROOT) -> DataFrame:
         parse_utc(period.getField("timeInterval").getField("start")).alias("period_start"),
         parse_utc(period.getField("timeInterval").getField("end")).alias("period_end"),
         series_reason(s, F.col("doc_type"), period.getField("resolution")).alias("series_reason"),
+        *[c.alias(n) for c, n in zip(step_parts(period.getField("resolution")), ("step_months", "step_micros"))],
         period.getField("Point").alias("points"),
     )
 
 
 def series_points(series: DataFrame) -> DataFrame:
     """One row per point of each series; series without points give one row
-    with ``has_point`` false. Adds parsed position, quantity and instant."""
+    with ``has_point`` false. Adds parsed position, quantity and instant.
+
+    Points are typed inside the array before exploding: the generator is a
+    barrier the optimizer does not push expressions through, so each point is
+    parsed once, and the instant is plain arithmetic on per-series step parts.
+    """
+    typed = F.transform(F.col("points"), lambda p: F.struct(
+        p.getField("position").alias("position_text"),
+        p.getField("quantity").alias("quantity_text"),
+        parse_position(p.getField("position")).alias("position"),
+        parse_number(p.getField("quantity")).alias("quantity"),
+    ))
     exploded = series.select(
         *[c for c in series.columns if c != "points"],
-        F.posexplode_outer("points").alias("point_idx", "p"),
+        F.posexplode_outer(typed).alias("point_idx", "p"),
     )
-    pos_text = F.col("p").getField("position")
-    qty_text = F.col("p").getField("quantity")
-    position = parse_position(pos_text)
+    p = F.col("p")
+    position = p.getField("position")
     return exploded.select(
-        *[c for c in exploded.columns if c != "p"],
-        F.col("p").isNotNull().alias("has_point"),
-        pos_text.alias("position_text"),
-        qty_text.alias("quantity_text"),
+        *[c for c in exploded.columns if c not in ("p", "step_months", "step_micros")],
+        p.isNotNull().alias("has_point"),
+        p.getField("position_text").alias("position_text"),
+        p.getField("quantity_text").alias("quantity_text"),
         position.alias("position"),
-        parse_number(qty_text).alias("quantity"),
-        F.when(position >= 1, position_instant(F.col("period_start"), F.col("resolution"), position))
-        .alias("measured_at"),
+        p.getField("quantity").alias("quantity"),
+        F.when(position >= 1, instant_from_parts(F.col("period_start"), F.col("step_months"), F.col("step_micros"),
+                                                 position - 1)).alias("measured_at"),
     )
 
 
