@@ -244,6 +244,18 @@ def valid_point(points: DataFrame) -> Column:
     )
 
 
+def keyed_documents(distinct: DataFrame, root: str = GL_ROOT) -> DataFrame:
+    """Documents already distinct by their source rows (for example parsed
+    raw bodies), with the per-document key the point operators expect."""
+    return distinct.withColumn("doc_key", F.xxhash64("object_name", "landed_at", root))
+
+
+def long_from_documents(keyed: DataFrame, root: str = GL_ROOT) -> DataFrame:
+    """Long rows of documents that are already distinct (see ``keyed_documents``)."""
+    pts = series_points(documents_series(keyed, root))
+    return pts.where(valid_point(pts)).select(*LONG_COLUMNS)
+
+
 def long_points(landed: DataFrame, root: str = GL_ROOT) -> DataFrame:
     """The long table plus the per-document columns later steps need
     (``doc_key``, ``landed_at``, ``staged_labels``, ``header_start/end``)."""

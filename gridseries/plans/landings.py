@@ -45,9 +45,14 @@ def parsed_market_bodies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_bodies_long(spark: SparkSession, folder: str) -> DataFrame:
-    """The long point table built from raw JSON and XML landings."""
+    """The long point table built from raw JSON and XML landings.
+
+    Bodies are distinct by (object_name, body) already, so the parsed
+    documents go straight to the point operators: no second de-duplication
+    (which would also merge two differently written copies of one document).
+    """
     parsed = parsed_market_bodies(spark, folder).where(F.col(GL).isNotNull())
-    return docs.generation_long(parsed.select("object_name", "landed_at", GL))
+    return docs.long_from_documents(docs.keyed_documents(parsed.select("object_name", "landed_at", GL)))
 
 
 def landed_bodies_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -257,3 +257,100 @@ def test_request_windows_shape(spark, data_root):
     bad = df.where((F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
                    | (F.col("object_name") != name))
     assert bad.count() == 0
+
+
+NAMES = {"A03": "Mixed", "A04": "Generation", "A05": "Load", "B01": "Biomass", "B02": "Fossil Brown coal/Lignite",
+         "B03": "Fossil Coal-derived gas", "B04": "Fossil Gas", "B05": "Fossil Hard coal", "B06": "Fossil Oil",
+         "B07": "Fossil Oil shale", "B08": "Fossil Peat", "B09": "Geothermal", "B10": "Hydro Pumped Storage",
+         "B11": "Hydro Run-of-river and poundage", "B12": "Hydro Water Reservoir", "B13": "Marine", "B14": "Nuclear",
+         "B15": "Other renewable", "B16": "Solar", "B17": "Waste", "B18": "Wind Offshore", "B19": "Wind Onshore",
+         "B20": "Other", "B21": "AC Link", "B22": "DC Link", "B23": "Substation", "B24": "Transformer"}
+STEPS = {"PT15M": (0, 15), "PT30M": (0, 30), "PT60M": (0, 60), "P1D": (0, 1440), "P7D": (0, 10080),
+         "P1M": (1, 0), "P1Y": (12, 0)}
+
+
+def _ts(text):
+    for fmt in ("%Y-%m-%dT%H:%MZ", "%Y-%m-%dT%H:%M:%SZ"):
+        try:
+            return dt.datetime.strptime(text, fmt)
+        except (TypeError, ValueError):
+            pass
+    return None
+
+
+def _add_months(t, n):
+    import calendar
+    y, m = divmod(t.month - 1 + n, 12)
+    y += t.year
+    day = min(t.day, calendar.monthrange(y, m + 1)[1])
+    return t.replace(year=y, month=m + 1, day=day)
+
+
+def _number(text):
+    if not isinstance(text, str) or not text or any(c not in "0123456789+-.eE" for c in text):
+        return None
+    try:
+        return float(text)
+    except ValueError:
+        return None
+
+
+def _long_rows(name, doc):
+    r = doc.get("GL_MarketDocument")
+    if not isinstance(r, dict):
+        return []
+    interval = r.get("time_Period.timeInterval") or {}
+    hs, he = _ts(interval.get("start")), _ts(interval.get("end"))
+    rev = r.get("revisionNumber")
+    revision = int(rev) if isinstance(rev, str) and rev.strip().lstrip("+-").isdigit() else None
+    doc_type = r.get("type")
+    out = []
+    for pos_s, s in enumerate(_as_list(r.get("TimeSeries")), start=1):
+        inz = (s.get("inBiddingZone_Domain.mRID") or {}).get("#text")
+        outz = (s.get("outBiddingZone_Domain.mRID") or {}).get("#text")
+        direction = "Actual Aggregated" if inz is not None else "Actual Consumption"
+        psr = s.get("MktPSRType") or {}
+        code = psr.get("psrType")
+        plant = ((psr.get("PowerSystemResources") or {}).get("mRID") or {}).get("#text")
+        load = doc_type == "A65"
+        if not load and code not in NAMES:
+            continue
+        label = None if load or code not in NAMES else f"{NAMES[code]} - {direction}"
+        for period in _as_list(s.get("Period")):
+            res = period.get("resolution")
+            if res not in STEPS:
+                continue
+            ps = _ts((period.get("timeInterval") or {}).get("start"))
+            for point in _as_list(period.get("Point")):
+                ptext, q = point.get("position"), _number(point.get("quantity"))
+                if not (isinstance(ptext, str) and ptext.isdigit()) or q is None or ps is None:
+                    continue
+                p = int(ptext)
+                if p < 1:
+                    continue
+                months, minutes = STEPS[res]
+                t = _add_months(ps, months * (p - 1)) if months else ps + dt.timedelta(minutes=minutes * (p - 1))
+                if hs is None or he is None or not (hs <= t < he):
+                    continue
+                out.append((name, r.get("mRID"), revision, doc_type, inz if inz is not None else outz,
+                            _ts(r.get("createdDateTime")), pos_s, code, plant, direction, label, res, p, t, q))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_landed_bodies_long(spark, data_root, folder):
+    expected = Counter()
+    for name, ctype, body in {(r["object_name"], r["content_type"], r["body"])
+                              for r in table(data_root, folder, "landed_bodies")}:
+        if "xml" in ctype or body.lstrip().startswith("<"):
+            doc = _dom_convert(body)
+        else:
+            try:
+                doc = json.loads(body)
+            except ValueError:
+                doc = None
+        if isinstance(doc, dict) and list(doc)[:1] == ["GL_MarketDocument"]:
+            for row in _long_rows(name, doc):
+                expected[row] += 1
+    got = Counter(tuple(r) for r in landings.landed_bodies_long(spark, str(data_root / folder)).collect())
+    assert got == expected
