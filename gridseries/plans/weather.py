@@ -1,7 +1,7 @@
 """Weather message topic: decoding, quarantine and analyses.
 
 The decoding and classification functions work on batch and streaming
-DataFrames alike (``gridseries.streaming.weather`` runs them as streams); the
+DataFrames alike (``gridseries.streaming.jobs`` runs them as streams); the
 analyses here read the topic as a table, which equals one full pass of the
 stream.
 """
@@ -75,7 +75,8 @@ def classify(messages: DataFrame) -> DataFrame:
     obj = is_json_object(F.col("text"))
     payload = F.when(obj, F.from_json(F.col("text"), PAYLOAD_SCHEMA))
     p = F.col("payload")
-    cod = F.get_json_object(F.col("text"), "$.cod")
+    # Read as text, a number 200 and a string "200" both give "200".
+    cod = p.getField("cod")
     reason = (
         F.when(~obj, F.lit("not_json"))
         .when(cod.isNotNull() & (cod != "200"), F.lit("service_error"))
@@ -83,7 +84,8 @@ def classify(messages: DataFrame) -> DataFrame:
               | p.getField("measured_time").isNull(), F.lit("missing_field"))
         .when(local_time(p.getField("measured_time")).isNull(), F.lit("bad_time"))
     )
-    return with_text.withColumn("payload", payload).withColumn("cod_text", cod).withColumn("reason", reason)
+    return (with_text.withColumn("payload", payload).withColumn("cod_text", cod)
+            .withColumn("reason", reason))
 
 
 def decode_observations(messages: DataFrame, extra: bool = False) -> DataFrame:
