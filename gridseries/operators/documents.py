@@ -27,16 +27,13 @@ from gridseries.operators.nested import clean_nested_names, flatten_structs_deep
 
 GL_ROOT = "GL_MarketDocument"
 
-# Strict text forms accepted for points.
-POSITION_PATTERN = r"^[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
 LONG_COLUMNS = [
     "object_name", "document_id", "revision", "doc_type", "area", "created_at", "series_pos",
     "resource_code", "plant_id", "direction", "label", "resolution", "position", "measured_at",
     "quantity",
 ]
 
+# Reject reasons, in the order they are tested.
 REJECT_REASONS = [
     "unknown_resolution", "null_code", "unknown_code", "bad_position", "null_quantity",
     "bad_quantity", "repeated_position", "no_points",
@@ -55,9 +52,9 @@ def parse_position(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A decimal number written as plain text (``NUMBER_PATTERN``): digits,
-    sign, point and exponent only, and castable; anything else (NaN,
-    Infinity, spaces, type suffixes) is null."""
+    """A decimal number written as plain text: digits, sign, point and
+    exponent only, and castable; anything else (NaN, Infinity, spaces, type
+    suffixes) is null."""
     return F.when(_only_chars(text, "0123456789+-.eE"), text.try_cast("double"))
 
 

@@ -114,7 +114,11 @@ def peak_generation_slots(spark: SparkSession, folder: str, k: int = 5) -> DataF
 
 def net_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Generation minus consumption per area, resource and slot; a missing side is 0."""
-    cur = current_generation(spark, folder)
+    return net_by_slot(current_generation(spark, folder))
+
+
+def net_by_slot(cur: DataFrame) -> DataFrame:
+    """Net of long rows per (area, resource, slot): generation minus consumption."""
     gen = F.sum(F.when(F.col("direction") == GEN, F.col("quantity")))
     cons = F.sum(F.when(F.col("direction") == CONS, F.col("quantity")))
     return (

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridseries.functions.landing_keys import KEY_SEPARATOR, key_base, key_extension, key_metric
+from gridseries.functions.landing_keys import KEY_SEPARATOR, key_base, key_extension
 from gridseries.functions.timefns import label_to_utc
 from gridseries.sources.xml import xml_to_json
 
@@ -218,7 +218,3 @@ def merge_header_row(spark: SparkSession, path: str) -> DataFrame:
     names = [c if second[i] is None else f"{c} - {second[i]}" for i, c in enumerate(raw.columns)]
     renamed = raw.toDF(*names)
     return renamed.where(F.col(f"`{names[0]}`").isNotNull())
-
-
-def landed_metric(name: Column) -> Column:
-    return key_metric(name)

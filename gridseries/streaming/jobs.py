@@ -20,8 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from gridseries.plans import weather
 from gridseries.session import ensure_utc
 
-MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestamp_type", "key", "value"]
-
 # Processing-time clock used by the stamp job when none is given: it stands
 # for "now" and keeps reruns deterministic.
 DEFAULT_CLOCK = dt.datetime(2024, 7, 1, 0, 0, 0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from builders import base_document, document, landed, series
 from gridseries.operators import documents as docs
+from gridseries.plans.analytics import net_by_slot
 from gridseries.plans.generation import stage_rows
 
 NAME = "total_generation__10YTEST-AREA---X__202403010000__202403010045.json"
@@ -94,9 +95,6 @@ def test_plan_has_no_python_and_fixed_exchanges(spark):
 
 def test_net_generation_rule(spark):
     pts = docs.long_points(landed(spark, [(NAME, base_document())]))
-    gen = F.sum(F.when(F.col("direction") == "Actual Aggregated", F.col("quantity")))
-    cons = F.sum(F.when(F.col("direction") == "Actual Consumption", F.col("quantity")))
-    net = (pts.where(F.col("resource_code") == "B10").groupBy("measured_at")
-           .agg((F.coalesce(gen, F.lit(0.0)) - F.coalesce(cons, F.lit(0.0))).alias("net"))
-           .orderBy("measured_at").collect())
+    net = net_by_slot(pts).where(F.col("resource_code") == "B10").orderBy("measured_at").collect()
     assert [r.net for r in net] == [39.0, -2.0, -30.0]
+    assert [r.consumption for r in net] == [1.0, 2.0, 30.0]
