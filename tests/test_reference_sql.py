@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from gridseries.plans import analytics, generation, grid, landings, nested_views, prices, requests, staging, weather
+from gridseries.plans import analytics, generation, grid, landings, nested_views, prices, requests, sources_views, staging, weather
 from gridseries.plans.reference_sql import reference_sql
 from helpers import same_rows
 
@@ -54,6 +54,8 @@ QUERIES = {
     "unpack_component": nested_views.unpack_component,
     "local_to_utc": requests.local_to_utc,
     "request_bounds": requests.request_bounds,
+    "zoned_daily_generation": analytics.zoned_daily_generation,
+    "resource_type_table": sources_views.resource_type_table,
 }
 TABLES = ["market_documents", "landed_bodies", "price_documents", "request_log", "generation_staging",
           "weather_messages", "bidding_zones"]
