@@ -71,3 +71,29 @@ def test_hourly_stats_stream_matches_batch(spark, data_root):
     streamed = jobs.read_hourly_stats(spark, f"{work}/table")
     batch = weather.hourly_stats(weather.decode_observations(messages))
     assert same_rows(streamed.collect(), batch.collect())
+
+
+def test_stamp_publish_restart_without_repeats(spark, data_root):
+    messages = spark.read.parquet(str(data_root / "sf0.001" / "weather_messages.parquet"))
+    work = tempfile.mkdtemp(prefix="gridseries-publish-")
+    source, sink, ckpt = f"{work}/source", f"{work}/sink", f"{work}/ckpt"
+    _write_part(messages, source, 0, 30)
+    jobs.run_stamp_publish(jobs.message_stream(spark, source), sink, ckpt, clock=jobs.DEFAULT_CLOCK).awaitTermination()
+    _write_part(messages, source, 30, 10**9)
+    jobs.run_stamp_publish(jobs.message_stream(spark, source), sink, ckpt, clock=jobs.DEFAULT_CLOCK).awaitTermination()
+    published = spark.read.parquet(sink)
+    batch = jobs.stamp_messages(messages, jobs.DEFAULT_CLOCK)
+    assert published.count() == published.select("partition", "offset").distinct().count() == batch.count()
+    assert same_rows(published.select("partition", "offset", "value").collect(),
+                     batch.select("partition", "offset", "value").collect())
+
+
+def test_deliver_to_memory(spark, data_root):
+    work = tempfile.mkdtemp(prefix="gridseries-deliver-")
+    messages = spark.read.parquet(str(data_root / "sf0.001" / "weather_messages.parquet"))
+    _write_part(messages, f"{work}/source", 0, 10**9)
+    decoded = weather.decode_observations(jobs.message_stream(spark, f"{work}/source"))
+    q = jobs.deliver(decoded, fmt="memory", query_name="delivered_observations", checkpoint=f"{work}/ckpt",
+                     available_now=True)
+    q.awaitTermination()
+    assert spark.table("delivered_observations").count() == weather.decode_observations(messages).count()
