@@ -8,11 +8,10 @@ A landed row holds one nested document (header + ``TimeSeries[]`` + ``Period``
 * the long point table (one typed, timestamped row per valid point),
 * the reject table (every point that cannot be staged, with its reason).
 
-Design for scale: exact de-duplication of landed rows is the only shuffle,
-and it is clustered on ``object_name`` so that later per-document work
-(windows, per-document counts) runs inside the same partitions. Everything
-else is narrow: generators over the nested arrays and column expressions.
-The code lists travel as literal maps.
+Design for scale: exact de-duplication of landed rows is the only shuffle of
+whole documents, combined map-side first so hot groups of copies collapse
+before moving. Everything else is narrow: generators over the nested arrays
+and column expressions. The code lists travel as literal maps.
 """
 
 from __future__ import annotations
@@ -61,15 +60,12 @@ def parse_number(text: Column) -> Column:
 def distinct_documents(landed: DataFrame, root: str = GL_ROOT) -> DataFrame:
     """Landed rows with a document, rows equal in every column counted once.
 
-    The de-duplication shuffles on ``object_name`` (exact copies share it) and
-    groups on the whole row; the aggregate reuses that partitioning, so
-    per-document work downstream needs no further exchange. (Grouping on a
-    fingerprint instead was measured slower: it hashes each document twice
-    and carries the document through ``first()`` buffers.)
+    ``dropDuplicates`` aggregates map-side before its shuffle, so a landing
+    key relanded many times (a hot group of exact copies) is collapsed inside
+    each task and never piles up in one reducer.
     """
     return (
         landed.where(F.col(root).isNotNull())
-        .repartition("object_name")
         .dropDuplicates()
         .withColumn("doc_key", F.xxhash64("object_name", "landed_at", root))
     )
@@ -270,8 +266,8 @@ def point_rejects(landed: DataFrame, root: str = GL_ROOT, with_context: bool = F
     failing reason.
 
     ``repeated_position`` counts points of the same integer position within a
-    series; the window is keyed by the document and so runs inside the
-    partitions laid out by ``distinct_documents`` (no extra exchange).
+    series; the window is keyed by (document, series, position), so a
+    partition never holds more than one series' points at one position.
     """
     pts = series_points(documents_series(distinct_documents(landed, root), root))
     c = F.col

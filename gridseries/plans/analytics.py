@@ -39,10 +39,9 @@ def hourly_by_resource(current: DataFrame) -> DataFrame:
 def hourly_generation_by_resource(spark: SparkSession, folder: str) -> DataFrame:
     """What each resource generated or consumed in each UTC hour, per area.
 
-    Points are first summed per document and hour inside the partitions the
-    de-duplication laid out by landing key (no exchange); the current-revision
-    pick then shuffles those partial sums instead of every point, and the
-    final aggregate combines them.
+    Points are first summed per document and hour (combined map-side); the
+    current-revision pick then shuffles those partial sums instead of every
+    point, and the final aggregate combines them.
     """
     pts = _energy(long_points_of_type(spark, folder, codes.DOC_GENERATION)).withColumn(
         "hour", F.date_trunc("hour", F.col("measured_at")))

@@ -1,8 +1,7 @@
 """Time grids of documents and views of the long table.
 
-Per-document work (numbering slots, grids) is keyed by the landing key, which
-is how ``distinct_documents`` already clusters the rows, so these windows and
-aggregates add no exchange of their own.
+Per-document work (numbering slots, grids) is keyed by the document, so
+windows hold one document's instants at most.
 """
 
 from __future__ import annotations

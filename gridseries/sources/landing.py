@@ -81,12 +81,10 @@ def root_name(json_text: Column) -> Column:
 
 
 def distinct_bodies(landed: DataFrame) -> DataFrame:
-    """Landed bodies with repeated (object_name, body) pairs counted once.
-
-    Clustered on ``object_name`` so per-document work after parsing needs no
-    further exchange.
-    """
-    return landed.repartition("object_name").groupBy("object_name", "body").agg(
+    """Landed bodies with repeated (object_name, body) pairs counted once
+    (aggregated map-side first, so many copies of one body do not meet in one
+    task)."""
+    return landed.groupBy("object_name", "body").agg(
         F.min("landed_at").alias("landed_at"), F.first("content_type").alias("content_type"))
 
 
