@@ -85,25 +85,27 @@ def restage_windows_replace(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile(staged: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Every (area, slot, measure) cell where the two tables differ.
 
-    Both sides are unpivoted to cells and combined in one aggregate, so a row
-    missing on one side needs no outer join.
+    Both sides are made unique per (area, measured_at) by aggregates, joined
+    wide on those keys (both already partitioned by them, so the join adds no
+    exchange) and only then unpivoted, so the shuffles carry one row per slot
+    rather than one per cell.
     """
-    def cells(df: DataFrame, side: str) -> DataFrame:
-        return df.select("area", "measured_at", *MEASURES).unpivot(
-            ["area", "measured_at"], MEASURES, "measure", "value").withColumn("side", F.lit(side))
-
-    both = cells(staged, "staged").unionByName(cells(recomputed, "recomputed"))
-    agg = both.groupBy("area", "measured_at", "measure").agg(
-        F.max(F.when(F.col("side") == "staged", F.col("value"))).alias("staged"),
-        F.max(F.when(F.col("side") == "recomputed", F.col("value"))).alias("recomputed"),
-    )
+    def unique(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("area", "measured_at").agg(*[F.max(m).alias(f"{prefix}{i}") for i, m in enumerate(MEASURES)])
+
+    joined = unique(staged, "s").join(unique(recomputed, "r"), ["area", "measured_at"], "full")
+    cells = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"s{i}").alias("staged"), F.col(f"r{i}").alias("recomputed"))
+        for i, m in enumerate(MEASURES)
+    ])
+    flat = joined.select("area", "measured_at", F.inline(cells))
     s, r = F.col("staged"), F.col("recomputed")
     status = (
         F.when(s.isNotNull() & r.isNull(), F.lit("only_staged"))
         .when(s.isNull() & r.isNotNull(), F.lit("only_recomputed"))
         .when(s.isNotNull() & r.isNotNull() & (s != r), F.lit("different"))
     )
-    return agg.withColumn("status", status).where(F.col("status").isNotNull())
+    return flat.withColumn("status", status).where(F.col("status").isNotNull())
 
 
 def staging_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
