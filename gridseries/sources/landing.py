@@ -91,13 +91,24 @@ def distinct_bodies(landed: DataFrame) -> DataFrame:
 def parsed_bodies(landed: DataFrame, root: str, schema_name: str = MARKET_DOCUMENT_SCHEMA,
                   json_only: bool = False) -> DataFrame:
     """Distinct bodies with ``json`` text, ``root_name`` and the document under
-    ``root`` parsed with the stored schema (null for other roots)."""
-    bodies = distinct_bodies(landed)
-    if json_only:
-        bodies = bodies.where(F.col("content_type") == "application/json")
+    ``root`` parsed with the stored schema (null for other roots).
+
+    One scan: the XML converter gets the body only on XML rows (null
+    elsewhere, so JSON bodies never travel to Python) and runs once per landed
+    row before the de-duplication, whose output later filters cannot push
+    back through.
+    """
+    rows = landed.where(F.col("content_type") == "application/json") if json_only else landed
+    xml = is_xml(F.col("body"), F.col("content_type"))
+    converted = F.when(xml, xml_to_json(F.when(xml, F.col("body"))))
+    bodies = rows.withColumn("_xml", xml).withColumn("_converted", converted).groupBy("object_name", "body").agg(
+        F.min("landed_at").alias("landed_at"), F.first("content_type").alias("content_type"),
+        F.first("_xml").alias("_xml"), F.first("_converted").alias("_converted"))
+    text = F.when(F.col("_xml"), F.col("_converted")).when(
+        F.try_parse_json(F.col("body")).isNotNull(), F.col("body"))
     schema = stored_schema(schema_name)
-    with_json = bodies.withColumn("json", body_json(F.col("body"), F.col("content_type")))
-    with_root = with_json.withColumn("root_name", root_name(F.col("json")))
+    with_root = bodies.withColumn("json", text).drop("_xml", "_converted").withColumn(
+        "root_name", root_name(F.col("json")))
     doc = F.when(F.col("root_name") == root, parse_lenient(F.col("json"), schema).getField(root))
     return with_root.withColumn(root, doc)
 
