@@ -163,7 +163,9 @@ def well_formed(body: Column, content_type: Column) -> Column:
     from gridseries.sources.xml import xml_is_well_formed
     looks_xml = F.coalesce(content_type.contains("xml"), F.lit(False)) | F.ltrim(body).startswith("<")
     json_ok = F.try_parse_json(body).isNotNull()
-    return F.when(looks_xml, xml_is_well_formed(body)).otherwise(json_ok)
+    # A Python UDF sees every row of its input; mask non-XML bodies so only
+    # XML text travels to the parser.
+    return F.when(looks_xml, xml_is_well_formed(F.when(looks_xml, body))).otherwise(json_ok)
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,7 +105,7 @@ def _convert_series(bodies: pd.Series) -> pd.Series:
 
 
 def _check_series(bodies: pd.Series) -> pd.Series:
-    return bodies.map(lambda b: parse_xml(b) is not None)
+    return bodies.map(lambda b: None if b is None else parse_xml(b) is not None)
 
 
 @functools.cache
