@@ -69,10 +69,10 @@ def is_xml(body: Column, content_type: Column) -> Column:
 
 
 def body_json(body: Column, content_type: Column) -> Column:
-    """JSON text of a landed body: XML converted to the document form, JSON
-    as is; null when the body is not well-formed."""
-    return F.when(is_xml(body, content_type), xml_to_json(body)).when(
-        F.try_parse_json(body).isNotNull(), body)
+    """JSON text of a landed body: XML converted to the document form (only
+    XML rows reach the converter), JSON as is; null when not well-formed."""
+    xml = is_xml(body, content_type)
+    return F.when(xml, xml_to_json(F.when(xml, body))).when(F.try_parse_json(body).isNotNull(), body)
 
 
 def root_name(json_text: Column) -> Column:
@@ -80,14 +80,6 @@ def root_name(json_text: Column) -> Column:
     return F.get(F.json_object_keys(json_text), 0)
 
 
-def distinct_bodies(landed: DataFrame) -> DataFrame:
-    """Landed bodies with repeated (object_name, body) pairs counted once
-    (aggregated map-side first, so many copies of one body do not meet in one
-    task)."""
-    return landed.groupBy("object_name", "body").agg(
-        F.min("landed_at").alias("landed_at"), F.first("content_type").alias("content_type"))
-
-
 def parsed_bodies(landed: DataFrame, root: str, schema_name: str = MARKET_DOCUMENT_SCHEMA,
                   json_only: bool = False) -> DataFrame:
     """Distinct bodies with ``json`` text, ``root_name`` and the document under
