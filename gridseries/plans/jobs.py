@@ -33,14 +33,23 @@ def _write_counted(df: DataFrame, path: str, mode: str = "append", partition_by:
     return int(obs.get["rows"])
 
 
-def run_long_table(spark: SparkSession, folder: str, long_path: str, rejects_path: str) -> dict:
-    """The long point table (Parquet partitioned by area) and its rejects."""
+def run_long_table(spark: SparkSession, folder: str, long_path: str, rejects_path: str,
+                   tables_path: str | None = None) -> dict:
+    """The long point table (Parquet partitioned by area) and its rejects;
+    with ``tables_path`` also the typed header and series tables and the
+    header rows that did not parse."""
     md = market_documents(spark, folder)
     long = docs.generation_long(md)
     obs = Observation()
     sinks.write_long_table(long.observe(obs, F.count(F.lit(1)).alias("rows")), long_path)
-    rejected = _write_counted(docs.point_rejects(md), rejects_path)
-    return {"long_rows": int(obs.get["rows"]), "rejects": rejected}
+    counts = {"long_rows": int(obs.get["rows"]), "rejects": _write_counted(docs.point_rejects(md), rejects_path)}
+    if tables_path:
+        header = docs.header_table(md)
+        counts["headers"] = _write_counted(header.drop("header_ok"), f"{tables_path}/headers", mode="overwrite")
+        counts["header_rejects"] = _write_counted(header.where(~F.col("header_ok")), f"{tables_path}/header_rejects",
+                                                  mode="overwrite")
+        counts["series"] = _write_counted(docs.series_table(md), f"{tables_path}/series", mode="overwrite")
+    return counts
 
 
 def run_stage_generation(spark: SparkSession, folder: str, staging_path: str, quarantine_path: str) -> dict:
@@ -131,4 +140,5 @@ def run_landed_bodies(spark: SparkSession, folder: str, long_path: str, quaranti
     sinks.write_long_table(landings.landed_bodies_long(spark, folder).observe(obs, F.count(F.lit(1)).alias("rows")),
                            long_path)
     quarantined = _write_counted(landings.landed_bodies_quarantine(spark, folder), quarantine_path, mode="overwrite")
-    return {"long_rows": int(obs.get["rows"]), "quarantined": quarantined}
+    malformed = _write_counted(landings.xml_quarantine(spark, folder), f"{quarantine_path}_xml", mode="overwrite")
+    return {"long_rows": int(obs.get["rows"]), "quarantined": quarantined, "malformed_xml": malformed}

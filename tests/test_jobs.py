@@ -12,7 +12,9 @@ def _dir(name):
 def test_long_table_and_rejects(spark, data_root):
     folder = str(data_root / "sf0.001")
     out = _dir("long")
-    counts = jobs.run_long_table(spark, folder, f"{out}/long", f"{out}/rejects")
+    counts = jobs.run_long_table(spark, folder, f"{out}/long", f"{out}/rejects", f"{out}/tables")
+    assert counts["headers"] == spark.read.parquet(f"{out}/tables/headers").count() > 0
+    assert counts["series"] == spark.read.parquet(f"{out}/tables/series").count() > 0
     assert counts["long_rows"] == spark.read.parquet(f"{out}/long").count() > 0
     assert "area" in spark.read.parquet(f"{out}/long").columns
     assert counts["rejects"] == spark.read.parquet(f"{out}/rejects").count()
