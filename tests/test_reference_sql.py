@@ -85,3 +85,12 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     rel = duck(path).sql(reference_sql()[name])
     assert df.columns == rel.columns
     assert same_rows(df.collect(), rel.fetchall())
+
+
+def test_reference_sql_does_not_depend_on_session_zone(data_root):
+    folder = str(data_root / "sf0.001")
+    utc = duck(folder)
+    other = duck(folder)
+    other.sql("SET TimeZone='America/New_York'")
+    for name, sql in reference_sql().items():
+        assert same_rows(utc.sql(sql).fetchall(), other.sql(sql).fetchall()), name
