@@ -26,6 +26,21 @@ _MICROS_PER_MINUTE = 60_000_000
 _MAX_STEPS = 10_000_000
 
 
+def utc_lit(value) -> Column:
+    """A Python datetime (naive means UTC) as a timestamp literal.
+
+    Naive datetimes passed to ``F.lit`` are read in the Python process's
+    local zone; formatting them as text and parsing in the UTC session keeps
+    the instant independent of the machine. Columns pass through unchanged.
+    """
+    if isinstance(value, Column):
+        return value
+    if getattr(value, "tzinfo", None) is not None:
+        import datetime as _dt
+        value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return F.to_timestamp(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))
+
+
 def parse_utc(text: Column) -> Column:
     """Parse ``yyyy-MM-ddTHH:mmZ`` or ``yyyy-MM-ddTHH:mm:ssZ``; null if neither."""
     return F.coalesce(

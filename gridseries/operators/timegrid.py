@@ -11,11 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.functions import codes
-from gridseries.functions.timefns import is_known_zone, step_interval
-
-
-class MissingQuantityError(ValueError):
-    """A point without a quantity reached a step that requires one."""
+from gridseries.functions.timefns import is_known_zone, step_interval, utc_lit
 
 
 def instants(start: Column, end: Column, resolution: Column, inclusive: bool = True) -> Column:
@@ -59,7 +55,7 @@ def zoned_time_index(periods: DataFrame, tz: str = "tz", start: str = "period_st
 def clip_period(df: DataFrame, start, end, column: str = "measured_at") -> DataFrame:
     """Rows with ``start <= column < end`` (half-open, unlike ``between``)."""
     c = F.col(column)
-    return df.where((c >= F.lit(start)) & (c < F.lit(end)))
+    return df.where((c >= utc_lit(start)) & (c < utc_lit(end)))
 
 
 def require_quantity(df: DataFrame, column: str = "quantity") -> DataFrame:

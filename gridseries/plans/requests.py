@@ -11,7 +11,7 @@ from gridseries.functions import codes
 from gridseries.functions.landing_keys import key_area, key_metric, landing_key, parse_key
 from gridseries.functions.timefns import (
     label_to_utc, local_to_utc as local_label_to_utc, parse_utc, request_bound, seconds_between,
-    utc_to_label,
+    utc_lit, utc_to_label,
 )
 from gridseries.sources.tables import read_table
 
@@ -24,7 +24,7 @@ EXTRACT_METRICS = ["total_generation", "total_load"]
 
 
 def _ts(value: dt.datetime) -> Column:
-    return F.to_timestamp(F.lit(value.strftime("%Y-%m-%d %H:%M:%S")))
+    return utc_lit(value)
 
 
 def hours_between(first: Column, last: Column, step_minutes: int = 60) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridseries.functions import codes
 from gridseries.operators import documents as docs
 from gridseries.plans.generation import latest_stage_rows, market_documents
+from gridseries.functions.timefns import utc_lit
 from gridseries.plans.requests import hours_between, spread
 from gridseries.sources.tables import read_table
 
@@ -119,7 +120,7 @@ BACKFILL_LAST = dt.datetime(2024, 3, 31, 23, 0)
 
 
 def _ts(value: dt.datetime):
-    return F.to_timestamp(F.lit(value.strftime("%Y-%m-%d %H:%M:%S")))
+    return utc_lit(value)
 
 
 def backfill_rows(spark: SparkSession, folder: str, first: dt.datetime = BACKFILL_FIRST,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridseries.functions.landing_keys import KEY_SEPARATOR, key_base, key_extension
-from gridseries.functions.timefns import label_to_utc
+from gridseries.functions.timefns import label_to_utc, utc_lit
 from gridseries.sources.xml import xml_to_json
 
 SCHEMA_DIR = Path(__file__).parent / "schemas"
@@ -167,7 +167,7 @@ def scan_landing(landed: DataFrame, metric: str, area: str, first_start, last_st
         landed.where(F.col("object_name").startswith(prefix))
         .where((F.size(parts) == 4) & (F.get(parts, 0) == metric) & (F.get(parts, 1) == area)
                & end_part.endswith(".json")
-               & (start >= F.lit(first_start)) & (start < F.lit(last_start_exclusive)))
+               & (start >= utc_lit(first_start)) & (start < utc_lit(last_start_exclusive)))
         .select("object_name", start.alias("window_start"),
                 label_to_utc(F.regexp_replace(end_part, r"\.json$", "")).alias("window_end"),
                 "landed_at", F.col(root).getField("mRID").alias("document_id"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridseries.functions.timefns import utc_lit
 from gridseries.plans import weather
 from gridseries.session import ensure_utc
 
@@ -90,7 +91,7 @@ def stamp_payload(text: Column, clock: Column) -> Column:
 
 def stamp_messages(messages: DataFrame, clock: dt.datetime | None = None) -> DataFrame:
     """Stamped weather payloads as unkeyed UTF-8 JSON records."""
-    clock_col = F.lit(clock) if clock is not None else F.current_timestamp()
+    clock_col = utc_lit(clock) if clock is not None else F.current_timestamp()
     c = weather.classify(messages.where(F.col("topic") == weather.WEATHER_TOPIC))
     objects = c.where(weather.is_json_object(F.col("text")))
     return objects.select(
