@@ -141,6 +141,22 @@ def group_near_duplicates(fingerprints: DataFrame, most: int = MOST_BITS) -> Dat
     return fingerprints.join(rooted.join(least, "root").select("fingerprint", "component_id"), "fingerprint")
 
 
+def keep_distinct(documents: DataFrame, most: int = MOST_BITS) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Of repeated rows with that id one stays. In a group without any id, one
+    document of each fingerprint stays.
+    """
+    checkpoint_dir(documents.sparkSession)
+    row = F.struct(F.xxhash64(*documents.columns), F.hash(*documents.columns))
+    printed = add_fingerprint(documents).select("doc_id", "fingerprint", row.alias("_row")).checkpoint()
+    grouped = group_near_duplicates(printed, most).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    unnamed = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    kept = grouped.groupBy("component_id", unnamed.alias("unnamed")).agg(F.min("_row").alias("_row"))
+    found = documents.withColumn("_row", row).join(kept.select("_row"), "_row", "left_semi")
+    return found.dropDuplicates(["_row"]).select(*documents.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document of the corpus."""
     checkpoint_dir(spark)
