@@ -125,10 +125,14 @@ def fit(labelled: DataFrame, sample: int = 1000, vocabulary: int = 10_000) -> La
     model knows no language.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    rates = labelled.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("rate"))
+    # One number for each language; texts are sampled where they are read.
+    rates = {row.lang: sample / row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not rates:
+        return LanguageModel({})
+    rate = F.create_map(*[F.lit(x) for pair in rates.items() for x in pair])[F.col("lang")]
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     counted = (
-        labelled.join(rates, "lang").where(chance < F.col("rate"))
+        labelled.where(chance < rate)
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
         .groupBy("lang", "word").count()
     )
