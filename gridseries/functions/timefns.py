@@ -8,7 +8,6 @@ start (a month after Jan 31 is Feb 29 in 2024), never added one by one.
 
 from __future__ import annotations
 
-import zoneinfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ SECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 LABEL_FORMAT = "yyyyMMddHHmm"
 
 _MICROS_PER_MINUTE = 60_000_000
-# Steps beyond this count are not computed (they lie far outside any window).
-_MAX_STEPS = 10_000_000
+# Calendar months that a timestamp can lie from another; more would overflow.
+_MONTHS_IN_RANGE = 12 * 290_000
 
 
 def utc_lit(value) -> Column:
@@ -50,15 +49,11 @@ def parse_utc(text: Column) -> Column:
 
 
 def step_instant(start: Column, resolution: Column, steps: Column) -> Column:
-    """``start + steps x resolution``; null for unknown codes or absurd step counts."""
+    """``start + steps x resolution``; null for unknown codes, negative steps and instants out of range."""
     months, days, minutes = resolution_parts(resolution)
     k = steps.cast("bigint")
-    fixed = F.timestamp_micros(
-        F.unix_micros(start) + (days.cast("bigint") * 1440 + minutes.cast("bigint")) * _MICROS_PER_MINUTE * k
-    )
-    calendar = F.timestamp_add("MONTH", (months * k).cast("int"), start)
-    ok = k.between(0, _MAX_STEPS) & months.isNotNull()
-    return F.when(ok & (months > 0), calendar).when(ok, fixed)
+    micros = (days.cast("bigint") * 1440 + minutes.cast("bigint")) * _MICROS_PER_MINUTE
+    return instant_from_parts(start, months, micros, k)
 
 
 def step_parts(resolution: Column) -> tuple[Column, Column]:
@@ -72,9 +67,10 @@ def step_parts(resolution: Column) -> tuple[Column, Column]:
 def instant_from_parts(start: Column, months: Column, micros: Column, steps: Column) -> Column:
     """``start + steps x step`` from pre-resolved step parts (cheap per row)."""
     k = steps.cast("bigint")
-    ok = k.between(0, _MAX_STEPS) & months.isNotNull()
-    calendar = F.timestamp_add("MONTH", (months * k).cast("int"), start)
-    fixed = F.timestamp_micros(F.unix_micros(start) + micros * k)
+    ok = (k >= 0) & months.isNotNull()
+    moved = F.try_multiply(months.cast("bigint"), k)
+    calendar = F.timestamp_add("MONTH", F.when(moved <= _MONTHS_IN_RANGE, moved).cast("int"), start)
+    fixed = F.timestamp_micros(F.try_add(F.unix_micros(start), F.try_multiply(micros, k)))
     return F.when(ok & (months > 0), calendar).when(ok, fixed)
 
 
@@ -119,16 +115,12 @@ def local_to_utc(label: Column, tz: Column) -> Column:
     return F.when(is_known_zone(tz), F.to_utc_timestamp(wall, tz))
 
 
-def known_zones() -> list[str]:
-    """IANA zone names known to this installation."""
-    return sorted(zoneinfo.available_timezones())
-
-
 def is_known_zone(tz: Column) -> Column:
     """A region zone name or a fixed offset such as +01:00; unknown names
-    would make the conversion fail, so they are screened first."""
-    offset = tz.rlike(r"^[+-][0-9]{2}:[0-9]{2}$")
-    return F.coalesce(tz.isin(known_zones()) | offset, F.lit(False))
+    would make the conversion fail, so they are first tried in a timestamp,
+    which reads as null where Spark does not know the zone."""
+    tried = F.try_to_timestamp(F.concat(F.lit("2024-01-01 00:00 "), tz), F.lit("yyyy-MM-dd HH:mm VV"))
+    return tz.rlike(r"^([A-Za-z]+[A-Za-z0-9/_+-]*|[+-][0-9]{2}:[0-9]{2})$") & tried.isNotNull()
 
 
 def request_bound(label: Column, tz: Column, shift_minutes: int) -> Column:

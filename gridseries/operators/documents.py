@@ -39,6 +39,11 @@ REJECT_REASONS = [
 ]
 
 
+def document_key(root: str) -> Column:
+    """Hash of a landed document; as JSON text, so a null counts where it stands."""
+    return F.xxhash64("object_name", "landed_at", F.to_json(root, {"ignoreNullFields": "false"}))
+
+
 def _only_chars(text: Column, allowed: str) -> Column:
     """Non-empty text made only of ``allowed`` characters (a character-class
     test without a regular expression)."""
@@ -67,7 +72,7 @@ def distinct_documents(landed: DataFrame, root: str = GL_ROOT) -> DataFrame:
     return (
         landed.where(F.col(root).isNotNull())
         .dropDuplicates()
-        .withColumn("doc_key", F.xxhash64("object_name", "landed_at", root))
+        .withColumn("doc_key", document_key(root))
     )
 
 
@@ -240,7 +245,7 @@ def valid_point(points: DataFrame) -> Column:
 def keyed_documents(distinct: DataFrame, root: str = GL_ROOT) -> DataFrame:
     """Documents already distinct by their source rows (for example parsed
     raw bodies), with the per-document key the point operators expect."""
-    return distinct.withColumn("doc_key", F.xxhash64("object_name", "landed_at", root))
+    return distinct.withColumn("doc_key", document_key(root))
 
 
 def long_from_documents(keyed: DataFrame, root: str = GL_ROOT) -> DataFrame:

@@ -57,7 +57,12 @@ def run_stage_generation(spark: SparkSession, folder: str, staging_path: str, qu
     point rejects and cells the staging table cannot hold."""
     md = market_documents(spark, folder)
     pts = docs.long_points(md)
-    written = sinks.append_staging(stage_rows(pts, "inner"), staging_path)
+    rows = stage_rows(pts, "inner")
+    complete = F.lit(True)
+    for name in sinks.REQUIRED:
+        complete = complete & F.col(name).isNotNull()
+    written = sinks.append_staging(rows.where(complete), staging_path)
+    _write_counted(rows.where(~complete), f"{quarantine_path}/rows")
     quarantined = _write_counted(
         docs.point_rejects(md).select("object_name", "document_id", F.col("reason")), f"{quarantine_path}/points")
     cells = _write_counted(stage_quarantine(pts), f"{quarantine_path}/cells")
@@ -67,16 +72,23 @@ def run_stage_generation(spark: SparkSession, folder: str, staging_path: str, qu
 def merge_into_staging(spark: SparkSession, new_rows: DataFrame, staging_path: str) -> int:
     """Replace the windows of ``new_rows`` in the staging table at
     ``staging_path`` (partitioned by area and day); rerunning gives the same
-    table. The affected partitions are rewritten from a checkpoint of the
-    merged rows, so the job never reads what it overwrites."""
+    table. All days of a window are rewritten, from a checkpoint of the merged
+    rows, so the job never reads what it overwrites. A day whose rows are all
+    replaced by none becomes empty."""
+    checkpoint_dir(spark)
+    new_rows = new_rows.checkpoint()
+    days = None
     if _exists(spark, staging_path):
         current = spark.read.parquet(staging_path).drop("day")
-        days = new_rows.select("area", F.to_date("measured_at").alias("day")).distinct()
+        last = F.to_date(F.col("header_end") - F.expr("INTERVAL 1 MICROSECOND"))
+        days = new_rows.where("header_start < header_end").select(
+            "area", F.explode(F.sequence(F.to_date("header_start"), last)).alias("day")
+        ).union(new_rows.select("area", F.to_date("measured_at"))).distinct()
         touched = current.withColumn("day", F.to_date("measured_at")).join(days, ["area", "day"], "left_semi")
         merged = staging.replace_windows(touched.drop("day"), new_rows)
     else:
         merged = new_rows.select(*staging.STAGING_COLUMNS)
-    return sinks.replace_staging(spark, merged, staging_path)
+    return sinks.replace_staging(spark, merged, staging_path, days)
 
 
 def run_restage(spark: SparkSession, folder: str, staging_path: str) -> int:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridseries.functions.jsontext import is_json
 from gridseries.functions import codes
 from gridseries.functions.landing_keys import key_area, key_metric, landing_key, parse_key
 from gridseries.functions.timefns import (
@@ -140,7 +141,7 @@ def _document_fingerprints(md: DataFrame, *cols: Column) -> DataFrame:
     the document), so de-duplicating on that key counts them once while the
     shuffle carries only the projected fields, not whole documents.
     """
-    fp = F.struct(F.xxhash64(GL), F.hash(GL))
+    fp = F.struct(*(h(F.to_json(GL, {"ignoreNullFields": "false"})) for h in (F.xxhash64, F.hash)))
     return (
         md.where(F.col(GL).isNotNull())
         .select("object_name", "landed_at", fp.alias("_fp"), *cols)
@@ -162,7 +163,7 @@ def well_formed(body: Column, content_type: Column) -> Column:
     """Body is well-formed JSON, or well-formed XML (per its content type or shape)."""
     from gridseries.sources.xml import xml_is_well_formed
     looks_xml = F.coalesce(content_type.contains("xml"), F.lit(False)) | F.ltrim(body).startswith("<")
-    json_ok = F.try_parse_json(body).isNotNull()
+    json_ok = is_json(body)
     # A Python UDF sees every row of its input; mask non-XML bodies so only
     # XML text travels to the parser.
     return F.when(looks_xml, xml_is_well_formed(F.when(looks_xml, body))).otherwise(json_ok)

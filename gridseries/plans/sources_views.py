@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseries.functions import codes
+from gridseries.operators.documents import distinct_documents
 from gridseries.sources.tables import read_table
 
 GL = "GL_MarketDocument"
+logger = logging.getLogger(__name__)
 
 
 def resource_type_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The 27 resource type codes with names and column stems."""
+    """The 27 resource type codes with names and column stems.
+
+    The codes of the landed documents are checked against them: those that are
+    null or unknown are logged with their counts (see ``resource_code_report``).
+    """
+    for row in resource_code_report(spark, folder).collect():
+        logger.warning("resource code %s is not listed: %d series", row.code, row.series)
     return codes.resource_type_frame(spark)
 
 
 def resource_code_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Null or unknown resource codes found in the landed documents, with counts."""
-    series = read_table(spark, folder, "market_documents").select(
+    """Null or unknown resource codes in distinct landed documents, with counts.
+
+    Load series have no resource code and are left out.
+    """
+    landed = distinct_documents(read_table(spark, folder, "market_documents"), GL)
+    series = landed.where(~F.col(GL).getField("type").eqNullSafe("A65")).select(
         F.explode(F.col(GL).getField("TimeSeries")).alias("s"))
     code = F.col("s").getField("MktPSRType").getField("psrType")
     return (

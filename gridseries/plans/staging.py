@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridseries.functions import codes
 from gridseries.operators import documents as docs
 from gridseries.plans.generation import latest_stage_rows, market_documents
-from gridseries.functions.timefns import utc_lit
+from gridseries.functions.timefns import parse_utc, utc_lit
 from gridseries.plans.requests import hours_between, spread
 from gridseries.sources.tables import read_table
 
@@ -141,15 +141,18 @@ def backfill_missing(spark: SparkSession, folder: str, first: dt.datetime = BACK
                      last: dt.datetime = BACKFILL_LAST) -> DataFrame:
     """Requested (area, hour) windows of the range with no landed document.
 
-    Covered hours come from each document's header window (a daily document
-    covers its 24 hours).
+    The area comes from the landing key, covered hours from the document's
+    header window (a daily document covers its 24 hours), points or none.
     """
     areas = (read_table(spark, folder, "request_log").where(F.col("metric") == "total_generation")
              .select("area").distinct())
     wanted = spread(areas, "area").select("area", F.explode(hours_between(_ts(first), _ts(last))).alias("hour"))
-    pts = docs.long_points(market_documents(spark, folder)).where(F.col("doc_type") == codes.DOC_GENERATION)
+    landed = market_documents(spark, folder).where(F.col("object_name").startswith("total_generation__"))
+    window = F.col(docs.GL_ROOT)["time_Period.timeInterval"]
     covered = (
-        pts.select("area", "header_start", "header_end").distinct()
+        landed.select(F.get(F.split("object_name", "__"), F.lit(1)).alias("area"),
+                      parse_utc(window["start"]).alias("header_start"), parse_utc(window["end"]).alias("header_end"))
+        .where("header_start < header_end").distinct()
         .select("area", F.explode(hours_between(
             F.date_trunc("hour", "header_start"),
             F.date_trunc("hour", F.col("header_end") - F.expr("INTERVAL 1 MICROSECOND")))).alias("hour"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridseries.sources.jsonpaths import json_typed_paths
+from gridseries.functions.jsontext import is_json_object
 from gridseries.sources.tables import read_table
 
 WEATHER_TOPIC = "weather_observations"
@@ -54,10 +55,6 @@ def value_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def is_json_object(text: Column) -> Column:
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
 def local_time(text: Column) -> Column:
     """ISO local date-time text as ``timestamp_ntz``; null otherwise."""
     return F.when(text.rlike(ISO_LOCAL), text.try_cast("timestamp_ntz"))
@@ -176,7 +173,7 @@ def latest_by_location(observations: DataFrame) -> DataFrame:
     row = F.struct("name", "measured_time", "temp_k", "humidity", "wind_speed")
     return (
         obs.groupBy("location_id")
-        .agg(F.max_by(row, order).alias("r"), F.count_distinct("partition", "offset").alias("messages"))
+        .agg(F.max_by(row, order).alias("r"), F.count(F.lit(1)).alias("messages"))
         .select("location_id", "r.name", "r.measured_time", "r.temp_k", "r.humidity", "r.wind_speed", "messages")
     )
 
@@ -203,26 +200,12 @@ def weather_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_stats(weather_stream_ingest(spark, folder))
 
 
-EXACT_BELOW = 1000
-
-
-def distinct_locations_per_day(observations: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Messages and distinct locations per day.
-
-    A HyperLogLog sketch estimates the distinct count; days whose estimate is
-    small get the exact count instead (two-phase distinct, bounded by the
-    cutoff), so small counts are exact and large ones cost a sketch.
-    """
+def distinct_locations_per_day(observations: DataFrame) -> DataFrame:
+    """Messages and distinct locations per day, by one HyperLogLog sketch for each day."""
     obs = observations.where(F.col("location_id").isNotNull()).withColumn("day", F.to_date("measured_time"))
-    approx = obs.groupBy("day").agg(F.count(F.lit(1)).alias("messages"),
-                                    F.approx_count_distinct("location_id", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < EXACT_BELOW).select("day")
-    exact = (
-        obs.join(small, "day", "left_semi").select("day", "location_id").distinct()
-        .groupBy("day").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return approx.join(exact, "day", "left").select(
-        "day", "messages", F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("locations"))
+    sketch = F.hll_sketch_agg("location_id", F.lit(14))
+    return obs.groupBy("day").agg(
+        F.count(F.lit(1)).alias("messages"), F.hll_sketch_estimate(sketch).cast("bigint").alias("locations"))
 
 
 def approx_distinct_locations(spark: SparkSession, folder: str) -> DataFrame:

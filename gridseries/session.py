@@ -7,6 +7,7 @@ names one; a local default is set only when nothing is configured (tests).
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -47,11 +48,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared checkpoint folder of the cluster.
 
     Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (a
-    local test session) a fresh temporary folder is created and registered.
+    local session) a fresh temporary folder is created and registered; a
+    cluster without the setting is an error.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not re.match(r"local($|\[)", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="gridseries-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, configured)

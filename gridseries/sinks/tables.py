@@ -69,8 +69,9 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", F.to_date("measured_at"))
 
 
-def replace_staging(spark: SparkSession, merged: DataFrame, path: str) -> int:
-    """Overwrite the (area, day) partitions present in ``merged``.
+def replace_staging(spark: SparkSession, merged: DataFrame, path: str, days: DataFrame | None = None) -> int:
+    """Overwrite the (area, day) partitions present in ``merged``, and empty those
+    of ``days`` that the table has and ``merged`` lacks.
 
     ``merged`` must already hold the complete new content of those
     partitions (see ``gridseries.plans.staging.replace_windows``). It is
@@ -82,6 +83,12 @@ def replace_staging(spark: SparkSession, merged: DataFrame, path: str) -> int:
     (frozen.observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("area", "day").parquet(path))
+    if days is not None:
+        there = spark.read.parquet(path).select("area", "day").distinct()
+        stale = there.join(days, ["area", "day"]).join(frozen.select("area", "day").distinct(), ["area", "day"], "left_anti")
+        nothing = frozen.drop("area", "day").limit(0)
+        for row in stale.collect():  # partitions, and few: their whole content was replaced by nothing
+            nothing.write.mode("overwrite").parquet(f"{path}/area={row.area}/day={row.day}")
     return int(obs.get["rows"])
 
 

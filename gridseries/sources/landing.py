@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridseries.functions.jsontext import is_json
 from gridseries.functions.landing_keys import KEY_SEPARATOR, key_base, key_extension
 from gridseries.functions.timefns import label_to_utc, utc_lit
 from gridseries.sources.xml import xml_to_json
@@ -72,7 +73,7 @@ def body_json(body: Column, content_type: Column) -> Column:
     """JSON text of a landed body: XML converted to the document form (only
     XML rows reach the converter), JSON as is; null when not well-formed."""
     xml = is_xml(body, content_type)
-    return F.when(xml, xml_to_json(F.when(xml, body))).when(F.try_parse_json(body).isNotNull(), body)
+    return F.when(xml, xml_to_json(F.when(xml, body))).when(is_json(body), body)
 
 
 def root_name(json_text: Column) -> Column:
@@ -97,7 +98,7 @@ def parsed_bodies(landed: DataFrame, root: str, schema_name: str = MARKET_DOCUME
         F.min("landed_at").alias("landed_at"), F.first("content_type").alias("content_type"),
         F.first("_xml").alias("_xml"), F.first("_converted").alias("_converted"))
     text = F.when(F.col("_xml"), F.col("_converted")).when(
-        F.try_parse_json(F.col("body")).isNotNull(), F.col("body"))
+        is_json(F.col("body")), F.col("body"))
     schema = stored_schema(schema_name)
     with_root = bodies.withColumn("json", text).drop("_xml", "_converted").withColumn(
         "root_name", root_name(F.col("json")))
