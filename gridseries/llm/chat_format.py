@@ -23,6 +23,7 @@ REST = r"(?:/?INST\]|/?s>|\|)"
 LEARNED = "assistant"
 
 PART = "struct<kind:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
+ARRAY_OF_PARTS = f"array<{PART}>"
 ATTACHMENT = "struct<kind:string,uri:string,tokens:long>"
 TILE = 28  # pixels along each side of an image that one token covers
 AUDIO_TOKENS = 25  # a second
@@ -62,7 +63,7 @@ def flatten_parts(turns: DataFrame) -> DataFrame:
     A part without a kind is text; null parts and texts are empty.
     """
     empty = F.struct(F.lit("").alias("content"), F.array().cast(f"array<{ATTACHMENT}>").alias("attachments"))
-    parts = F.filter(F.coalesce("parts", F.array().cast(f"array<{PART}>")), lambda x: x.isNotNull())
+    parts = F.filter(F.coalesce("parts", F.array().cast(ARRAY_OF_PARTS)), lambda x: x.isNotNull())
     return turns.withColumn("_flat", F.aggregate(parts, empty, visit)).withColumns(
         {"content": F.col("_flat.content"), "attachments": F.col("_flat.attachments")}).drop("_flat")
 
@@ -70,7 +71,7 @@ def flatten_parts(turns: DataFrame) -> DataFrame:
 def text_part(text: Column) -> Column:
     """A single text part, for turns that hold nothing else."""
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), *[
-        F.lit(None).alias(x) for x in ("uri", "width", "height", "seconds", "pages")])).cast(f"array<{PART}>")
+        F.lit(None).alias(x) for x in ("uri", "width", "height", "seconds", "pages")])).cast(ARRAY_OF_PARTS)
 
 
 def format_chats(turns: DataFrame) -> DataFrame:
