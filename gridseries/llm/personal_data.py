@@ -169,8 +169,9 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: strict finds counted by kind and as a digest, and all spans."""
     found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
     strict = F.filter("spans", lambda x: x["strict"])
-    counts = {f"n_{kind}": F.size(F.filter("_strict", lambda x, k=kind: x["kind"] == k)).cast("long")
+    of_kinds = F.transform("_strict", lambda x: x["kind"])
+    counts = {f"n_{kind}": F.size(of_kinds) - F.size(F.array_remove(of_kinds, kind))
               for kind in dict.fromkeys(p.kind for p in PATTERNS if p.strict)}
     return found.withColumn("_strict", strict).select(
-        "doc_id", *[c.alias(name) for name, c in counts.items()],
+        "doc_id", *[c.cast("long").alias(name) for name, c in counts.items()],
         F.sha2(listed(F.col("_strict")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -204,7 +204,7 @@ def test_scores_follow_training_counts(documents, nothing):
     assert context_mixing.score_texts(df.limit(0)).count() == 0
 
 
-def test_personal_data_is_found_and_masked(spark, documents, nothing):
+def test_personal_data_is_found_and_masked(spark, documents, nothing, tmp_path):
     # Made-up contact details and account numbers.
     texts = ["a@b.co_x@d.ee é +1 (578) 555-6437 4918187128635271", "0.0.0.4 and 1.2.3.999", "DE89 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 01",
              "call 555-123-4567", "order 555-123-4567", "1" * 5000, None, ""]
@@ -213,5 +213,9 @@ def test_personal_data_is_found_and_masked(spark, documents, nothing):
     assert [x[0] for x in found] == ["email:0:6,email:6:13,phone:16:33,card:34:50", "ip:0:7", "iban:0:27", "", "phone:5:17", "", "", "", ""]
     masked = [x.text for x in personal_data.mask_personal_data(df).orderBy("doc_id").collect()]
     assert masked[0] == "[EMAIL][EMAIL] é [PHONE] [CARD]" and masked[3] == texts[3] and masked[7] is None
+    df.write.parquet(str(tmp_path / "documents.parquet"))
+    first = personal_data.personal_data_report(spark, str(tmp_path)).orderBy("doc_id").first()
+    assert (first.n_email, first.n_ip, first.n_card, first.n_phone) == (2, 0, 0, 0)
+    assert first.base_sha256 == hashlib.sha256(b"email:0:6,email:6:13").hexdigest()
     assert personal_data.mask_personal_data(documents).columns == documents.columns
     assert personal_data.find_personal_data(nothing).count() == 0
