@@ -17,7 +17,8 @@ from tokenizers import Tokenizer
 PIECE = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 #: White space beyond ASCII can join a run that is cut here; such texts are encoded whole.
 OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
-ID_BYTES = 4
+#: Texts in which lower case does not depend on neighbours, nor on composed accents.
+LATIN = re.compile(r"[\x00-\xff]*")
 
 
 class PieceEncoder:
@@ -32,6 +33,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.cached = cached
+        self.folds = self._encode([" \n AÉ b"]) == self._encode(["aé b"])  # case and white space do not count
         self.ids: dict[str, bytes] = {}
 
     @property
@@ -48,19 +50,17 @@ class PieceEncoder:
             return b""
         if OTHER_SPACE.search(text):
             return self._encode([text])[0]
-        pieces = PIECE.findall(text)
+        pieces = text.lower().split() if self.folds and LATIN.fullmatch(text) else PIECE.findall(text)
         try:
             return b"".join(map(self.ids.__getitem__, pieces))
         except KeyError:
             new = list(set(pieces).difference(self.ids))
         own = dict(zip(new, self._encode(new), strict=True))
-        if len(self.ids) + len(new) > self.cached:
-            own |= {x: self.ids[x] for x in set(pieces).intersection(self.ids)}
-            self.ids = {}
-        if len(own) <= self.cached:
+        if len(self.ids) < self.cached:
             self.ids |= own
-            own = self.ids
-        return b"".join(map(own.__getitem__, pieces))
+            return b"".join(map(self.ids.__getitem__, pieces))
+        # The table is full of the words met first, so mostly of frequent ones; rare ones are encoded each time.
+        return b"".join([own[x] if x in own else self.ids[x] for x in pieces])
 
 
 _encoders: dict[str, PieceEncoder] = {}
