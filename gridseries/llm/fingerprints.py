@@ -27,7 +27,7 @@ from gridseries.llm.texts import blocks
 EXACT = 4
 SKETCH = 256
 RUN = 3
-BLOCK_WORDS = 300_000
+BLOCK_WORDS = 150_000
 DIGITS = 16 * EXACT + 4 * SKETCH
 
 
@@ -72,10 +72,9 @@ def _hashes(words: Iterable[list[bytes]]) -> np.ndarray:
 
 def fingerprint(texts: Iterable[str | None]) -> list[str]:
     """Fingerprints as hexadecimal text; the empty text and null have all lanes 0."""
-    split = [x.split("\n") if x else [] for x in texts]
-    found: list[str] = []
-    for start, end in blocks((sum(map(len, x)) // 6 for x in split), BLOCK_WORDS):
-        exact, sketch = paragraph_sums(split[start:end])
+    texts, found = list(texts), []
+    for start, end in blocks((len(x or "") // 6 for x in texts), BLOCK_WORDS):
+        exact, sketch = paragraph_sums([x.split("\n") if x else [] for x in texts[start:end]])
         found += [a.astype(">u8").tobytes().hex() + b.astype(">u2").tobytes().hex() for a, b in zip(exact, sketch, strict=True)]
     return found
 
