@@ -111,13 +111,20 @@ def fingerprint_column(text: Column) -> Column:
     return prints(text)
 
 
-def likeness_column(one: Column, other: Column) -> Column:
-    """Likeness (0 to 1) of two fingerprint columns; null where either is null."""
-    @F.pandas_udf("double")
-    def likenesses(a: pd.Series, b: pd.Series) -> pd.Series:
-        known = a.notna() & b.notna()
-        found = pd.Series(np.nan, a.index).astype(object).where(known, None)
-        found[known] = likeness(a[known], b[known])
-        return found.astype("Float64")
-
-    return likenesses(one, other)
+def compared_fingerprints(text: Column, *others: Column) -> Column:
+    """Fingerprints of ``text`` and of the ``others`` beside it, and the likeness (0 to 1) of the first to each other one.
+
+    A struct of ``prints`` (the first is that of ``text``) and ``likeness``, both
+    arrays; null counts as the empty text. All columns go through one Python
+    worker, which hashes texts that a batch holds several times once.
+    """
+    @F.pandas_udf("prints array<string>, likeness array<double>")
+    def compared(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for columns in batches:
+            texts = dict.fromkeys(x or "" for column in columns for x in column)
+            known = dict(zip(texts, fingerprint(texts), strict=True))
+            prints = [[known[x or ""] for x in column] for column in columns]
+            alike = [likeness(prints[0], x) for x in prints[1:]]
+            yield pd.DataFrame({"prints": list(zip(*prints, strict=True)), "likeness": list(np.transpose(alike))})
+
+    return compared.asNondeterministic()(text, *others)

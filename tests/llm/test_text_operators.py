@@ -115,6 +115,17 @@ def test_fingerprints_add_up():
     assert 0.5 < near < 0.85 and far < 0.3 and same == 1
 
 
+def test_fingerprint_columns_agree_with_texts(documents, nothing):
+    text, turned = F.col("text"), F.reverse("text")
+    df = documents.select("text", turned.alias("turned"), fingerprints.fingerprint_column(text).alias("one"),
+                          fingerprints.compared_fingerprints(text, turned, text).alias("both"))
+    for x in df.collect():
+        prints = fingerprints.fingerprint([x.text, x.turned, x.text])
+        assert x.both.prints == prints and x.one == prints[0]
+        assert x.both.likeness == [fingerprints.likeness(prints[:1], prints[1:2])[0], 1]
+    assert nothing.select(fingerprints.compared_fingerprints(text, text)).count() == 0
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_encode_as_whole_texts(name):
     encoder = PieceEncoder(vocabulary_file(name), cached=50)
