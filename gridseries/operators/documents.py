@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridseries.functions import codes
+from gridseries.functions.landing_keys import key_metric
 from gridseries.functions.timefns import instant_from_parts, parse_utc, step_parts
 from gridseries.operators.nested import clean_nested_names, flatten_structs_deep
 
@@ -300,7 +301,14 @@ def point_rejects(landed: DataFrame, root: str = GL_ROOT, with_context: bool = F
 # ---------------------------------------------------------------------------
 # Flat header and series tables with cleaned names
 
-HEADER_TIMESTAMPS = ["createdDateTime", "time_Period_timeInterval_start", "time_Period_timeInterval_end"]
+HEADER_TIMESTAMPS = ["createdDateTime", "time_Period_timeInterval_start", "time_Period_timeInterval_end",
+                     "period_timeInterval_start", "period_timeInterval_end"]
+
+
+def unwrap_root(df: DataFrame, root: str) -> DataFrame:
+    """Promote the root struct's fields beside the other top-level columns."""
+    others = [F.col(f"`{c}`") for c in df.columns if c != root]
+    return df.select(*others, f"{root}.*")
 
 
 def header_table(landed: DataFrame, root: str = GL_ROOT) -> DataFrame:
@@ -309,14 +317,8 @@ def header_table(landed: DataFrame, root: str = GL_ROOT) -> DataFrame:
     Adds ``header_ok`` (false when a typed field did not parse) for the caller
     to quarantine such rows.
     """
-    docs = distinct_documents(landed, root)
-    root_type = docs.schema[root].dataType
-    header_fields = [f.name for f in root_type.fields if f.name != "TimeSeries"]
-    flat = docs.select(
-        "object_name", "landed_at",
-        *[F.col(root).getField(n).alias(n) for n in header_fields],
-        F.coalesce(F.size(F.col(root).getField("TimeSeries")), F.lit(0)).cast("int").alias("n_series"),
-    )
+    flat = unwrap_root(distinct_documents(landed, root).select("object_name", "landed_at", root), root)
+    flat = flat.withColumn("n_series", F.coalesce(F.size("TimeSeries"), F.lit(0)).cast("int")).drop("TimeSeries")
     flat = flatten_structs_deep(clean_nested_names(flat))
     raw_rev = F.col("revisionNumber")
     typed = flat.withColumn("revisionNumber", raw_rev.try_cast("int"))
@@ -380,19 +382,53 @@ class UnknownMetricError(ValueError):
     """The landing metric has no normalisation spec."""
 
 
-# Landing metric -> (root element, expected document type).
-METRIC_SPECS: dict[str, tuple[str, str]] = {
-    "total_generation": (GL_ROOT, codes.DOC_GENERATION),
-    "total_load": (GL_ROOT, codes.DOC_LOAD),
-    "per_plant_generation": (GL_ROOT, codes.DOC_PER_PLANT),
-    "day_ahead_prices": ("Publication_MarketDocument", "A44"),
+PRICE_ROOT = "Publication_MarketDocument"
+
+# Landing metric -> root element of its documents.
+METRIC_ROOTS: dict[str, str] = {
+    "total_generation": GL_ROOT,
+    "total_load": GL_ROOT,
+    "per_plant_generation": GL_ROOT,
+    "day_ahead_prices": PRICE_ROOT,
 }
 
 
-def unwrap_root(df: DataFrame, root: str) -> DataFrame:
-    """Promote the root struct's fields beside the other top-level columns."""
-    others = [F.col(f"`{c}`") for c in df.columns if c != root]
-    return df.select(*others, f"{root}.*")
+def metric_root(metric: str) -> str:
+    """Root element of a metric's documents; unknown metrics raise before any data is read."""
+    if metric not in METRIC_ROOTS:
+        raise UnknownMetricError(f"no normalisation for metric {metric!r}; known: {sorted(METRIC_ROOTS)}")
+    return METRIC_ROOTS[metric]
+
+
+def normalized_series(landed: DataFrame, metrics: list[str], root: str) -> DataFrame:
+    """One typed, flat row per series of the metrics' landed documents.
+
+    Quantity and price documents give the same columns: ``points`` hold the
+    quantity or the price as ``value``; what a kind of document lacks is null.
+    Text that does not parse as its column's type is null.
+    """
+    r, s, period = F.col(root), F.col("s"), F.col("s").getField("Period")
+    metric = key_metric(F.col("object_name"))
+    series = distinct_documents(landed.where(metric.isin(metrics)), root).select(
+        metric.alias("metric"), "object_name", r.getField("mRID").alias("document_id"),
+        r.getField("revisionNumber").try_cast("int").alias("revision"), r.getField("type").alias("doc_type"),
+        parse_utc(r.getField("createdDateTime")).alias("created_at"),
+        F.posexplode(r.getField("TimeSeries")).alias("series_idx", "s"))
+    prices = root == PRICE_ROOT
+    nothing = F.lit(None).cast("string")
+    zones = ("in_Domain.mRID", "out_Domain.mRID") if prices else ("inBiddingZone_Domain.mRID", "outBiddingZone_Domain.mRID")
+    value = "price.amount" if prices else "quantity"
+    return series.select(
+        *[c for c in series.columns if c not in ("series_idx", "s")], (F.col("series_idx") + 1).alias("series_pos"),
+        _zone_text(s, zones[0]).alias("in_area"), _zone_text(s, zones[1]).alias("out_area"),
+        s.getField("price_Measure_Unit.name" if prices else "quantity_Measure_Unit.name").alias("unit"),
+        (s.getField("currency_Unit.name") if prices else nothing).alias("currency"),
+        (nothing if prices else series_code(s)).alias("resource_code"),
+        period.getField("resolution").alias("resolution"),
+        parse_utc(period.getField("timeInterval").getField("start")).alias("period_start"),
+        parse_utc(period.getField("timeInterval").getField("end")).alias("period_end"),
+        F.transform(period.getField("Point"), lambda p: F.struct(
+            p.getField("position").try_cast("int").alias("position"), parse_number(p.getField(value)).alias("value"))).alias("points"))
 
 
 def split_header(landed: DataFrame, root: str = GL_ROOT) -> tuple[DataFrame, DataFrame]:
@@ -402,15 +438,8 @@ def split_header(landed: DataFrame, root: str = GL_ROOT) -> tuple[DataFrame, Dat
 
 
 def normalize_documents(landed: DataFrame, metric: str) -> tuple[DataFrame, DataFrame]:
-    """The shared front half of every document job, selected by metric.
-
-    Validates the metric first (unknown metrics fail before any data is
-    read) and returns the flat header and the flat series table of the
-    metric's landed objects.
-    """
-    if metric not in METRIC_SPECS:
-        raise UnknownMetricError(f"no normalisation for metric {metric!r}; known: {sorted(METRIC_SPECS)}")
-    root, _ = METRIC_SPECS[metric]
-    from gridseries.functions.landing_keys import key_metric
+    """(header, series) of one metric's landed objects: the flat typed header
+    table and the normalized series. An unknown metric fails first."""
+    root = metric_root(metric)
     rows = landed.where(key_metric(F.col("object_name")) == metric)
-    return split_header(rows, root)
+    return header_table(rows, root), normalized_series(rows, [metric], root)

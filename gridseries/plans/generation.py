@@ -6,6 +6,8 @@ Every function here is lazy and returns a DataFrame; the ``run_*`` functions in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,3 +120,11 @@ def latest_stage_rows(long_pts: DataFrame) -> DataFrame:
     gen = long_pts.where(F.col("doc_type") == codes.DOC_GENERATION)
     wide = align_wide(gen, how="inner", carry=("revision", "header_start", "header_end"))
     return latest_per_window(wide).drop("revision")
+
+
+def normalize_documents(spark: SparkSession, folder: str, metrics: tuple[str, ...] = tuple(docs.METRIC_ROOTS)) -> DataFrame:
+    """One typed, flat row per series of all landed documents of the metrics."""
+    roots = {docs.GL_ROOT: "market_documents", docs.PRICE_ROOT: "price_documents"}
+    wanted = {root: [m for m in metrics if docs.metric_root(m) == root] for root in roots}
+    parts = [docs.normalized_series(read_table(spark, folder, roots[root]), names, root) for root, names in wanted.items() if names]
+    return reduce(DataFrame.unionByName, parts)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridseries.operators import documents as docs
-from gridseries.plans import grid, landings, requests, staging
+from gridseries.plans import grid, landings, prices, requests, staging
 from gridseries.plans.analytics import load_table
 from gridseries.plans.generation import market_documents, stage_quarantine, stage_rows
 from gridseries.session import checkpoint_dir
@@ -44,11 +44,11 @@ def run_long_table(spark: SparkSession, folder: str, long_path: str, rejects_pat
     sinks.write_long_table(long.observe(obs, F.count(F.lit(1)).alias("rows")), long_path)
     counts = {"long_rows": int(obs.get["rows"]), "rejects": _write_counted(docs.point_rejects(md), rejects_path)}
     if tables_path:
-        header = docs.header_table(md)
+        header, series = docs.split_header(md)
         counts["headers"] = _write_counted(header.drop("header_ok"), f"{tables_path}/headers", mode="overwrite")
         counts["header_rejects"] = _write_counted(header.where(~F.col("header_ok")), f"{tables_path}/header_rejects",
                                                   mode="overwrite")
-        counts["series"] = _write_counted(docs.series_table(md), f"{tables_path}/series", mode="overwrite")
+        counts["series"] = _write_counted(series, f"{tables_path}/series", mode="overwrite")
     return counts
 
 
@@ -154,3 +154,9 @@ def run_landed_bodies(spark: SparkSession, folder: str, long_path: str, quaranti
     quarantined = _write_counted(landings.landed_bodies_quarantine(spark, folder), quarantine_path, mode="overwrite")
     malformed = _write_counted(landings.xml_quarantine(spark, folder), f"{quarantine_path}_xml", mode="overwrite")
     return {"long_rows": int(obs.get["rows"]), "quarantined": quarantined, "malformed_xml": malformed}
+
+
+def run_prices(spark: SparkSession, folder: str, prices_path: str, rejects_path: str) -> dict:
+    """Write the price table, and beside it the points that give no price."""
+    return {"prices": _write_counted(prices.price_table(spark, folder), prices_path, mode="overwrite"),
+            "rejects": _write_counted(prices.price_rejects(spark, folder), rejects_path, mode="overwrite")}
