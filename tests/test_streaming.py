@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from gridseries.plans import weather
-from gridseries.streaming import jobs
+from gridseries.streaming import jobs, poller
 from helpers import same_rows
 
 
@@ -97,3 +97,16 @@ def test_deliver_to_memory(spark, data_root):
                      available_now=True)
     q.awaitTermination()
     assert spark.table("delivered_observations").count() == weather.decode_observations(messages).count()
+
+
+def test_poll_rounds_go_on_after_a_restart(monkeypatch):
+    def reader_at(seconds):
+        monkeypatch.setattr(poller.time, "time", lambda: seconds)
+        return poller.PollStreamReader({"locations": "a", "interval_seconds": "2"})
+
+    first = reader_at(1000.0)
+    start, end = first.initialOffset(), first.latestOffset()
+    restarted = reader_at(1009.0)
+    rounds = [r for a, b in ((start, end), (end, restarted.latestOffset()))
+              for x in restarted.partitions(a, b) for r in range(x.first, x.last)]
+    assert rounds == [500, 501, 502, 503, 504]
