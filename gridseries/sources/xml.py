@@ -110,7 +110,8 @@ def _check_series(bodies: pd.Series) -> pd.Series:
 
 @functools.cache
 def _udfs():
-    return (F.pandas_udf(_convert_series, "string"), F.pandas_udf(_check_series, "boolean"))
+    # Marked so that a filter on the result does not run the parser a second time.
+    return tuple(F.pandas_udf(f, t).asNondeterministic() for f, t in ((_convert_series, "string"), (_check_series, "boolean")))
 
 
 def xml_to_json(body: Column) -> Column:
