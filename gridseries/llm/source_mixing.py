@@ -61,7 +61,8 @@ def share_targets(source_sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2
     everything = F.sum("source_size").over(Window.partitionBy()) * float(total)
     # The level is the target for one unit of weight if this source and all later ones are not limited.
     levelled = limited.withColumn("level", (everything - before) / others)
-    free = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level"))).over(Window.partitionBy())
+    # It holds from the first source that stays below its limit; after that one, levels only fall.
+    free = F.max(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level"))).over(Window.partitionBy())
     target = F.least(F.col("limit"), F.coalesce(free * F.col("weight"), F.col("limit")))
     return levelled.withColumn("target", target).select(*source_sizes.columns, "place", "target")
 

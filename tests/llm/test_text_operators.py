@@ -87,6 +87,19 @@ def test_mix_meets_its_targets(documents, nothing):
     assert source_mixing.plan_mix(nothing).count() == 0
 
 
+@pytest.mark.parametrize(("sizes", "expected"), [
+    ([100] * 6, [200, 250 / 3, 500 / 3] * 2),
+    ([10_000, 100, 100, 100, 100], [14_800, 200, 200, 200, 200]),
+    ([1000, 9000, 9000, 700, 30, 8000, 0, 400], None),
+])
+def test_targets_use_up_the_total(spark, sizes, expected):
+    table = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+    targets = [x.target for x in source_mixing.share_targets(table).orderBy("source").collect()]
+    assert sum(targets) == pytest.approx(1.5 * sum(sizes))
+    assert all(0 <= target <= 2 * n for target, n in zip(targets, sizes, strict=True))
+    assert expected is None or targets == pytest.approx(expected)
+
+
 def test_repeats_against_brute_force(documents, nothing):
     rng = random.Random(1)
     for n in (0, 1, 2, 30, 60):
