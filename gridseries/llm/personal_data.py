@@ -58,7 +58,7 @@ def has_digits(least: int, most: int) -> Callable[[Column], Column]:
 
 @dataclass(frozen=True)
 class Pattern:
-    """One way to propose spans of a kind. ``needs``: a character without which no text matches."""
+    """One way to propose spans of a kind. ``needs`` and ``figures``: a character, and so many digits in a row, without which no text matches."""
 
     kind: str
     regex: str
@@ -67,6 +67,7 @@ class Pattern:
     form: float = 0.5  # what the form alone proves
     checksum: float = 0.0
     needs: str = ""
+    figures: int = 1
 
 
 KINDS = {
@@ -78,16 +79,16 @@ KINDS = {
 }
 PATTERNS = (
     Pattern("email", rf"(?:\G|(?<!{LOCAL_PART})){LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-            lambda value: F.lit(True), strict=True, needs="@"),
+            lambda value: F.lit(True), strict=True, needs="@", figures=0),
     Pattern("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+", lambda value: value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"), strict=True, needs="."),
     Pattern("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", lambda value: has_digits(12, 19)(value) & passes_luhn(value), strict=True, checksum=0.4),
     Pattern("phone", r"\+[0-9][\x20().0-9-]+[0-9]", has_digits(9, 15), strict=True, needs="+"),
     # A card or phone number that stands beside other figures.
-    Pattern("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])", passes_luhn, form=0.3, checksum=0.4),
+    Pattern("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])", passes_luhn, form=0.3, checksum=0.4, figures=2),
     Pattern("phone", r"\+[0-9](?:[\x20().-]{0,3}+[0-9]){8,14}?(?![0-9])", lambda value: F.lit(True), needs="+"),
-    Pattern("phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", lambda value: F.lit(True), form=0.3),
+    Pattern("phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", lambda value: F.lit(True), form=0.3, figures=2),
     Pattern("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
-            passes_mod97, form=0.3, checksum=0.5),
+            passes_mod97, form=0.3, checksum=0.5, figures=2),
 )
 
 
@@ -129,9 +130,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     name is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    figures = documents.withColumn("_figures", text.rlike("[0-9]{2}"))
+    figures = documents.withColumn("_figures", F.when(text.rlike("[0-9]{2}"), 2).when(text.rlike("[0-9]"), 1).otherwise(0))
     matched = figures.withColumns({
-        f"_m{i}": F.when(F.contains(text, F.lit(p.needs)) & (F.lit(p.kind == "email") | F.col("_figures")),
+        f"_m{i}": F.when(F.contains(text, F.lit(p.needs)) & (F.col("_figures") >= p.figures),
                          F.regexp_extract_all(text, F.lit(p.regex), F.lit(0))).otherwise(F.array().cast("array<string>"))
         for i, p in enumerate(PATTERNS)})
     proposed = matched.withColumn("_proposed", F.concat(*[_proposals(text, F.col(f"_m{i}"), p) for i, p in enumerate(PATTERNS)]))

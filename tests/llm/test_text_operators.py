@@ -243,3 +243,13 @@ def test_personal_data_is_found_and_masked(spark, documents, nothing, tmp_path):
     assert first.base_sha256 == hashlib.sha256(b"email:0:6,email:6:13").hexdigest()
     assert personal_data.mask_personal_data(documents).columns == documents.columns
     assert personal_data.find_personal_data(nothing).count() == 0
+
+
+def test_personal_data_of_single_digits(spark):
+    # Made-up addresses and numbers, no two digits side by side.
+    texts = ["server 8.8.8.8", "1.1.1.1", "+1 2 3 4 5 6 7 8 9", "4 9 1 8 1 8 7 1 2 8 6 3 5 2 7 1", "a@b.co", "1 2 3"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = personal_data.find_personal_data(df).orderBy("doc_id").select(personal_data.listed(F.col("spans"))).collect()
+    assert [x[0] for x in found] == ["ip:7:14", "ip:0:7", "phone:0:18", "card:0:31", "email:0:6", ""]
+    masked = [x.text for x in personal_data.mask_personal_data(df).orderBy("doc_id").collect()]
+    assert masked == ["server [IP]", "[IP]", "[PHONE]", "[CARD]", "[EMAIL]", "1 2 3"]
