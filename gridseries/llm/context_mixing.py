@@ -1,29 +1,27 @@
 """Language-model scores by logistic context mixing.
 
-A word is spelled byte by byte, each byte bit by bit, with a space at its end.
-For every bit, predictors with different contexts (the last 0 to 4 bytes of the
-word) look up hashed counters of zeros and ones. A mixer adds their log odds with
-weights from a set that is chosen by how well the longer contexts are known, and
-a last table adapts the result to the outcomes seen at that estimate. The bits'
-probabilities multiply to that of the spelling.
-
-A word seen in training has its own frequency less a discount; what the
-discounts leave is shared by spelling, which is all that an unseen word has. The
-words' probabilities multiply to that of the text.
-
-Spark counts the words; each distinct one is spelled once for the counters,
-which have a fixed size. Only the few weights are fitted online, on a bounded
-sample of words, each judged by counters without itself.
-
-Texts are then scored by word: the most frequent words, in a bounded table on
-every executor, on the spot, all others by a join. No frequent word is a join key.
+A text is spelled byte by byte, each byte bit by bit, with a mark at its end. For
+every bit, predictors with different contexts (the last 1 to 6 bytes of the
+running text, across words) look up hashed counters of zeros and ones. A mixer
+adds their log odds with weights from a set that is chosen by how well the longer
+contexts are known, and a last table adapts the result to the outcomes seen at
+that estimate. The bits' probabilities multiply to that of the text.
+
+Each partition of the training texts fills its own counters and fits the weights
+on all of its text; counters add up, weights are averaged by the text behind them.
+What a byte costs depends only on the bytes in reach, so a run of bytes that a
+block of text repeats is computed once and counted as often as it occurs.
+
+Smoothed word frequencies give a second score. Texts look up the most frequent
+words in a bounded table on every executor and find all others by a join. No
+frequent word is a join key.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,114 +29,144 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridseries.llm.texts import blocks, in_fold
+from gridseries.llm.texts import in_fold
 from gridseries.session import checkpoint_dir
 from gridseries.sources.tables import read_table
 
 HELD_OUT = (5, 1)  # folds, and the one held out
-CONTEXTS = 5  # of 0 to 4 bytes
-SLOT_BITS = 19
+CONTEXTS = (1, 2, 3, 4, 6)  # bytes before the one that is spelled
+REACH = 6
+END, GAP = b"\xfe", b"\xff" * REACH  # bytes that UTF-8 never has
+SLOT_BITS = 21
 SLOTS = 1 << SLOT_BITS
-BLOCK_BYTES = 400_000
+COUNTERS = 2 * len(CONTEXTS) * SLOTS
+CHUNK = 1 << 13  # counters that are added up together
+BLOCK_BYTES = 4_000_000
+STEP = 20_000  # runs of bytes computed together
 FREQUENT = 200_000
-SAMPLE = 60_000
 FLUSH = 400_000  # distinct words counted before they are passed on
 PRIOR = 0.4
-DISCOUNT = 0.75
 LEVELS = 24  # steps of the last table
 MIXED = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * MIXED
-    return x ^ (x >> np.uint64(29))
+def byte_runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the texts and their end marks: the index of its text, and a number made of it (lowest) and those before it."""
+    joined = np.frombuffer(b"".join(x for text in texts for x in (GAP, text, END)), np.uint8)
+    edges = np.cumsum([0, *[len(x) + 1 for x in texts]])
+    done = 0
+    for start in range(0, len(joined) - REACH, BLOCK_BYTES):
+        one = joined[start:start + BLOCK_BYTES + REACH].astype(np.uint64)
+        two = one[1:] | one[:-1] << np.uint64(8)
+        four = two[2:] | two[:-2] << np.uint64(16)
+        runs = four[3:] | four[:-3] << np.uint64(24)
+        runs = runs[one[REACH:] != GAP[0]]
+        yield np.repeat(np.arange(len(texts)), np.diff(np.clip(edges, done, done + len(runs)))), runs
+        done += len(runs)
 
 
-@dataclass
-class Spelling:
-    """The bytes of a block of words, with the hashes of their contexts."""
+def bits_of(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the 8 bits of the last byte of each run: the counters of all contexts, and the bit itself."""
+    before, symbols = runs >> np.uint64(8), (runs & np.uint64(255)).astype(np.int64)
+    contexts = np.array([(before & np.uint64((1 << 8 * n) - 1)) + np.uint64(n << 56) for n in CONTEXTS])
+    contexts = (contexts ^ (contexts >> np.uint64(31))) * MIXED
+    contexts = ((contexts ^ (contexts >> np.uint64(29))) * MIXED >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    first = (np.arange(len(CONTEXTS)) * SLOTS)[:, None]
+    for step in range(8):
+        node = (symbols | 256) >> (8 - step)
+        yield (contexts + node * 40_503 & SLOTS - 1) + first, symbols >> (7 - step) & 1
 
-    symbols: np.ndarray  # every byte, a space after each word
-    of_word: np.ndarray
-    contexts: np.ndarray  # one row for each predictor
 
-    @classmethod
-    def of(cls, words: list[bytes]) -> Spelling:
-        symbols = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-        size = np.array([len(w) + 1 for w in words])
-        of_word = np.repeat(np.arange(len(words)), size)
-        start = np.repeat(np.cumsum(size) - size, size)
-        at = np.arange(len(symbols))
-        contexts = [np.full(len(symbols), 1, np.uint64)]
-        for back in range(1, CONTEXTS):
-            before = np.where(at - back >= start, symbols[np.maximum(at - back, 0)], 0).astype(np.uint64)
-            contexts.append(_mixed(contexts[-1] * np.uint64(257) + before + np.uint64(1)))
-        return cls(symbols, of_word, np.array(contexts))
+def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR)))
 
-    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each of the 8 bits of a byte: the counters of all contexts, and the bit itself."""
-        for step in range(8):
-            node = (self.symbols.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - step)
-            slots = _mixed(self.contexts + node * np.uint64(0x632BE59BD9B4E019)) >> np.uint64(64 - SLOT_BITS)
-            rows = slots.astype(np.int64) + (np.arange(CONTEXTS) * SLOTS)[:, None]
-            yield rows, (self.symbols >> (7 - step) & 1).astype(np.int64)
+
+def levels_known(total: np.ndarray) -> np.ndarray:
+    return (total > 0.5).astype(np.int8) + (total > 3.5) + (total > 30.5)
 
 
 class MixingModel:
     """Counters, mixer weights and the last table. ``counters`` has a row for each bit value."""
 
     def __init__(self, counters: np.ndarray):
-        self.counters = counters
-        self.weights = np.full((16, CONTEXTS), 0.3)
-        centres = 1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS)))
-        self.outcomes = np.stack([np.tile(centres, (16, 1)) * 50, np.full((16, LEVELS), 50.0)])
-
-    def inputs(self, rows: np.ndarray, bit: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds of each predictor, and the weight set. ``bit``: the outcome to leave out of the counters."""
-        zeros, ones = (self.counters[i][rows].astype(float) for i in (0, 1))
-        if bit is not None:
-            zeros, ones = np.maximum(zeros - (bit == 0), 0), np.maximum(ones - (bit == 1), 0)
-        known = np.digitize((zeros + ones)[-2:], (0.5, 3.5, 30.5))
-        return np.log((ones + PRIOR) / (zeros + PRIOR)), known[0] * 4 + known[1]
+        self.counters = counters.reshape(2, -1)
+        self.weights = np.full((16, len(CONTEXTS)), 0.3)
+        self.outcomes = np.zeros((2, 16, LEVELS))
+
+    def inputs(self, rows: np.ndarray, bit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds of each predictor, and the weight set, by counters without the outcome ``bit``."""
+        zeros, ones = (self.counters[i][rows].astype(np.float32) for i in (0, 1))
+        zeros -= bit == 0
+        ones -= bit == 1
+        known = levels_known((zeros + ones)[-2:])
+        return log_odds(zeros, ones), known[0] * np.int32(4) + known[1]
+
+    @cached_property
+    def prepared(self) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds of all counters, and how well those of the two longest contexts are known."""
+        return log_odds(*self.counters), levels_known(self.counters[:, -2 * SLOTS:].sum(axis=0))
+
+    def __getstate__(self) -> dict:
+        """Copies can score, not learn: they take what is prepared instead of the counters."""
+        return {"prepared": self.prepared, "weights": self.weights, "outcomes": self.outcomes}
 
     def mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip((self.weights[gate].T * odds).sum(axis=0), -12, 12)
+        weights = self.weights.astype(np.float32).T
+        return np.clip(sum(w[gate] * x for w, x in zip(weights, odds, strict=True)), -12, 12)
 
     def refined(self, stretched: np.ndarray, gate: np.ndarray) -> np.ndarray:
         """The probability of a one: between the mixer's and what came out at such estimates."""
-        place = np.clip((stretched + 8) * (LEVELS - 1) / 16, 0, LEVELS - 1.001)
-        low, part = place.astype(int), place % 1
-        rate = self.outcomes[0] / self.outcomes[1]
-        seen = rate[gate, low] * (1 - part) + rate[gate, low + 1] * part
+        place = np.clip((stretched + 8) * np.float32((LEVELS - 1) / 16), 0, LEVELS - 1.001)
+        low = place.astype(np.int32)
+        part = place - low
+        centres = 1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS)))
+        rate = ((self.outcomes[0] + 50 * centres) / (self.outcomes[1] + 50)).astype(np.float32).ravel()
+        low += gate * np.int32(LEVELS)
+        seen = rate[low] * (1 - part) + rate[low + 1] * part
         return np.clip((1 / (1 + np.exp(-stretched)) + seen) / 2, 1e-6, 1 - 1e-6)
 
-    def learn(self, words: list[bytes], block: int = 500, rate: float = 0.05) -> None:
-        """Fit the weights online, block after block."""
-        for start in range(0, len(words), block):
-            for rows, bit in Spelling.of(words[start:start + block]).bits():
-                odds, gate = self.inputs(rows, bit)
-                stretched = self.mixed(odds, gate)
-                error = bit - 1 / (1 + np.exp(-stretched))
-                slope = np.stack([np.bincount(gate, error * x, 16) for x in odds], axis=1)
-                self.weights += rate * slope / (np.bincount(gate, minlength=16) + 10)[:, None]
-                place = np.clip(np.rint((stretched + 8) * (LEVELS - 1) / 16), 0, LEVELS - 1).astype(int)
-                np.add.at(self.outcomes[0], (gate, place), bit)
-                np.add.at(self.outcomes[1], (gate, place), 1)
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of the spelling of each word; the empty word is the end of a text."""
-        found = np.zeros(len(words))
-        for start, end in blocks((len(w) + 1 for w in words), BLOCK_BYTES):
-            spelled = Spelling.of(words[start:end])
-            total = np.zeros(len(spelled.symbols))
-            for rows, bit in spelled.bits():
-                odds, gate = self.inputs(rows)
-                one = self.refined(self.mixed(odds, gate), gate)
-                total += np.log10(np.where(bit == 1, one, 1 - one))
-            found[start:end] = np.bincount(spelled.of_word, total, end - start)
+    def learn(self, texts: list[bytes], rate: float = 0.1) -> None:
+        """Count the bits of texts, then fit the weights to them, each judged by counters without itself."""
+        for _, runs in byte_runs(texts):
+            runs, times = np.unique(runs, return_counts=True)
+            for start in range(0, len(runs), STEP):
+                for rows, bit in bits_of(runs[start:start + STEP]):
+                    n = np.broadcast_to(times[start:start + STEP], rows.shape)
+                    np.add.at(self.counters.reshape(-1), (rows + bit * len(CONTEXTS) * SLOTS).ravel(), n.ravel().astype(self.counters.dtype))
+            # Runs are sorted; every step takes some from everywhere.
+            steps = -(-len(runs) // STEP)
+            for start in range(steps):
+                n = times[start::steps]
+                for rows, bit in bits_of(runs[start::steps]):
+                    odds, gate = self.inputs(rows, bit)
+                    stretched = self.mixed(odds, gate)
+                    error = n * (bit - 1 / (1 + np.exp(-stretched)))
+                    slope = np.stack([np.bincount(gate, error * x, 16) for x in odds], axis=1)
+                    self.weights += rate * slope / (np.bincount(gate, n, 16) + 10)[:, None]
+                    place = gate * LEVELS + np.clip(np.rint((stretched + 8) * (LEVELS - 1) / 16), 0, LEVELS - 1).astype(int)
+                    self.outcomes += np.stack([np.bincount(place, x, 16 * LEVELS).reshape(16, LEVELS) for x in (n * bit, n)])
+
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """Log10 probability of each text with its end."""
+        found = np.zeros(len(texts))
+        all_odds, known = self.prepared
+        for owner, runs in byte_runs(texts):
+            runs, place = np.unique(runs, return_inverse=True)
+            chance = np.ones(len(runs))
+            for start in range(0, len(runs), STEP):
+                for rows, bit in bits_of(runs[start:start + STEP]):
+                    longest = known[rows[-2:] - (len(CONTEXTS) - 2) * SLOTS]
+                    gate = longest[0] * np.int32(4) + longest[1]
+                    one = self.refined(self.mixed(all_odds[rows], gate), gate)
+                    chance[start:start + STEP] *= np.where(bit == 1, one, 1 - one)
+            found += np.bincount(owner, np.log10(chance)[place], len(texts))
         return found
 
 
+def bytes_of(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.binary()).fill_null(b"").to_pylist()
+
+
 def tokens_of(text: str | None) -> list[bytes]:
     """Words with A-Z in lower case, then the end of the text as an empty word."""
     return [*(text or "").encode().lower().split(), b""]
@@ -168,63 +196,59 @@ def count_words(documents: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("used").alias("used"))
 
 
-def fit(vocabulary: DataFrame) -> MixingModel:
-    """A model of all words that ``vocabulary`` has ``seen``. What reaches the driver has a fixed size."""
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(2 * CONTEXTS * SLOTS, np.int64)
+def fit(documents: DataFrame) -> MixingModel:
+    """A model of every ``text`` that is not ``held_out``. What reaches the driver has a fixed size."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = MixingModel(np.zeros(COUNTERS, np.int32))
         for batch in batches:
-            words = batch["word"].to_pylist()
-            for start, end in blocks((len(w) + 1 for w in words), BLOCK_BYTES):
-                for rows, bit in Spelling.of(words[start:end]).bits():
-                    totals += np.bincount((rows + bit * CONTEXTS * SLOTS).ravel(), minlength=len(totals))
-        slots = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(totals[slots])], ["slot", "total"])
-
-    seen = vocabulary.where("seen > 0").select("word")
-    sums = seen.mapInArrow(spell, "slot int, total long").groupBy("slot").agg(F.sum("total").cast("float").alias("total"))
-    found = sums.toArrow()
-    counters = np.zeros(2 * CONTEXTS * SLOTS, np.float32)
-    counters[found["slot"].to_numpy()] = found["total"].to_numpy()
-    model = MixingModel(counters.reshape(2, -1))
-    # The sample is the start of the words in the order of their hashes.
-    sample = seen.orderBy(F.xxhash64("word"), "word").limit(SAMPLE).toArrow()
-    model.learn(sample["word"].to_pylist())
+            model.learn(bytes_of(batch["text"]))
+        seen = model.outcomes[1].sum(axis=1, keepdims=True)
+        if seen.any():
+            counters = model.counters.reshape(-1, CHUNK)
+            for i in np.flatnonzero(counters.any(axis=1)):
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([counters[i].tobytes()])], ["chunk", "sums"])
+            fitted = np.concatenate([(model.weights * seen).ravel(), model.outcomes.ravel()])
+            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([fitted.tobytes()])], ["chunk", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        chunk = table["chunk"][0].as_py()
+        kind = np.int32 if chunk >= 0 else np.float64
+        total = sum(np.frombuffer(x.as_buffer(), kind).astype(np.float64) for x in table["sums"])
+        return pa.table({"chunk": pa.array([chunk], pa.int32()), "sums": [total.astype(np.float32 if chunk >= 0 else kind).tobytes()]})
+
+    learned = documents.where(~F.col("held_out")).select("text").mapInArrow(learn, "chunk int, sums binary")
+    model = MixingModel(np.zeros(COUNTERS, np.float32))
+    counters = model.counters.reshape(-1, CHUNK)
+    for batch in learned.groupBy("chunk").applyInArrow(add, "chunk int, sums binary").toArrow().to_batches():
+        for chunk, sums in zip(batch["chunk"].to_pylist(), batch["sums"], strict=True):
+            if chunk >= 0:
+                counters[chunk] = np.frombuffer(sums.as_buffer(), np.float32)
+                continue
+            weights, outcomes = np.split(np.frombuffer(sums.as_buffer(), np.float64), [model.weights.size])
+            model.outcomes = outcomes.reshape(model.outcomes.shape)
+            seen = model.outcomes[1].sum(axis=1, keepdims=True)
+            model.weights = np.where(seen > 0, weights.reshape(model.weights.shape) / np.maximum(seen, 1), model.weights)
     return model
 
 
-def score_words(vocabulary: DataFrame, model: MixingModel, total: int, distinct: int) -> DataFrame:
-    """Add ``log_p``, the log10 probability of each word, given the number of tokens and of distinct ones in training."""
-    shared = vocabulary.sparkSession.sparkContext.broadcast(model)
-    left = DISCOUNT * distinct / total if total else 1.0
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spelled = shared.value.score(batch["word"].to_pylist()) + np.log10(left)
-            own = np.maximum(batch["seen"].to_numpy() - DISCOUNT, 0) / max(total, 1)
-            # The spelling of a long word can be too unlikely for a float.
-            found = np.where(own > 0, np.log10(own + 10 ** spelled, where=own > 0, out=np.zeros(len(own))), spelled)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [*batch.schema.names, "log_p"])
-
-    return vocabulary.mapInArrow(score, "word binary, seen long, used long, log_p double")
-
-
 def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Score every whole ``text`` (null: empty) by a model of the rows that are not ``held_out``.
 
     Returns the other columns of ``documents`` with ``n_tokens`` (words and the
     end), ``n_known`` (seen in training), ``train_tokens``, ``base_score`` (log10
-    probability by smoothed word frequencies alone) and ``score`` (by the mixed
-    contexts). Without training rows every estimate is near even odds for each bit.
+    probability by smoothed word frequencies alone), ``score`` (log10 probability by
+    the mixed contexts) and ``bits_per_byte`` (the same for each byte and the end).
+    Without training rows every estimate is near even odds for each bit.
     """
     spark = documents.sparkSession
     checkpoint_dir(spark)
     vocabulary = count_words(documents).checkpoint()
     total, distinct = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    scored = score_words(vocabulary, fit(vocabulary), total, distinct).checkpoint()
+    model = spark.sparkContext.broadcast(fit(documents))
     rest = np.log10(total + 0.5 * (distinct + 1))
-    top = scored.orderBy(F.desc("used"), "word").limit(frequent).toArrow()
-    # Of each frequent word: seen at all, log10 of its smoothed frequency, the model's log10 probability.
-    values = np.stack([top["seen"].to_numpy() > 0, np.log10(top["seen"].to_numpy() + 0.5) - rest, top["log_p"].to_numpy()])
+    top = vocabulary.orderBy(F.desc("used"), "word").limit(frequent).toArrow()
+    # Of each frequent word: seen at all, log10 of its smoothed frequency.
+    values = np.stack([top["seen"].to_numpy() > 0, np.log10(top["seen"].to_numpy() + 0.5) - rest])
     shared = spark.sparkContext.broadcast((top["word"].to_pylist(), values))
     others = [x for x in documents.schema if x.name != "text"]
     state: dict[str, dict[bytes, int]] = {}
@@ -240,24 +264,27 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
                 rare.append([(w, n) for (w, n), row in zip(counts.items(), rows, strict=True) if row is None])
                 found = np.array([(row, n) for row, n in zip(rows, counts.values(), strict=True) if row is not None], int).reshape(-1, 2)
                 sums.append((counts.total(), *(known[:, found[:, 0]] @ found[:, 1])))
-            columns = np.array(sums, float).reshape(-1, 4).T
+            columns = np.array(sums, float).reshape(-1, 3).T
+            texts = bytes_of(batch["text"])
+            score = model.value.score(texts)
+            bits = -score * np.log2(10) / np.array([len(x) + 1 for x in texts])
             yield pa.RecordBatch.from_arrays(
-                [*[batch[x.name] for x in others], pa.array(columns[0].astype(np.int64)), *map(pa.array, columns[1:]),
+                [*[batch[x.name] for x in others], pa.array(columns[0].astype(np.int64)), *map(pa.array, (*columns[1:], score, bits)),
                  pa.array([[{"word": w, "n": n} for w, n in x] for x in rare], pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
-                [*[x.name for x in others], "n_tokens", "_known", "_base", "_score", "_rare"])
+                [*[x.name for x in others], "n_tokens", "_known", "_base", "score", "bits_per_byte", "_rare"])
 
-    added = "n_tokens long, _known double, _base double, _score double, _rare array<struct<word:binary,n:long>>"
+    added = "n_tokens long, _known double, _base double, score double, bits_per_byte double, _rare array<struct<word:binary,n:long>>"
     schema = T.StructType([*others, *T.StructType.fromDDL(added)])
     # Rows get numbers that stay, since they are joined by them.
     looked_up = documents.mapInArrow(look_up, schema).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     base = F.log10(F.col("seen") + 0.5) - F.lit(float(rest))
-    joined = looked_up.select("_row", F.inline("_rare")).join(scored, "word").groupBy("_row").agg(
+    joined = looked_up.select("_row", F.inline("_rare")).join(vocabulary, "word").groupBy("_row").agg(
         F.sum(F.when(F.col("seen") > 0, F.col("n")).otherwise(0)).alias("_more_known"),
-        F.sum(F.col("n") * base).alias("_more_base"), F.sum(F.col("n") * F.col("log_p")).alias("_more_score"))
+        F.sum(F.col("n") * base).alias("_more_base"))
     both = lambda name: F.col(f"_{name}") + F.coalesce(f"_more_{name}", F.lit(0))
     return looked_up.drop("_rare").join(joined, "_row", "left").select(
         *[x.name for x in others], "n_tokens", both("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        both("base").alias("base_score"), both("score").alias("score"))
+        both("base").alias("base_score"), "score", "bits_per_byte")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -228,6 +228,19 @@ def test_scores_follow_training_counts(documents, nothing):
     assert context_mixing.score_texts(df.limit(0)).count() == 0
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    rng = random.Random(2)
+    pairs = [("red", "apple"), ("blue", "sky"), ("green", "leaf"), ("cold", "winter")]
+    texts = [" ".join(w for _ in range(40) for w in rng.choice(pairs)) for _ in range(60)]
+    rows = [(i, x, False) for i, x in enumerate(texts[:-1])]
+    words = texts[-1].split()
+    rows += [(100, texts[-1], True), (101, " ".join(words[::-1]), True)]
+    found = {x.doc_id: x for x in context_mixing.score_texts(spark.createDataFrame(rows, "doc_id int, text string, held_out boolean")).collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].bits_per_byte < 1 and found[101].score < 1.5 * found[100].score
+    assert found[100].bits_per_byte == pytest.approx(-found[100].score * math.log2(10) / (len(texts[-1]) + 1))
+
+
 def test_personal_data_is_found_and_masked(spark, documents, nothing, tmp_path):
     # Made-up contact details and account numbers.
     texts = ["a@b.co_x@d.ee é +1 (578) 555-6437 4918187128635271", "0.0.0.4 and 1.2.3.999", "DE89 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 01",
