@@ -100,13 +100,15 @@ def measure(texts: pd.Series, window: int = 5) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=MEASURES)
 
 
-def judge_repetition(documents: DataFrame, least_words: int = 10, most_covered: float = 20.0, most_longest: float = 10.0) -> DataFrame:
+def judge_repetition(documents: DataFrame, least_words: int = 10, most_covered: float = 20.0, most_longest: float = 10.0,
+                     most_words: int = 50) -> DataFrame:
     """Add the measures of every whole ``text`` and two verdicts.
 
     ``base_failed``: fewer than ``least_words`` words, or more than
     ``most_covered`` percent of them in repeats of five words or more. ``kept``:
     not failed, and no single repeat is longer than ``most_longest`` percent of
-    the text (or the five-word window). A null text has no words and fails.
+    the text (or the five-word window), nor than ``most_words``: in a long text, a
+    whole passage that stands twice covers little. A null text has no words and fails.
     Columns of these names are replaced.
     """
     @F.pandas_udf(", ".join(f"{x} long" for x in MEASURES))
@@ -117,7 +119,7 @@ def judge_repetition(documents: DataFrame, least_words: int = 10, most_covered:
     found = found.withColumns({x: F.col(f"_found.{x}") for x in MEASURES}).drop("_found")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_covered * F.col("n_words"))
     short = (F.col("longest_repeat") < 5) | (100 * F.col("longest_repeat") <= most_longest * F.col("n_words"))
-    return found.withColumns({"base_failed": failed, "kept": ~failed & short})
+    return found.withColumns({"base_failed": failed, "kept": ~failed & short & (F.col("longest_repeat") <= most_words)})
 
 
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:

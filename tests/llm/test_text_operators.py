@@ -117,6 +117,14 @@ def test_repeats_against_brute_force(documents, nothing):
     assert repetition.judge_repetition(nothing).count() == 0
 
 
+def test_a_passage_that_stands_twice_in_a_long_text_is_rejected(spark):
+    words = [f"w{i}" for i in range(20_000)]
+    texts = [" ".join([*words, *words[:n]]) for n in (0, 40, 60, 1900)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = repetition.judge_repetition(df).orderBy("doc_id").collect()
+    assert [(x.longest_repeat, x.base_failed, x.kept) for x in found] == [(0, False, True), (40, False, True), (60, False, False), (1900, False, False)]
+
+
 def test_fingerprints_add_up():
     a, b, both, turned = fingerprints.fingerprint(["one two three four", "five six", "one two three four\nfive six", "five six\none two three four"])
     assert both == turned != a
