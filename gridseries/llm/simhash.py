@@ -129,7 +129,8 @@ def add_fingerprint(documents: DataFrame, shingle: int = 4) -> DataFrame:
 
 def group_near_duplicates(fingerprints: DataFrame, most: int = MOST_BITS) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``: the smallest id among all documents
-    that links of ``most`` bits at most connect, the document included (null if all ids are null).
+    that links of ``most`` bits at most connect, the document included (null if all ids are null). Also adds
+    ``root``, a fingerprint that names the group.
 
     ``fingerprints`` is read repeatedly, so it should be a table or a checkpoint.
     """
@@ -138,21 +139,19 @@ def group_near_duplicates(fingerprints: DataFrame, most: int = MOST_BITS) -> Dat
     rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return fingerprints.join(rooted.join(least, "root").select("fingerprint", "component_id"), "fingerprint")
+    return fingerprints.join(rooted.join(least, "root").select("fingerprint", "component_id", "root"), "fingerprint")
 
 
 def keep_distinct(documents: DataFrame, most: int = MOST_BITS) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Of repeated rows with that id one stays. In a group without any id, one
-    document of each fingerprint stays.
+    Of repeated rows with that id, or in a group without any id, one stays.
     """
     checkpoint_dir(documents.sparkSession)
     row = F.struct(F.xxhash64(*documents.columns), F.hash(*documents.columns))
     printed = add_fingerprint(documents).select("doc_id", "fingerprint", row.alias("_row")).checkpoint()
     grouped = group_near_duplicates(printed, most).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    unnamed = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    kept = grouped.groupBy("component_id", unnamed.alias("unnamed")).agg(F.min("_row").alias("_row"))
+    kept = grouped.groupBy("root").agg(F.min("_row").alias("_row"))
     found = documents.withColumn("_row", row).join(kept.select("_row"), "_row", "left_semi")
     return found.dropDuplicates(["_row"]).select(*documents.columns)
 

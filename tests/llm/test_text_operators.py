@@ -224,6 +224,15 @@ def test_simhash_groups_against_all_pairs(documents, nothing, spark):
     assert simhash.keep_distinct(nothing).count() == 0
 
 
+def test_near_copies_without_ids_leave_one(spark):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words), *[" ".join([*words, f"end{i}"]) for i in range(50)]]
+    prints = simhash.simhash(texts).view(np.uint64)
+    near = next(x for x, p in zip(texts, prints, strict=True) if 1 <= int(p ^ prints[0]).bit_count() <= 4)
+    df = spark.createDataFrame([(None, texts[0]), (None, near), (None, "another text altogether")], "doc_id long, text string")
+    assert simhash.keep_distinct(df).count() == 2
+
+
 def test_scores_follow_training_counts(documents, nothing):
     df = documents.withColumn("held_out", F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))).select("doc_id", "text", "held_out")
     found = context_mixing.score_texts(df, frequent=5).collect()
