@@ -237,7 +237,8 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     Returns the other columns of ``documents`` with ``n_tokens`` (words and the
     end), ``n_known`` (seen in training), ``train_tokens``, ``base_score`` (log10
     probability by smoothed word frequencies alone), ``score`` (log10 probability by
-    the mixed contexts) and ``bits_per_byte`` (the same for each byte and the end).
+    the mixed contexts) and ``bits_per_byte`` (the same for each byte and the end);
+    columns of these names are replaced.
     Without training rows every estimate is near even odds for each bit.
     """
     spark = documents.sparkSession
@@ -250,7 +251,7 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     # Of each frequent word: seen at all, log10 of its smoothed frequency.
     values = np.stack([top["seen"].to_numpy() > 0, np.log10(top["seen"].to_numpy() + 0.5) - rest])
     shared = spark.sparkContext.broadcast((top["word"].to_pylist(), values))
-    others = [x for x in documents.schema if x.name != "text"]
+    rows = documents.select(F.struct(*[x for x in documents.columns if x != "text"]).alias("row"), "text")
     state: dict[str, dict[bytes, int]] = {}
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,21 +270,22 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
             score = model.value.score(texts)
             bits = -score * np.log2(10) / np.array([len(x) + 1 for x in texts])
             yield pa.RecordBatch.from_arrays(
-                [*[batch[x.name] for x in others], pa.array(columns[0].astype(np.int64)), *map(pa.array, (*columns[1:], score, bits)),
+                [batch["row"], pa.array(columns[0].astype(np.int64)), *map(pa.array, (*columns[1:], score, bits)),
                  pa.array([[{"word": w, "n": n} for w, n in x] for x in rare], pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
-                [*[x.name for x in others], "n_tokens", "_known", "_base", "score", "bits_per_byte", "_rare"])
+                ["row", "n_tokens", "_known", "_base", "score", "bits_per_byte", "_rare"])
 
     added = "n_tokens long, _known double, _base double, score double, bits_per_byte double, _rare array<struct<word:binary,n:long>>"
-    schema = T.StructType([*others, *T.StructType.fromDDL(added)])
+    schema = T.StructType([rows.schema["row"], *T.StructType.fromDDL(added)])
     # Rows get numbers that stay, since they are joined by them.
-    looked_up = documents.mapInArrow(look_up, schema).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    looked_up = rows.mapInArrow(look_up, schema).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     base = F.log10(F.col("seen") + 0.5) - F.lit(float(rest))
     joined = looked_up.select("_row", F.inline("_rare")).join(vocabulary, "word").groupBy("_row").agg(
         F.sum(F.when(F.col("seen") > 0, F.col("n")).otherwise(0)).alias("_more_known"),
         F.sum(F.col("n") * base).alias("_more_base"))
     both = lambda name: F.col(f"_{name}") + F.coalesce(f"_more_{name}", F.lit(0))
+    new = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
     return looked_up.drop("_rare").join(joined, "_row", "left").select(
-        *[x.name for x in others], "n_tokens", both("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        *[F.col("row").getField(x).alias(x) for x in rows.schema["row"].dataType.names if x not in new], "n_tokens", both("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         both("base").alias("base_score"), "score", "bits_per_byte")
 
 

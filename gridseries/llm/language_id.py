@@ -4,9 +4,8 @@ Each word votes with its log frequency in every language. A word the model has
 not seen is judged by its longest known character n-grams, then by shorter
 ones. The votes of a text add up; the softmax of the sums is the confidence.
 
-The model is fitted on a bounded sample of labelled documents and holds a
-bounded number of words for each language, so it can be sent to every executor
-whatever the size of the corpus.
+The model is fitted on a bounded sample of labelled documents, so it can be sent
+to every executor whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -86,11 +85,14 @@ class LanguageModel:
             for word in LETTERS.findall(token):
                 row = self.rows.get(word, self.known)
                 rows = [row] if row < self.known else [self.known + x for x in self._known_grams(word)]
+                if not rows:  # letters that no learned language has: no vote
+                    continue
                 found += rows
                 weights += [1 / len(rows)] * len(rows)
                 owner += [i] * len(rows)
         sums = np.zeros((len(tokens), len(self.languages)))
-        np.add.at(sums, owner, self.fixed[found] * np.array(weights)[:, None])
+        if found:
+            np.add.at(sums, owner, self.fixed[found] * np.array(weights)[:, None])
         start = len(self.rows)
         self.votes[start:start + len(tokens)] = sums
         self.rows.update(zip(tokens, range(start, start + len(tokens)), strict=True))
@@ -107,22 +109,23 @@ class LanguageModel:
         return rows
 
     def identify(self, text: str | None) -> tuple[str, float]:
-        """The most likely language and its probability; ``und`` and 0 without a letter or a learned language."""
+        """The most likely language and its probability; ``und`` and 0 without a letter that a learned language has."""
         if not text or not self.languages or not LETTERS.search(text):
             return UNDETERMINED, 0.0
         found = text.lower().split()
         total = sum(self.votes[self._rows_of(found[i:i + BLOCK])].sum(axis=0) for i in range(0, len(found), BLOCK))
+        if not total.any():  # every vote is a logarithm below zero
+            return UNDETERMINED, 0.0
         best = int(total.argmax())
         return self.languages[best], float(1.0 / np.exp(total - total[best]).sum())
 
 
-def fit(labelled: DataFrame, sample: int = 1000, vocabulary: int = 10_000) -> LanguageModel:
+def fit(labelled: DataFrame, sample: int = 1000) -> LanguageModel:
     """Fit a model on ``labelled`` documents (columns ``doc_id``, ``text``, ``lang``).
 
     ``sample``: about so many documents of each language are read, chosen by a
-    hash. ``vocabulary``: so many of a language's most frequent words are kept.
-    Rows with a null text or label teach nothing; without any labelled row the
-    model knows no language.
+    hash, and all their words are learned. Rows with a null text or label teach
+    nothing; without any labelled row the model knows no language.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     # One number for each language; texts are sampled where they are read.
@@ -136,17 +139,17 @@ def fit(labelled: DataFrame, sample: int = 1000, vocabulary: int = 10_000) -> La
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
         .groupBy("lang", "word").count()
     )
-    # One sorted list of (count, word) for each language; the sample bounds its length.
-    kept = counted.groupBy("lang").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("count", "word")), asc=False), 1, vocabulary).alias("top"))
-    return LanguageModel({row.lang: {x.word: x["count"] for x in row.top} for row in kept.collect()})
+    counts: dict[str, dict[str, int]] = defaultdict(dict)
+    for lang, word, n in sorted(zip(*(x.to_pylist() for x in counted.toArrow().columns), strict=True)):  # of the sample
+        counts[lang][word] = n
+    return LanguageModel(counts)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from its whole ``text`` alone.
 
-    Null texts and texts without a letter give ``und`` with score 0. Columns of
-    these names are replaced.
+    Null texts and texts without a letter that a learned language has give
+    ``und`` with score 0. Columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -155,15 +158,15 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([shared.value.identify(x) for x in texts], columns=["lang", "score"])
 
-    found = documents.withColumn("_found", identified.asNondeterministic()("text"))
-    return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    kept = [x for x in documents.columns if x not in ("lang_pred", "score")]
+    found = documents.select(F.struct(*documents.columns).alias("row"), identified.asNondeterministic()("text").alias("found"))
+    return found.select(*[F.col("row").getField(x).alias(x) for x in kept], F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
     """The documents in a learned language; those undetermined or below ``least`` confidence go."""
-    found = identify_language(documents, model)
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
-    return kept.select(*documents.columns)
+    found = identify_language(documents.select(F.struct(*documents.columns).alias("row"), "text"), model)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("row.*")
 
 
 def corpus_model(spark: SparkSession, folder: str) -> LanguageModel:

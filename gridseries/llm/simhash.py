@@ -32,7 +32,7 @@ from gridseries.sources.tables import read_table
 
 BITS = 64
 SEED = 42
-BLOCK_WORDS = 200_000
+BLOCK_CHARS = 1_000_000  # of texts that are hashed together
 HALF = BITS // 2
 MOST_BITS = 4
 PAIRS = 4_000_000  # links held before they are reduced to a forest
@@ -45,12 +45,13 @@ def simhash(texts: Iterable[str | None], shingle: int = 4) -> np.ndarray:
     of ``shingle`` words (A-Z in lower case, repeats included). Shorter texts
     have one run; without words all bits are 0, as for null.
     """
-    words = [x.encode().lower().split() if x else [] for x in texts]
-    found = np.zeros(len(words), np.uint64)
-    for start, end in blocks(map(len, words), BLOCK_WORDS):
-        own = [i for i in range(start, end) if words[i]]
-        if not own:
+    texts = [x or "" for x in texts]
+    found = np.zeros(len(texts), np.uint64)
+    for start, end in blocks(map(len, texts), BLOCK_CHARS):
+        words = {i: split for i in range(start, end) if (split := texts[i].encode().lower().split())}
+        if not words:
             continue
+        own = list(words)
         runs = [max(len(words[i]) - shingle + 1, 1) for i in own]
         hashes = np.fromiter((
             xxhash.xxh64_intdigest(b" ".join(words[i][k:k + shingle]), SEED)
@@ -148,12 +149,12 @@ def keep_distinct(documents: DataFrame, most: int = MOST_BITS) -> DataFrame:
     Of repeated rows with that id, or in a group without any id, one stays.
     """
     checkpoint_dir(documents.sparkSession)
-    row = F.struct(F.xxhash64(*documents.columns), F.hash(*documents.columns))
-    printed = add_fingerprint(documents).select("doc_id", "fingerprint", row.alias("_row")).checkpoint()
+    row = F.struct(F.xxhash64(*documents.columns), F.hash(*documents.columns)).alias("row")
+    printed = add_fingerprint(documents.select("doc_id", "text", row)).drop("text").checkpoint()
     grouped = group_near_duplicates(printed, most).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = grouped.groupBy("root").agg(F.min("_row").alias("_row"))
-    found = documents.withColumn("_row", row).join(kept.select("_row"), "_row", "left_semi")
-    return found.dropDuplicates(["_row"]).select(*documents.columns)
+    kept = grouped.groupBy("root").agg(F.min("row").alias("row"))
+    found = documents.select(F.struct(*documents.columns).alias("document"), row).join(kept.select("row"), "row", "left_semi")
+    return found.dropDuplicates(["row"]).select("document.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,9 +32,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.length(F.rtrim(short, F.lit(" \t\n\x0b\x0c\r"))), F.lit(0)).cast("long")
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """Add what planning needs of a text: ``size`` and the hash ``_order`` that deals documents."""
-    return documents.withColumns({"size": word_count(F.col("text")), "_order": F.xxhash64("doc_id", "text")})
+def measured(documents: DataFrame, kept: list[str] | None = None) -> DataFrame:
+    """What planning needs of each document: ``source``, ``doc_id``, its ``size`` in words and the hash ``order``
+    that deals documents; its columns, or those of them to be ``kept``, go along in ``row``."""
+    return documents.select(
+        F.struct(*(kept or documents.columns)).alias("row"), "source", "doc_id", word_count(F.col("text")).alias("size"),
+        F.xxhash64("doc_id", "text").alias("order"))
 
 
 def share_targets(source_sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total: float = 1.5,
@@ -93,22 +96,13 @@ def due_time(share: Column, schedule: Column) -> Column:
     return F.least(F.coalesce(F.aggregate(segments, start, step)["at"], F.lit(1.0)), F.lit(1.0))
 
 
-def plan_mix(documents: DataFrame, schedules: tuple = (FALLING, RISING), **sharing) -> DataFrame:
-    """How often each document is taken, and when; one row for each row of ``documents``.
+def plan_measured(documents: DataFrame, schedules: tuple = (FALLING, RISING), **sharing) -> DataFrame:
+    """The plan of ``plan_mix`` for documents that went through ``measured``: their ``row`` and the added columns.
 
-    Adds ``size`` (words, 0 for a null text), ``source_size``, ``target``,
-    ``taken`` (words, repeats counted) and ``positions`` (the training time of
-    each time it is taken, empty if never); columns of these names are
-    replaced. Rows that went through ``measured`` need no text. A source's stream repeats until its target is met. Whole documents
-    are taken, so a source misses its target by at most half of the document at
-    the end. Repeated rows are separate documents. Sources without words have
-    target 0, and documents without words are never taken. ``sharing`` goes to
-    ``share_targets``; ``schedules`` are dealt to the sources in turn.
+    ``documents`` is read twice, for totals and for places.
     """
-    if "_order" not in documents.columns:
-        documents = measured(documents)
     # Nulls do not join; a null inside an array does.
-    sized = documents.drop(*ADDED[1:]).withColumns({"_source": F.array("source"), "_bucket": F.pmod("_order", F.lit(BUCKETS))})
+    sized = documents.withColumns({"_source": F.array("source"), "_bucket": F.pmod("order", F.lit(BUCKETS))})
 
     buckets = sized.groupBy("_source", "_bucket").agg(F.sum("size").alias("_words"))
     totals = buckets.groupBy("_source").agg(F.sum("_words").alias("source_size"))
@@ -116,7 +110,7 @@ def plan_mix(documents: DataFrame, schedules: tuple = (FALLING, RISING), **shari
     before = F.sum("_words").over(Window.partitionBy("_source").orderBy("_bucket")) - F.col("_words")
     bases = buckets.select("_source", "_bucket", before.alias("_base")).join(targets, "_source")
 
-    in_bucket = Window.partitionBy("_source", "_bucket").orderBy("_order", "doc_id", "size")
+    in_bucket = Window.partitionBy("_source", "_bucket").orderBy("order", "doc_id", "size")
     placed = sized.join(bases, ["_source", "_bucket"]).withColumn(
         "_start", F.col("_base") + F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
 
@@ -132,17 +126,33 @@ def plan_mix(documents: DataFrame, schedules: tuple = (FALLING, RISING), **shari
             "taken": size * F.col("_times"),
             "positions": F.transform(turns, lambda turn: due_time(F.least((start + turn * whole) / target, F.lit(1.0)), F.col("_knots"))),
         })
-        .select(*[c for c in documents.columns if c not in ADDED and c != "_order"], *ADDED)
+        .select("row", *ADDED)
     )
 
 
+def plan_mix(documents: DataFrame, **planning) -> DataFrame:
+    """How often each document is taken, and when; one row for each row of ``documents``.
+
+    Adds ``size`` (words, 0 for a null text), ``source_size``, ``target``,
+    ``taken`` (words, repeats counted) and ``positions`` (the training time of
+    each time it is taken, empty if never); columns of these names are
+    replaced. A source's stream repeats until its target is met. Whole documents
+    are taken, so a source misses its target by at most half of the document at
+    the end. Repeated rows are separate documents. Sources without words have
+    target 0, and documents without words are never taken. ``planning`` can hold
+    ``schedules``, dealt to the sources in turn, and the settings of ``share_targets``.
+    """
+    kept = [F.col("row").getField(x).alias(x) for x in documents.columns if x not in ADDED]
+    return plan_measured(measured(documents), **planning).select(*kept, *ADDED)
+
+
 def mix_documents(documents: DataFrame, **planning) -> DataFrame:
     """The mix itself: the taken documents, repeats included, in training order.
 
     Returns the columns of ``documents``; the rows are range-sorted by position.
     """
-    due = plan_mix(documents, **planning).withColumn("_position", F.explode("positions"))
-    return due.orderBy("_position", "doc_id").select(*[due[c] if c in due.columns else F.lit(None) for c in documents.columns])
+    due = plan_measured(measured(documents), **planning).select("row", F.explode("positions").alias("position"))
+    return due.orderBy("position", "row.doc_id").select("row.*")
 
 
 def mixing_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,8 +160,8 @@ def mixing_plan(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
     # Read twice, for totals and for places: texts are scanned once and only their sizes are kept.
-    planned = plan_mix(measured(documents).drop("text").checkpoint())
+    planned = plan_measured(measured(documents, ["doc_id"]).checkpoint())
     return (
-        planned.select("doc_id", *ADDED).withColumn("position", F.get("positions", F.lit(0)))
+        planned.select("row.doc_id", *ADDED).withColumn("position", F.get("positions", F.lit(0)))
         .orderBy(F.col("position").asc_nulls_last(), "doc_id")
     )
