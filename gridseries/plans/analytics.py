@@ -174,6 +174,12 @@ def load_table(spark: SparkSession, folder: str) -> DataFrame:
     return load_rows(spark, folder).drop("resolution")
 
 
+def hourly_load(load: DataFrame) -> DataFrame:
+    """Consumed energy (``load_mwh``) per area and UTC hour."""
+    energy = F.col("load") * slot_hours(F.col("measured_at"), F.col("resolution"))
+    return load.groupBy("area", F.date_trunc("hour", F.col("measured_at")).alias("hour")).agg(F.sum(energy).alias("load_mwh"))
+
+
 def residual_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load minus solar and wind generation per area and slot."""
     load = load_table(spark, folder)
@@ -198,13 +204,7 @@ def load_generation_balance(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.when(F.col("direction") == GEN, F.col("energy_mwh"))).alias("generation_mwh"),
         F.sum(F.when(F.col("direction") == CONS, F.col("energy_mwh"))).alias("storage_mwh"),
     )
-    load = (
-        load_rows(spark, folder)
-        .withColumn("hour", F.date_trunc("hour", F.col("measured_at")))
-        .withColumn("e", F.col("load") * slot_hours(F.col("measured_at"), F.col("resolution")))
-        .groupBy("area", "hour").agg(F.sum("e").alias("load_mwh"))
-    )
-    out = supply.join(load, ["area", "hour"], "full")
+    out = supply.join(hourly_load(load_rows(spark, folder)), ["area", "hour"], "full")
     z = F.lit(0.0)
     return out.select(
         "area", "hour", "generation_mwh", "storage_mwh", "load_mwh",
@@ -276,36 +276,84 @@ def latest_document_revision(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+def revision_changes(points: DataFrame, latest: DataFrame) -> DataFrame:
     """Per landing key with several documents: slots whose quantity changed
     between the oldest and the current document.
 
-    Old is the lowest revision (null lowest), then earliest landing; new is
-    the highest revision, latest creation, latest landing, greatest id.
-    Cells compare on (label, instant) with null labels equal, via one
-    aggregate rather than a join on nullable keys.
+    Old is the lowest revision (null lowest), then earliest landing, of the
+    documents with ``points``. New is the ``document_id`` that ``latest`` has for
+    the ``object_name``, even if none of its points is valid. Cells compare on
+    (label, instant) with null labels equal.
     """
-    pts = docs.long_points(market_documents(spark, folder))
-    new_key = F.struct("revision", "created_at", "landed_at", "document_id")
-    old_key = F.struct(F.coalesce(F.col("revision"), F.lit(-2147483648)).alias("r"),
-                       F.col("landed_at").alias("l"), F.col("document_id").alias("d"))
-    picks = (
-        pts.select("object_name", "document_id", "revision", "created_at", "landed_at").distinct()
-        .groupBy("object_name")
-        .agg(F.max_by("document_id", new_key).alias("new_id"), F.min_by("document_id", old_key).alias("old_id"),
-             F.count_distinct("document_id").alias("n_docs"))
-        .where(F.col("n_docs") >= 2)
-    )
-    is_old = F.col("document_id") == F.col("old_id")
-    is_new = F.col("document_id") == F.col("new_id")
-    cells = (
-        pts.join(picks, "object_name")
-        .groupBy("object_name", "label", "measured_at")
-        .agg(F.sum(F.when(is_old, F.col("quantity"))).alias("old_quantity"), F.count_if(is_old).alias("n_old"),
-             F.sum(F.when(is_new, F.col("quantity"))).alias("new_quantity"), F.count_if(is_new).alias("n_new"))
-    )
-    changed = (F.col("n_old") == 0) | (F.col("n_new") == 0) | (F.col("old_quantity") != F.col("new_quantity"))
-    return (
-        cells.where(((F.col("n_old") > 0) | (F.col("n_new") > 0)) & changed)
-        .select("object_name", "label", "measured_at", "old_quantity", "new_quantity")
-    )
+    oldest = F.struct(F.coalesce("revision", F.lit(-2147483648)).alias("revision"), "landed_at", "document_id")
+    cells = points.groupBy("object_name", "document_id", "label", "measured_at").agg(
+        F.sum("quantity").alias("quantity"), F.min(oldest).alias("oldest"))
+    key = Window.partitionBy("object_name")  # the documents of one landed window
+    several = cells.withColumns({
+        "old_id": F.min("oldest").over(key)["document_id"],
+        "several": F.min("document_id").over(key) != F.max("document_id").over(key)}).where("several")
+    picked = several.join(latest.select("object_name", F.col("document_id").alias("new_id")), "object_name")
+    is_old, is_new = F.col("document_id") == F.col("old_id"), F.col("document_id").eqNullSafe(F.col("new_id"))
+    compared = picked.where(is_old | is_new).groupBy("object_name", "label", "measured_at").agg(
+        F.max(F.when(is_old, F.col("quantity"))).alias("old_quantity"),
+        F.max(F.when(is_new, F.col("quantity"))).alias("new_quantity"))
+    return compared.where(~F.col("old_quantity").eqNullSafe(F.col("new_quantity")))
+
+
+def document_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a re-landed revision changed: old and new quantity per landing key and slot."""
+    return revision_changes(docs.long_points(market_documents(spark, folder)), latest_document_revision(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Gaps and plants
+
+def fill_gaps(hourly: DataFrame, max_gap: int = 3) -> DataFrame:
+    """Hourly series with their short gaps closed.
+
+    ``hourly`` has ``mean_mw`` per (area, resource_code, direction, hour). Up to
+    ``max_gap`` missing hours between two present ones get rows (``filled``) on
+    the straight line between them; longer gaps stay open. A window partition is
+    one series, at most one row for each hour of its history.
+    """
+    series = ["area", "resource_code", "direction"]
+    following = Window.partitionBy(*series).orderBy("hour")
+    ahead = hourly.select(*series, "hour", "mean_mw", F.struct(
+        F.lead("hour").over(following).alias("hour"), F.lead("mean_mw").over(following).alias("mean_mw")).alias("next"))
+    hours = (F.unix_seconds("next.hour") - F.unix_seconds("hour")) / 3600
+    missing = F.when(hours - 1 <= max_gap, hours - 1).otherwise(0).cast("int")
+    steps = ahead.withColumn("step", F.explode(F.sequence(F.lit(0), F.coalesce(missing, F.lit(0)))))
+    between = F.col("mean_mw") + (F.col("next.mean_mw") - F.col("mean_mw")) * F.col("step") / hours
+    return steps.select(
+        *series, F.timestamp_add("HOUR", F.col("step"), F.col("hour")).alias("hour"),
+        F.when(F.col("step") == 0, F.col("mean_mw")).otherwise(between).alias("mean_mw"), (F.col("step") > 0).alias("filled"))
+
+
+def fill_generation_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly generation per area and resource with gaps of up to three hours closed."""
+    return fill_gaps(hourly_generation_by_resource(spark, folder))
+
+
+def monthly_plant_energy(points: DataFrame, by_id: bool = False) -> DataFrame:
+    """Energy, peak and number of units of each plant and UTC month.
+
+    ``points`` are long rows of per-plant documents. Units of one area and
+    resource that share a name are one plant; ``by_id`` tells them apart by id
+    too. The peak is the greatest sum of the plant's units at one instant. Rows
+    without a plant name are left out.
+    """
+    generated = latest_per_window(points.where((F.col("doc_type") == codes.DOC_PER_PLANT) & (F.col("direction") == GEN)))
+    plant = ["area", "resource_code", "plant_name", *(["plant_id"] if by_id else [])]
+    instants = _energy(generated.where(F.col("plant_name").isNotNull())).groupBy(*plant, "measured_at").agg(
+        F.sum("quantity").alias("mw"), F.sum("energy").alias("mwh"),
+        F.sort_array(F.collect_set(F.col("plant_id"))).alias("units"))
+    month = F.trunc("measured_at", "month")
+    # A plant has the same few units at nearly every instant, so the sets hardly differ.
+    return instants.groupBy(*plant, month.alias("month")).agg(
+        F.sum("mwh").alias("energy_mwh"), F.max("mw").alias("peak_mw"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("units")))).cast("long").alias("units"))
+
+
+def plant_monthly_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly energy, peak and units of each power plant, plants told apart by name."""
+    return monthly_plant_energy(docs.long_points(market_documents(spark, folder)))

@@ -75,16 +75,23 @@ long AS (
       AND position >= 1 AND quantity IS NOT NULL
       AND measured_at >= header_start AND measured_at < header_end
 ),
-per_doc AS (
-    SELECT DISTINCT object_name, document_id, revision, created_at, landed_at FROM long
+latest AS (
+    SELECT object_name,
+           arg_max(id, (COALESCE(revision, -2147483648), COALESCE(created, TIMESTAMP '0001-01-01'), landed_at,
+                        COALESCE(id, ''))) AS new_id
+    FROM (SELECT object_name, landed_at, GL_MarketDocument.mRID AS id,
+                 CASE WHEN regexp_matches(GL_MarketDocument.revisionNumber, '^[0-9]+$')
+                      THEN TRY_CAST(GL_MarketDocument.revisionNumber AS INTEGER) END AS revision,
+                 COALESCE(try_strptime(GL_MarketDocument.createdDateTime, '%Y-%m-%dT%H:%MZ'),
+                          try_strptime(GL_MarketDocument.createdDateTime, '%Y-%m-%dT%H:%M:%SZ')) AS created
+          FROM market_documents)
+    GROUP BY object_name
 ),
 picks AS (
-    SELECT object_name,
-           arg_max(document_id, (COALESCE(revision, -2147483648), COALESCE(created_at, TIMESTAMP '0001-01-01'),
-                                 landed_at, document_id)) AS new_id,
-           arg_min(document_id, (COALESCE(revision, -2147483648), landed_at, document_id)) AS old_id,
-           COUNT(DISTINCT document_id) AS n_docs
-    FROM per_doc GROUP BY object_name HAVING COUNT(DISTINCT document_id) >= 2
+    SELECT object_name, any_value(new_id) AS new_id,
+           arg_min(document_id, (COALESCE(revision, -2147483648), landed_at, document_id)) AS old_id
+    FROM long JOIN latest USING (object_name)
+    GROUP BY object_name HAVING COUNT(DISTINCT document_id) >= 2
 ),
 cells AS (
     SELECT l.object_name, l.label, l.measured_at,

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridseries.functions.timefns import instant_from_parts, parse_utc, step_instant, step_parts
+from gridseries.functions.timefns import instant_from_parts, parse_utc, slot_hours, step_instant, step_parts
 from gridseries.operators.documents import GL_ROOT, distinct_documents, long_points, parse_number, parse_position
-from gridseries.plans.analytics import load_table
+from gridseries.plans.analytics import hourly_load, load_rows, load_table
 from gridseries.sources.tables import read_table
 
 FLOW_ROOT = "Publication_MarketDocument"
@@ -103,3 +103,28 @@ def load_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
     forecasts = read_table(spark, folder, "forecast_documents").where(
         (document.getField("type") == LOAD_FORECAST) & (document.getField("process.processType") == DAY_AHEAD))
     return forecast_errors(long_points(forecasts), load_table(spark, folder))
+
+
+def import_shares(flows: DataFrame, load: DataFrame) -> DataFrame:
+    """Imports, exports and net import of each area and hour beside its load.
+
+    Every flow is entered twice, as an export of one area and an import of the
+    other, so the entries of both sides of a border cancel out. ``load`` has
+    ``load_mwh`` per area and hour. Flows from an area to itself do not count.
+    """
+    energy = F.col("flow") * slot_hours(F.col("measured_at"), F.col("resolution"))
+    none = F.lit(0.0)
+    entries = flows.where(F.col("from_area") != F.col("to_area")).select(
+        F.date_trunc("hour", "measured_at").alias("hour"), F.inline(F.array(
+            F.struct(F.col("to_area").alias("area"), energy.alias("import"), none.alias("export")),
+            F.struct(F.col("from_area").alias("area"), none.alias("import"), energy.alias("export")))))
+    traded = entries.groupBy("area", "hour").agg(F.sum("import").alias("import_mwh"), F.sum("export").alias("export_mwh"))
+    net = F.col("import_mwh") - F.col("export_mwh")
+    return load.where(F.col("load_mwh").isNotNull()).join(traded, ["area", "hour"]).select(
+        "area", "hour", "load_mwh", "import_mwh", "export_mwh", net.alias("net_import_mwh"),
+        F.when(F.col("load_mwh") != 0, net / F.col("load_mwh")).alias("import_share"))
+
+
+def import_share_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each area depends on its neighbours, per hour."""
+    return import_shares(cross_border_flows(spark, folder), hourly_load(load_rows(spark, folder)))

@@ -1,4 +1,4 @@
--- Null or unknown resource codes found in the landed series, with counts.
+-- Null or unknown resource codes in the series of distinct landed documents, with counts. Load has none.
 WITH codes(code, name) AS (
     VALUES ('A03', 'Mixed'), ('A04', 'Generation'), ('A05', 'Load'), ('B01', 'Biomass'),
            ('B02', 'Fossil Brown coal/Lignite'), ('B03', 'Fossil Coal-derived gas'), ('B04', 'Fossil Gas'),
@@ -9,6 +9,7 @@ WITH codes(code, name) AS (
            ('B21', 'AC Link'), ('B22', 'DC Link'), ('B23', 'Substation'), ('B24', 'Transformer')
 )
 SELECT s.MktPSRType.psrType AS code, COUNT(*) AS series
-FROM (SELECT UNNEST(GL_MarketDocument.TimeSeries) AS s FROM market_documents)
+FROM (SELECT UNNEST(GL_MarketDocument.TimeSeries) AS s
+      FROM (SELECT DISTINCT * FROM market_documents) WHERE GL_MarketDocument.type IS DISTINCT FROM 'A65')
 WHERE s.MktPSRType.psrType IS NULL OR s.MktPSRType.psrType NOT IN (SELECT code FROM codes)
 GROUP BY s.MktPSRType.psrType

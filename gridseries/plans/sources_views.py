@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,31 +10,34 @@ from gridseries.operators.documents import distinct_documents
 from gridseries.sources.tables import read_table
 
 GL = "GL_MarketDocument"
-logger = logging.getLogger(__name__)
+
+
+def landed_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many series of distinct landed documents have each resource code, null included.
+
+    Load series have no resource code and are left out.
+    """
+    landed = distinct_documents(read_table(spark, folder, "market_documents"), GL)
+    series = landed.where(~F.col(GL).getField("type").eqNullSafe("A65")).select(
+        F.explode(F.col(GL).getField("TimeSeries")).alias("s"))
+    return series.groupBy(F.col("s").getField("MktPSRType").getField("psrType").alias("code")).agg(
+        F.count(F.lit(1)).alias("series"))
 
 
 def resource_type_table(spark: SparkSession, folder: str) -> DataFrame:
     """The 27 resource type codes with names and column stems.
 
-    The codes of the landed documents are checked against them: those that are
-    null or unknown are logged with their counts (see ``resource_code_report``).
+    The same pass checks the codes of the landed documents: the observed metric
+    ``resource_codes`` counts the codes that are not listed and their series (see
+    ``resource_code_report`` for the codes themselves).
     """
-    for row in resource_code_report(spark, folder).collect():
-        logger.warning("resource code %s is not listed: %d series", row.code, row.series)
-    return codes.resource_type_frame(spark)
+    listed = codes.resource_type_frame(spark)
+    checked = listed.join(landed_codes(spark, folder), "code", "full").observe(
+        "resource_codes", F.count_if(F.col("name").isNull()).alias("unlisted"),
+        F.sum(F.when(F.col("name").isNull(), F.col("series"))).alias("series"))
+    return checked.where(F.col("name").isNotNull()).select(*listed.columns)
 
 
 def resource_code_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Null or unknown resource codes in distinct landed documents, with counts.
-
-    Load series have no resource code and are left out.
-    """
-    landed = distinct_documents(read_table(spark, folder, "market_documents"), GL)
-    series = landed.where(~F.col(GL).getField("type").eqNullSafe("A65")).select(
-        F.explode(F.col(GL).getField("TimeSeries")).alias("s"))
-    code = F.col("s").getField("MktPSRType").getField("psrType")
-    return (
-        series.select(code.alias("code"))
-        .where(F.col("code").isNull() | ~codes.is_known_resource(F.col("code")))
-        .groupBy("code").agg(F.count(F.lit(1)).alias("series"))
-    )
+    """Null or unknown resource codes in distinct landed documents, with counts."""
+    return landed_codes(spark, folder).where(F.col("code").isNull() | ~codes.is_known_resource(F.col("code")))

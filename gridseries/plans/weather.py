@@ -29,7 +29,6 @@ PAYLOAD_SCHEMA = T.StructType([
         T.StructField("humidity", T.StringType())])),
     T.StructField("wind", T.StructType([T.StructField("speed", T.StringType())])),
     T.StructField("clouds", T.StructType([T.StructField("all", T.StringType())])),
-    T.StructField("sys", T.StructType([T.StructField("country", T.StringType())])),
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
     T.StructField("cod", T.StringType()),
@@ -108,8 +107,7 @@ def decode_observations(messages: DataFrame, extra: bool = False) -> DataFrame:
         local_time(p.getField("created_time")).alias("created_time"),
     ]
     if extra:
-        cols += [_num(p.getField("clouds").getField("all"), "double").alias("cloud_cover"),
-                 p.getField("sys").getField("country").alias("country")]
+        cols.append(_num(p.getField("clouds").getField("all"), "double").alias("cloud_cover"))
     return good.select(*cols)
 
 
@@ -213,31 +211,28 @@ def approx_distinct_locations(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_locations_per_day(weather_stream_ingest(spark, folder))
 
 
-def zone_hourly_weather_generation(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly cloud cover of the locations in an area's country beside the
-    area's solar generation.
+def cloud_and_solar(observations: DataFrame, locations: DataFrame, solar: DataFrame) -> DataFrame:
+    """Hourly cloud cover of each weather location beside the solar energy of the area it lies in.
 
-    Locations are tied to areas through the zone table's country code; the
-    weather side is reduced to one row per (country, hour) before the join, so
-    the join input does not grow with the message count.
+    ``observations`` have ``cloud_cover``; equal ones (location, time and cover)
+    count once. ``locations`` gives the area of a ``location_id``, ``solar`` the
+    ``solar_mwh`` of an area and hour. Only hours with both give rows.
     """
+    once = observations.where(F.col("cloud_cover").isNotNull() & F.col("measured_time").isNotNull()).select(
+        "location_id", "measured_time", "cloud_cover").distinct()
+    hourly = once.groupBy("location_id", F.date_trunc("hour", F.col("measured_time").cast("timestamp")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"), F.avg("cloud_cover").alias("cloud_cover"))
+    placed = hourly.join(locations.where(F.col("area").isNotNull()).select("location_id", "area"), "location_id")
+    return placed.join(solar, ["area", "hour"]).select(
+        "area", "hour", "location_id", "messages", "cloud_cover", "solar_mwh")
+
+
+def zone_hourly_weather_generation(spark: SparkSession, folder: str) -> DataFrame:
+    """Cloud cover of an area's weather locations beside its solar generation, per hour."""
     from gridseries.plans.analytics import hourly_generation_by_resource
 
-    obs = decode_observations(weather_messages(spark, folder), extra=True)
-    clouds = (
-        obs.where(F.col("country").isNotNull() & F.col("measured_time").isNotNull())
-        .withColumn("hour", F.date_trunc("hour", F.col("measured_time").cast("timestamp")))
-        .groupBy("country", "hour")
-        .agg(F.avg("cloud_cover").alias("mean_cloud_cover"), F.count_distinct("location_id").alias("locations"))
-    )
-    zones = read_table(spark, folder, "bidding_zones").select("area", "country")
-    solar = (
-        hourly_generation_by_resource(spark, folder)
-        .where((F.col("resource_code") == "B16") & (F.col("direction") == "Actual Aggregated"))
-        .select("area", "hour", F.col("energy_mwh").alias("solar_mwh"))
-    )
-    return (
-        solar.join(zones, "area", "left")
-        .join(clouds, ["country", "hour"], "inner")
-        .select("area", "hour", "country", "locations", "mean_cloud_cover", "solar_mwh")
-    )
+    solar = hourly_generation_by_resource(spark, folder).where(
+        (F.col("resource_code") == "B16") & (F.col("direction") == "Actual Aggregated"))
+    return cloud_and_solar(
+        decode_observations(weather_messages(spark, folder), extra=True), read_table(spark, folder, "weather_locations"),
+        solar.select("area", "hour", F.col("energy_mwh").alias("solar_mwh")))
