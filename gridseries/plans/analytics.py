@@ -153,8 +153,12 @@ def zoned_daily_generation(spark: SparkSession, folder: str) -> DataFrame:
 # Load
 
 def load_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Actual total load per (area, instant) from the best load document there."""
-    pts = long_points_of_type(spark, folder, codes.DOC_LOAD)
+    """Actual total load per (area, instant) of the landed load documents."""
+    return load_by_instant(long_points_of_type(spark, folder, codes.DOC_LOAD))
+
+
+def load_by_instant(pts: DataFrame) -> DataFrame:
+    """Load per (area, instant) from the best document among the load points there."""
     per_doc = (
         pts.groupBy("area", "measured_at", "document_id", "revision", "created_at")
         .agg(F.avg("quantity").alias("load"), F.first("resolution").alias("resolution"))
