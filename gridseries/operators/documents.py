@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from gridseries.functions import codes
 from gridseries.functions.landing_keys import key_metric
+from gridseries.functions.numbers import parse_number, parse_position
 from gridseries.functions.timefns import instant_from_parts, parse_utc, step_parts
 from gridseries.operators.nested import clean_nested_names, flatten_structs_deep
 
@@ -45,24 +46,6 @@ def document_key(root: str) -> Column:
     return F.xxhash64("object_name", "landed_at", F.to_json(root, {"ignoreNullFields": "false"}))
 
 
-def _only_chars(text: Column, allowed: str) -> Column:
-    """Non-empty text made only of ``allowed`` characters (a character-class
-    test without a regular expression)."""
-    return (F.length(text) > 0) & (F.translate(text, allowed, "") == F.lit(""))
-
-
-def parse_position(text: Column) -> Column:
-    """A point position: digits only (``^[0-9]+$``), as int; anything else is null."""
-    return F.when(_only_chars(text, "0123456789"), text.try_cast("int"))
-
-
-def parse_number(text: Column) -> Column:
-    """A decimal number written as plain text: digits, sign, point and
-    exponent only, and castable; anything else (NaN, Infinity, spaces, type
-    suffixes) is null."""
-    return F.when(_only_chars(text, "0123456789+-.eE"), text.try_cast("double"))
-
-
 def distinct_documents(landed: DataFrame, root: str = GL_ROOT) -> DataFrame:
     """Landed rows with a document, rows equal in every column counted once.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridseries.operators import documents as docs
-from gridseries.plans import grid, landings, prices, requests, staging
+from gridseries.plans import grid, landings, nested_views, prices, requests, staging
 from gridseries.plans.analytics import load_table
 from gridseries.plans.generation import market_documents, stage_quarantine, stage_rows
 from gridseries.session import checkpoint_dir
@@ -140,6 +140,28 @@ def run_schema_history(spark: SparkSession, folder: str, history_path: str) -> i
     return sinks.append_schema_history(spark, landings.schema_versions(spark, folder), history_path)
 
 
+def run_schema_types(spark: SparkSession, folder: str, history_path: str, changes_path: str) -> dict:
+    """Append the types of new schema versions, and types that new landings changed, to
+    the type history; list the fields whose type differs from the version before."""
+    checkpoint_dir(spark)
+    typed = landings.typed_schema_history(spark, folder).checkpoint()
+    recorded = typed.select("metric", "version", "path", "type")
+    if _exists(spark, history_path):
+        known = spark.read.parquet(history_path)
+        same = [recorded[x].eqNullSafe(known[x]) for x in recorded.columns]
+        recorded = recorded.join(known, same, "left_anti").checkpoint()
+    return {"recorded": _write_counted(recorded, history_path),
+            "changed": _write_counted(typed.where("changed"), changes_path, mode="overwrite")}
+
+
+def run_typed_documents(spark: SparkSession, folder: str, typed_path: str, failures_path: str) -> dict:
+    """Write the landed documents as typed trees, and every value that did not parse with its place."""
+    landed = market_documents(spark, folder)
+    failed = nested_views.typed_values(landed).where(F.col("place").isNotNull())
+    return {"documents": _write_counted(nested_views.typed_documents(landed.dropDuplicates()), typed_path, mode="overwrite"),
+            "failures": _write_counted(failed, failures_path, mode="overwrite")}
+
+
 def run_export_json(spark: SparkSession, folder: str, path: str) -> None:
     """The long generation table as JSON Lines files."""
     sinks.export_json_lines(grid.export_json(spark, folder), path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridseries.functions.landing_keys import key_metric
 from gridseries.operators import documents as docs
 from gridseries.sources import landing
-from gridseries.sources.jsonpaths import json_leaf_paths
+from gridseries.sources.jsonpaths import NOT_DOUBLE, NOT_INT, NOT_TIMESTAMP, json_leaves
 from gridseries.sources.tables import read_table
 from gridseries.sources.xml import xml_to_json
 
@@ -66,9 +66,17 @@ def scan_json_enforced(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON landings read with an inferred schema, one nested row per body."""
-    bodies = landed_bodies(spark, folder).where(F.col("content_type") == "application/json")
-    return landing.scan_json_inferred(spark, bodies.select("body").distinct())
+    """JSON landings with the schema inferred from the data, one nested row per landed document."""
+    return landing.scan_json_inferred(landed_bodies(spark, folder).where(F.col("content_type") == "application/json"))
+
+
+def json_bodies(landed: DataFrame) -> DataFrame:
+    """The leaves of each landed JSON object: ``metric``, ``landed_at``, ``body_hash`` and ``leaves``."""
+    text = F.when(~F.ltrim("body").startswith("<"), F.col("body"))  # XML does not travel to Python
+    return landed.select(
+        key_metric(F.col("object_name")).alias("metric"), "landed_at",
+        F.struct(F.xxhash64("object_name", "body"), F.hash("object_name", "body")).alias("body_hash"),
+        json_leaves(text).alias("leaves")).where(F.col("leaves").isNotNull())
 
 
 def schema_shapes(landed: DataFrame) -> DataFrame:
@@ -77,18 +85,42 @@ def schema_shapes(landed: DataFrame) -> DataFrame:
     A shape is the sorted set of leaf paths; the version is the rank of its
     first landing within the metric (ties by shape text).
     """
-    bodies = landed.select(
-        key_metric(F.col("object_name")).alias("metric"), "landed_at",
-        F.struct(F.xxhash64("object_name", "body"), F.hash("object_name", "body")).alias("_fp"),
-        json_leaf_paths(F.col("body")).alias("paths"),
-    ).where(F.col("paths").isNotNull())
+    bodies = json_bodies(landed).withColumn("paths", F.col("leaves.path"))
     shapes = bodies.groupBy("metric", "paths").agg(
-        F.min("landed_at").alias("first_seen"), F.count_distinct("_fp").alias("bodies"))
+        F.min("landed_at").alias("first_seen"), F.count_distinct("body_hash").alias("bodies"))
     w = Window.partitionBy("metric").orderBy("first_seen", F.array_join("paths", "\n"))
     return shapes.select("metric", F.row_number().over(w).cast("int").alias("version"), "first_seen",
                          "bodies", "paths")
 
 
+def shape_types(landed: DataFrame) -> DataFrame:
+    """The narrowest type of every path in each schema version, and what it was before.
+
+    ``type`` is the first of int, double, timestamp and string that all values of
+    the path in the version's bodies fit; null without any value. Versions are
+    those of ``schema_shapes``. ``previous_type`` comes from the nearest earlier
+    version that gives the path a type.
+    """
+    # Bodies with equal paths and types are many, so they are merged before their paths become rows.
+    alike = json_bodies(landed).groupBy("metric", "leaves").agg(F.min("landed_at").alias("landed_at"))
+    shape = F.array_join("leaves.path", "\n").alias("shape")
+    paths = alike.select("metric", "landed_at", shape, F.inline("leaves")).groupBy("metric", "shape", "path").agg(
+        F.min("landed_at").alias("first_seen"), F.bit_or("misfits").alias("misfits"))
+    versions = Window.partitionBy("metric").orderBy("first_seen", "shape")
+    found = F.when(F.col("misfits").isNotNull(), F.lit("string"))
+    for name, misfit in (("timestamp", NOT_TIMESTAMP), ("double", NOT_DOUBLE), ("int", NOT_INT)):
+        found = F.when(F.col("misfits").bitwiseAND(misfit) == 0, name).otherwise(found)
+    typed = paths.select("metric", F.dense_rank().over(versions).cast("int").alias("version"), "path", found.alias("type"))
+    earlier = Window.partitionBy("metric", "path").orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
+    before = typed.withColumn("previous_type", F.last("type", ignorenulls=True).over(earlier))
+    return before.withColumn("changed", F.coalesce(F.col("type") != F.col("previous_type"), F.lit(False)))
+
+
+def typed_schema_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Types of all fields of the landed documents per schema version, with changes marked."""
+    return shape_types(landed_bodies(spark, folder))
+
+
 def schema_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct document shape seen in the landing, numbered per metric."""
     return schema_shapes(landed_bodies(spark, folder))

@@ -7,9 +7,11 @@ UDF; grouping, counting and ranking of the paths stay in Spark.
 
 from __future__ import annotations
 
-import sys
 import functools
 import json
+import re
+import sys
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import Column
@@ -52,26 +54,49 @@ def typed_paths(value, prefix: str = "", out: set | None = None) -> set:
     return out
 
 
-def leaf_paths(value, prefix: str = "", out: set | None = None) -> set:
-    """Leaf paths: object keys joined by '/', list levels skipped (so a lone
-    object and a list of objects give the same paths)."""
-    out = set() if out is None else out
+NOT_INT, NOT_DOUBLE, NOT_TIMESTAMP = 1, 2, 4
+WHOLE = re.compile(r"-?(0|[1-9][0-9]*)")
+DECIMAL = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+UTC_TIME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?Z")
+
+
+def misfits(value: str | bool) -> int:
+    """Which of the types int, double and timestamp a leaf does not fit, as bits that add up by OR."""
+    if isinstance(value, bool):
+        return NOT_INT | NOT_DOUBLE | NOT_TIMESTAMP
+    if DECIMAL.fullmatch(value):
+        whole = WHOLE.fullmatch(value) and len(value) < 12 and -(1 << 31) <= int(value) < 1 << 31
+        return NOT_TIMESTAMP | (0 if whole else NOT_INT)
+    if UTC_TIME.fullmatch(value):
+        try:
+            datetime.fromisoformat(value)
+        except ValueError:
+            return NOT_INT | NOT_DOUBLE | NOT_TIMESTAMP
+        return NOT_INT | NOT_DOUBLE
+    return NOT_INT | NOT_DOUBLE | NOT_TIMESTAMP
+
+
+def leaf_misfits(value, prefix: str = "", out: dict | None = None) -> dict:
+    """The misfits of each leaf path (null without a value): object keys joined by
+    '/', list levels skipped, so a lone object and a list of objects give the same paths."""
+    out = {} if out is None else out
     if isinstance(value, dict):
         for k, v in value.items():
-            leaf_paths(v, f"{prefix}/{k}" if prefix else k, out)
+            leaf_misfits(v, f"{prefix}/{k}" if prefix else k, out)
     elif isinstance(value, list):
         for v in value:
-            leaf_paths(v, prefix, out)
+            leaf_misfits(v, prefix, out)
     elif prefix:
-        out.add(prefix)
+        known = out.get(prefix)
+        out[prefix] = known if value is None else misfits(value) | (known or 0)
     return out
 
 
-def _load_object(text):
+def _load_object(text, **parsers):
     if text is None:
         return None
     try:
-        value = json.loads(text)
+        value = json.loads(text, **parsers)
     except (ValueError, TypeError):
         return None
     return value if isinstance(value, dict) else None
@@ -86,17 +111,18 @@ def _typed_paths_series(texts: pd.Series) -> pd.Series:
     return texts.map(one)
 
 
-def _leaf_paths_series(texts: pd.Series) -> pd.Series:
+def _leaves_series(texts: pd.Series) -> pd.Series:
     def one(text):
-        obj = _load_object(text)
-        return None if obj is None else sorted(leaf_paths(obj))
+        # Numbers stay as they are written.
+        obj = _load_object(text, parse_int=str, parse_float=str)
+        return None if obj is None else [{"path": p, "misfits": x} for p, x in sorted(leaf_misfits(obj).items())]
     return texts.map(one)
 
 
 @functools.cache
 def _udfs():
     return (F.pandas_udf(_typed_paths_series, "array<struct<path:string,json_type:string>>"),
-            F.pandas_udf(_leaf_paths_series, "array<string>"))
+            F.pandas_udf(_leaves_series, "array<struct<path:string,misfits:int>>").asNondeterministic())
 
 
 def json_typed_paths(text: Column) -> Column:
@@ -104,6 +130,8 @@ def json_typed_paths(text: Column) -> Column:
     return _udfs()[0](text)
 
 
-def json_leaf_paths(text: Column) -> Column:
-    """Sorted leaf paths of a JSON object text; null if not an object."""
+def json_leaves(text: Column) -> Column:
+    """The leaf paths of a JSON object text in order, each with its ``misfits``; null if not an object.
+
+    Filters on the result stay above it, so texts are walked once."""
     return _udfs()[1](text)

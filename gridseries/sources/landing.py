@@ -11,13 +11,14 @@ lone object into a one-element list. All of it runs in the JVM.
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridseries.functions.jsontext import is_json
+from gridseries.functions.jsontext import is_json, is_json_object
 from gridseries.functions.landing_keys import KEY_SEPARATOR, key_base, key_extension
 from gridseries.functions.timefns import label_to_utc, utc_lit
 from gridseries.sources.xml import xml_to_json
@@ -138,10 +139,30 @@ def scan_json_enforced(landed: DataFrame, root: str = "GL_MarketDocument") -> Da
     )
 
 
-def scan_json_inferred(spark: SparkSession, texts: DataFrame, column: str = "body") -> DataFrame:
-    """JSON texts read with the schema inferred from the data (one nested row
-    per document); malformed texts land in ``_corrupt_record``."""
-    return spark.read.option("mode", "PERMISSIVE").json(texts.select(column).rdd.map(lambda r: r[0]))
+def inferred_schema(texts: DataFrame, column: str = "body") -> str:
+    """The common schema of JSON object texts as a DDL type, found by one aggregate over all of them.
+
+    Where texts differ in kind (an object here, a list there) the field keeps its
+    JSON text, as does a field that is always null.
+    """
+    objects = texts.where(is_json_object(F.col(column)))
+    found = objects.select(F.schema_of_variant_agg(F.try_parse_json(column))).first()[0]
+    # Names stand in backquotes; only the types around them are translated.
+    types = {"OBJECT<": "STRUCT<", "VARIANT": "STRING", "VOID": "STRING"}
+    ddl = re.sub(r"`(?:[^`]|``)*`|\w+<?", lambda x: types.get(x[0], x[0]), found)
+    return ddl if ddl.startswith("STRUCT<") else "STRUCT<>"
+
+
+def scan_json_inferred(landed: DataFrame) -> DataFrame:
+    """Landed JSON bodies under the schema inferred from all of them.
+
+    One nested row per distinct (object_name, body), the roots as columns. A
+    body that is not a JSON object has only its text, in ``_corrupt_record``.
+    """
+    fields = inferred_schema(landed)[len("STRUCT<"):-1]
+    schema = ", ".join(x for x in (fields, "_corrupt_record: STRING") if x)
+    bodies = landed.select("object_name", "body").distinct()
+    return bodies.select("object_name", F.from_json("body", f"STRUCT<{schema}>").alias("document")).select("object_name", "document.*")
 
 
 def scan_json_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
