@@ -80,15 +80,16 @@ def replace_staging(spark: SparkSession, merged: DataFrame, path: str, days: Dat
     checkpoint_dir(spark)
     obs = Observation("replaced")
     frozen = with_day(conform_to_staging(merged)).checkpoint(eager=True)
-    (frozen.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("area", "day").parquet(path))
+    # First the partitions that end up empty: a run that stops leaves no replaced row behind them.
     if days is not None:
         there = spark.read.parquet(path).select("area", "day").distinct()
         stale = there.join(days, ["area", "day"]).join(frozen.select("area", "day").distinct(), ["area", "day"], "left_anti")
         nothing = frozen.drop("area", "day").limit(0)
         for row in stale.collect():  # partitions, and few: their whole content was replaced by nothing
             nothing.write.mode("overwrite").parquet(f"{path}/area={row.area}/day={row.day}")
+    (frozen.observe(obs, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("area", "day").parquet(path))
     return int(obs.get["rows"])
 
 

@@ -12,6 +12,7 @@ id, so replaying a batch after a failure rewrites the same version.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridseries.functions.timefns import utc_lit
 from gridseries.plans import weather
+from gridseries.sinks.parts import has_batch, write_part
 from gridseries.session import ensure_utc
 
 # Processing-time clock used by the stamp job when none is given: it stands
@@ -59,19 +61,36 @@ def start_file_sink(df: DataFrame, path: str, checkpoint: str, available_now: bo
     return writer.start(path)
 
 
+def start_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Run ``write(rows, batch)`` on every batch; the checkpoint lets a restart go on where it stopped."""
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def run_observation_table(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the decoded observations of each batch to ``table``, to be read with ``read_parts``.
+
+    A batch that is repeated after a failure adds nothing."""
+    def write(rows: DataFrame, batch: int) -> None:
+        if not has_batch(rows.sparkSession, table, batch):
+            write_part(rows, table, batch, batch)
+
+    return start_batches(weather.decode_observations(messages), write, checkpoint, available_now)
+
+
 def run_weather_ingest(spark: SparkSession, messages: DataFrame, sink: str, quarantine: str,
                        checkpoint_root: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Decode weather messages into an append-only table, quarantine the rest.
+    """Decode weather messages into a table of parts (see ``sinks.parts``), quarantine the rest.
 
     Two queries on the same source, each with its own checkpoint, so a
     restart resumes from the committed offsets of each without loss or
     repeats.
     """
-    good = weather.decode_observations(messages)
     bad = weather.quarantine_messages(messages)
     root = checkpoint_root.rstrip("/")
     return [
-        start_file_sink(good, sink, f"{root}/ingest", available_now),
+        run_observation_table(messages, sink, f"{root}/ingest", available_now),
         start_file_sink(bad, quarantine, f"{root}/quarantine", available_now),
     ]
 

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from gridseries.plans import weather
+from gridseries.sinks.parts import read_parts
 from gridseries.streaming import jobs, poller
 from helpers import same_rows
 
@@ -23,7 +24,7 @@ def test_ingest_restart_equals_batch(spark, data_root):
     _write_part(messages, source, 30, 10**9)
     for q in jobs.run_weather_ingest(spark, jobs.message_stream(spark, source), sink, bad, ckpt):
         q.awaitTermination()
-    streamed = spark.read.parquet(sink).select(*weather.INGEST_COLUMNS)
+    streamed = read_parts(spark, sink).select(*weather.INGEST_COLUMNS)
     batch = weather.decode_observations(messages)
     assert same_rows(streamed.collect(), batch.collect())
     assert streamed.count() == streamed.select("partition", "offset").distinct().count()
