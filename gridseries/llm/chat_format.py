@@ -38,6 +38,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([\[<])\\(\\*+)(?={REST})", "$1$2")
 
 
+def role_line(role: Column) -> Column:
+    """A role as one line: backslashes are doubled, line breaks become a backslash and an n."""
+    return escape(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
+
+
+def read_role(line: Column) -> Column:
+    parts = F.split(unescape(line), r"\\\\", -1)
+    return F.array_join(F.transform(parts, lambda x: F.replace(x, F.lit("\\n"), F.lit("\n"))), "\\")
+
+
 def expanded_tokens(part: Column) -> Column:
     """Tokens that an attachment takes: by tiles for images, seconds for audio, pages for documents."""
     tiles = F.ceil(part["width"] / TILE) * F.ceil(part["height"] / TILE)
@@ -50,10 +60,12 @@ def expanded_tokens(part: Column) -> Column:
 def visit(state: Column, part: Column) -> Column:
     """Add one part to what is flattened so far: its text, or a placeholder and the attachment."""
     is_text = F.coalesce(part["kind"], F.lit("text")) == "text"
+    placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
     attachment = F.struct(part["kind"].alias("kind"), part["uri"].alias("uri"), expanded_tokens(part).alias("tokens"))
+    # Neighbouring texts are escaped as one, since a control string can be split over them.
     return F.struct(
-        F.concat(state["content"], F.when(is_text, escape(F.coalesce(part["text"], F.lit(""))))
-                 .otherwise(F.concat(F.lit("<|"), part["kind"], F.lit("|>")))).alias("content"),
+        F.when(is_text, state["content"]).otherwise(F.concat(state["content"], escape(state["text"]), placeholder)).alias("content"),
+        F.when(is_text, F.concat(state["text"], F.coalesce(part["text"], F.lit("")))).otherwise("").alias("text"),
         F.when(is_text, state["attachments"]).otherwise(F.concat(state["attachments"], F.array(attachment))).alias("attachments"))
 
 
@@ -62,10 +74,10 @@ def flatten_parts(turns: DataFrame) -> DataFrame:
 
     A part without a kind is text; null parts and texts are empty.
     """
-    empty = F.struct(F.lit("").alias("content"), F.array().cast(f"array<{ATTACHMENT}>").alias("attachments"))
+    empty = F.struct(F.lit("").alias("content"), F.lit("").alias("text"), F.array().cast(f"array<{ATTACHMENT}>").alias("attachments"))
     parts = F.filter(F.coalesce("parts", F.array().cast(ARRAY_OF_PARTS)), lambda x: x.isNotNull())
     return turns.withColumn("_flat", F.aggregate(parts, empty, visit)).withColumns(
-        {"content": F.col("_flat.content"), "attachments": F.col("_flat.attachments")}).drop("_flat")
+        {"content": F.concat("_flat.content", escape(F.col("_flat.text"))), "attachments": F.col("_flat.attachments")}).drop("_flat")
 
 
 def text_part(text: Column) -> Column:
@@ -85,7 +97,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     """
     flat = flatten_parts(turns).withColumn("role", F.coalesce("role", F.lit("")))
     ordered = F.array_sort(F.collect_list(F.struct("turn", "role", "content", "attachments")))
-    own = lambda x: F.concat(F.lit(OPEN), escape(F.replace(x["role"], F.lit("\n"), F.lit(" "))), F.lit("\n"), x["content"], F.lit(CLOSE))
+    own = lambda x: F.concat(F.lit(OPEN), role_line(x["role"]), F.lit("\n"), x["content"], F.lit(CLOSE))
     attached = F.flatten("_turns.attachments")
     numbered = F.transform("_turns", lambda x, i: F.when(x["role"] == LEARNED, i))
     return flat.groupBy("conv_id").agg(ordered.alias("_turns")).select(
@@ -103,7 +115,7 @@ def parse_chats(chats: DataFrame) -> DataFrame:
     """
     pieces = F.filter(F.split("formatted", CLOSE, -1), lambda x: x != "")
     turns = F.transform(pieces, lambda x: F.struct(
-        unescape(F.substring_index(F.substr(x, F.lit(len(OPEN) + 1)), "\n", 1)).alias("role"),
+        read_role(F.substring_index(F.substr(x, F.lit(len(OPEN) + 1)), "\n", 1)).alias("role"),
         unescape(F.regexp_replace(x, r"\A[^\n]*+\n", "")).alias("text")))
     learned = F.transform("loss_turns", lambda i: F.get("turns", i)["text"])
     return chats.withColumn("turns", turns).withColumn("learned", F.array_join(learned, ""))

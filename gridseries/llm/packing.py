@@ -30,6 +30,7 @@ from gridseries.sources.tables import read_table
 CAPACITY = 1024
 END_ID = 2
 BUCKETS = 1024
+RANK_BITS = 42  # of the pieces of one length
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -136,9 +137,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     @F.pandas_udf("sequence_id long, offset long")
     def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
         table = shared.value
-        keys = table[:, 0] * float(1 << 42) + table[:, 1]
-        length, _, sequence, offset, each = table[np.searchsorted(keys, lengths * float(1 << 42) + ranks, side="right") - 1].T
-        rank = ranks.to_numpy() - table[np.searchsorted(keys, lengths * float(1 << 42) + ranks, side="right") - 1, 1]
+        # By length, then by rank: both in one whole number.
+        keys, wanted = ((a << RANK_BITS) + b for a, b in (table[:, :2].T, (lengths.to_numpy(), ranks.to_numpy())))
+        length, first, sequence, offset, each = table[np.searchsorted(keys, wanted, side="right") - 1].T
+        rank = ranks.to_numpy() - first
         return pd.DataFrame({"sequence_id": sequence + rank // each, "offset": offset + rank % each * length})
 
     dealt = pieces.withColumn("_bucket", F.pmod(F.xxhash64(*pieces.columns), F.lit(BUCKETS)))

@@ -24,14 +24,15 @@ LATIN = re.compile(r"[\x00-\xff]*")
 class PieceEncoder:
     """Encodes texts with the tokenizer in ``path``, without special tokens.
 
-    Strings of special tokens in a text are ordinary text. ``cached`` bounds the
-    number of pieces kept.
+    Strings of control tokens in a text become these tokens, as the library has
+    it, or ordinary text if ``plain``. ``cached`` bounds the number of pieces kept.
     """
 
-    def __init__(self, path: str, cached: int = 1_200_000):
+    def __init__(self, path: str, cached: int = 1_200_000, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self.controls = [] if plain else [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.cached = cached
         self.folds = self._encode([" \n AÉ b"]) == self._encode(["aé b"])  # case and white space do not count
         self.ids: dict[str, bytes] = {}
@@ -48,7 +49,7 @@ class PieceEncoder:
         """The ids of a text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
-        if OTHER_SPACE.search(text):
+        if OTHER_SPACE.search(text) or any(x in text for x in self.controls):
             return self._encode([text])[0]
         pieces = text.lower().split() if self.folds and LATIN.fullmatch(text) else PIECE.findall(text)
         try:
