@@ -9,6 +9,7 @@ in tables under the small Hamming ball around its halves:
 * lower half: itself with one bit left out, for each bit; two halves at most 1
   bit apart meet where that bit is left out.
 
+A key that many fingerprints share is dealt again by segments of the other half.
 What meets in a table is verified by the complete distance. Only distinct
 fingerprints are entered, and a table task passes on a spanning forest of the
 links it finds, never all pairs. Components of the links give the groups.
@@ -36,6 +37,8 @@ BLOCK_CHARS = 1_000_000  # of texts that are hashed together
 HALF = BITS // 2
 MOST_BITS = 4
 PAIRS = 4_000_000  # links held before they are reduced to a forest
+LARGE = 500  # fingerprints under one key that are dealt again
+SEGMENTS = np.array([0, 7, 14, 20, 26, HALF], np.uint64)  # of a half: one more than bits can differ
 
 
 def simhash(texts: Iterable[str | None], shingle: int = 4) -> np.ndarray:
@@ -88,8 +91,26 @@ def forest(a: np.ndarray, b: np.ndarray, nodes: int) -> tuple[np.ndarray, np.nda
     return linked, label[linked]
 
 
+def dealt_again(keys: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints of large tables' keys under new keys, by each segment of the half that the key does not cover.
+
+    Near fingerprints differ in fewer bits than there are segments, so they are equal in one.
+    """
+    _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
+    large = sizes[group] > LARGE
+    if not large.any():
+        return keys, prints
+    bits = prints[large].view(np.uint64)
+    other = np.where(keys[large] >> HALF == 0, bits & np.uint64((1 << HALF) - 1), bits >> np.uint64(HALF))
+    segments = [other >> low & (np.uint64(1) << high - low) - np.uint64(1) for low, high in zip(SEGMENTS, SEGMENTS[1:])]
+    # Whole numbers below the keys' own: group, segment and its value.
+    new = [-1 - ((group[large] * len(segments) + i << 7) + x.astype(np.int64)) for i, x in enumerate(segments)]
+    return np.concatenate([keys[~large], *new]), np.concatenate([prints[~large], *[prints[large]] * len(segments)])
+
+
 def verified_links(keys: np.ndarray, prints: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between the fingerprints that share a key and differ in ``most`` bits at most."""
+    keys, prints = dealt_again(keys, prints)
     order = np.argsort(keys, kind="stable")
     keys, (values, at) = keys[order], np.unique(prints[order], return_inverse=True)
     a = b = np.zeros(0, dtype=np.int64)
