@@ -35,13 +35,14 @@ HELD_OUT = (4, 2)  # folds, and the one held out
 class LanguageModel:
     """Log frequencies of words and of character n-grams in each language.
 
-    ``counts`` maps a language to its words and their frequencies. The votes of
+    ``counts`` maps a language to its words and their frequencies. A word that a
+    language has only once says little by itself and is judged by its n-grams. The votes of
     words are rows of one table, so that a text's votes add up in one step.
     Up to ``cached`` other tokens (unseen words, or words with marks around them)
     keep their rows for later texts.
     """
 
-    def __init__(self, counts: dict[str, dict[str, int]], longest: int = 5, cached: int = 300_000):
+    def __init__(self, counts: dict[str, dict[str, int]], longest: int = 5, cached: int = 100_000):
         self.languages = sorted(x for x in counts if any(map(LETTERS.fullmatch, counts[x])))
         self.longest = longest
         if not self.languages:
@@ -50,7 +51,8 @@ class LanguageModel:
         words: dict = defaultdict(lambda: [SMOOTHING] * len(self.languages))
         for i, language in enumerate(self.languages):
             for word, n in counts[language].items():
-                words[word][i] += n
+                if n > 1:
+                    words[word][i] += n
                 for size, table in enumerate(grams, start=1):
                     for gram in self._grams(word, size):
                         table[gram][i] += n
@@ -66,9 +68,8 @@ class LanguageModel:
         marked = f" {word} " if size > 1 else word
         return [marked[i:i + size] for i in range(len(marked) - size + 1)]
 
-    @staticmethod
-    def _logs(table: dict[str, list[float]]) -> np.ndarray:
-        counts = np.array(list(table.values()))
+    def _logs(self, table: dict[str, list[float]]) -> np.ndarray:
+        counts = np.array(list(table.values())).reshape(-1, len(self.languages))
         return np.log(counts / counts.sum(axis=0))
 
     def _known_grams(self, word: str) -> list[int]:
