@@ -1,16 +1,10 @@
-"""Language-model scores by logistic context mixing.
+"""Language-model scores by online logistic context mixing.
 
-A text is spelled byte by byte, each byte bit by bit, with a mark at its end. For
-every bit, predictors with different contexts (the last 1 to 6 bytes of the
-running text, across words) look up hashed counters of zeros and ones. A mixer
-adds their log odds with weights from a set that is chosen by how well the longer
-contexts are known, and a last table adapts the result to the outcomes seen at
-that estimate. The bits' probabilities multiply to that of the text.
-
-Each partition of the training texts fills its own counters and fits the weights
-on all of its text; counters add up, weights are averaged by the text behind them.
-What a byte costs depends only on the bytes in reach, so a run of bytes that a
-block of text repeats is computed once and counted as often as it occurs.
+A text is spelled as its words in lower case with one space between them and a
+mark at the end. ``bit_mixing`` predicts each binary decision of that spelling.
+Training takes two passes over all training texts: the first counts outcomes in
+every context, the second lets the mixer practise and keeps the mean of its
+weights. Both are sums, so they do not depend on how Spark deals the texts.
 
 Smoothed word frequencies give a second score. Texts look up the most frequent
 words in a bounded table on every executor and find all others by a join. No
@@ -21,7 +15,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,142 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridseries.llm.bit_mixing import CHUNK, COUNTERS, END, PRACTICE, MixingModel, PrefixCode, count_decisions, packed
 from gridseries.llm.texts import in_fold
 from gridseries.session import checkpoint_dir
 from gridseries.sources.tables import read_table
 
 HELD_OUT = (5, 1)  # folds, and the one held out
-CONTEXTS = (1, 2, 3, 4, 6)  # bytes before the one that is spelled
-REACH = 6
-END, GAP = b"\xfe", b"\xff" * REACH  # bytes that UTF-8 never has
-SLOT_BITS = 21
-SLOTS = 1 << SLOT_BITS
-COUNTERS = 2 * len(CONTEXTS) * SLOTS
-CHUNK = 1 << 13  # counters that are added up together
-BLOCK_BYTES = 4_000_000
-STEP = 20_000  # runs of bytes computed together
 FREQUENT = 200_000
 FLUSH = 400_000  # distinct words counted before they are passed on
-PRIOR = 0.4
-LEVELS = 24  # steps of the last table
-MIXED = np.uint64(0x9E3779B97F4A7C15)
-
-
-def byte_runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every byte of the texts and their end marks: the index of its text, and a number made of it (lowest) and those before it."""
-    joined = np.frombuffer(b"".join(x for text in texts for x in (GAP, text, END)), np.uint8)
-    edges = np.cumsum([0, *[len(x) + 1 for x in texts]])
-    done = 0
-    for start in range(0, len(joined) - REACH, BLOCK_BYTES):
-        one = joined[start:start + BLOCK_BYTES + REACH].astype(np.uint64)
-        two = one[1:] | one[:-1] << np.uint64(8)
-        four = two[2:] | two[:-2] << np.uint64(16)
-        runs = four[3:] | four[:-3] << np.uint64(24)
-        runs = runs[one[REACH:] != GAP[0]]
-        yield np.repeat(np.arange(len(texts)), np.diff(np.clip(edges, done, done + len(runs)))), runs
-        done += len(runs)
-
-
-def bits_of(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the 8 bits of the last byte of each run: the counters of all contexts, and the bit itself."""
-    before, symbols = runs >> np.uint64(8), (runs & np.uint64(255)).astype(np.int64)
-    contexts = np.array([(before & np.uint64((1 << 8 * n) - 1)) + np.uint64(n << 56) for n in CONTEXTS])
-    contexts = (contexts ^ (contexts >> np.uint64(31))) * MIXED
-    contexts = ((contexts ^ (contexts >> np.uint64(29))) * MIXED >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-    first = (np.arange(len(CONTEXTS)) * SLOTS)[:, None]
-    for step in range(8):
-        node = (symbols | 256) >> (8 - step)
-        yield (contexts + node * 40_503 & SLOTS - 1) + first, symbols >> (7 - step) & 1
-
-
-def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + np.float32(PRIOR)) / (zeros + np.float32(PRIOR)))
-
-
-def levels_known(total: np.ndarray) -> np.ndarray:
-    return (total > 0.5).astype(np.int8) + (total > 3.5) + (total > 30.5)
-
-
-class MixingModel:
-    """Counters, mixer weights and the last table. ``counters`` has a row for each bit value."""
-
-    def __init__(self, counters: np.ndarray):
-        self.counters = counters.reshape(2, -1)
-        self.weights = np.full((16, len(CONTEXTS)), 0.3)
-        self.outcomes = np.zeros((2, 16, LEVELS))
-
-    def inputs(self, rows: np.ndarray, bit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds of each predictor, and the weight set, by counters without the outcome ``bit``."""
-        zeros, ones = (self.counters[i][rows].astype(np.float32) for i in (0, 1))
-        zeros -= bit == 0
-        ones -= bit == 1
-        known = levels_known((zeros + ones)[-2:])
-        return log_odds(zeros, ones), known[0] * np.int32(4) + known[1]
-
-    @cached_property
-    def prepared(self) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds of all counters, and how well those of the two longest contexts are known."""
-        return log_odds(*self.counters), levels_known(self.counters[:, -2 * SLOTS:].sum(axis=0))
-
-    def __getstate__(self) -> dict:
-        """Copies can score, not learn: they take what is prepared instead of the counters."""
-        return {"prepared": self.prepared, "weights": self.weights, "outcomes": self.outcomes}
-
-    def mixed(self, odds: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        weights = self.weights.astype(np.float32).T
-        return np.clip(sum(w[gate] * x for w, x in zip(weights, odds, strict=True)), -12, 12)
-
-    def refined(self, stretched: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        """The probability of a one: between the mixer's and what came out at such estimates."""
-        place = np.clip((stretched + 8) * np.float32((LEVELS - 1) / 16), 0, LEVELS - 1.001)
-        low = place.astype(np.int32)
-        part = place - low
-        centres = 1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS)))
-        rate = ((self.outcomes[0] + 50 * centres) / (self.outcomes[1] + 50)).astype(np.float32).ravel()
-        low += gate * np.int32(LEVELS)
-        seen = rate[low] * (1 - part) + rate[low + 1] * part
-        return np.clip((1 / (1 + np.exp(-stretched)) + seen) / 2, 1e-6, 1 - 1e-6)
-
-    def learn(self, texts: list[bytes], rate: float = 0.1) -> None:
-        """Count the bits of texts, then fit the weights to them, each judged by counters without itself."""
-        for _, runs in byte_runs(texts):
-            runs, times = np.unique(runs, return_counts=True)
-            for start in range(0, len(runs), STEP):
-                for rows, bit in bits_of(runs[start:start + STEP]):
-                    n = np.broadcast_to(times[start:start + STEP], rows.shape)
-                    np.add.at(self.counters.reshape(-1), (rows + bit * len(CONTEXTS) * SLOTS).ravel(), n.ravel().astype(self.counters.dtype))
-            # Runs are sorted; every step takes some from everywhere.
-            steps = -(-len(runs) // STEP)
-            for start in range(steps):
-                n = times[start::steps]
-                for rows, bit in bits_of(runs[start::steps]):
-                    odds, gate = self.inputs(rows, bit)
-                    stretched = self.mixed(odds, gate)
-                    error = n * (bit - 1 / (1 + np.exp(-stretched)))
-                    slope = np.stack([np.bincount(gate, error * x, 16) for x in odds], axis=1)
-                    self.weights += rate * slope / (np.bincount(gate, n, 16) + 10)[:, None]
-                    place = gate * LEVELS + np.clip(np.rint((stretched + 8) * (LEVELS - 1) / 16), 0, LEVELS - 1).astype(int)
-                    self.outcomes += np.stack([np.bincount(place, x, 16 * LEVELS).reshape(16, LEVELS) for x in (n * bit, n)])
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text with its end."""
-        found = np.zeros(len(texts))
-        all_odds, known = self.prepared
-        for owner, runs in byte_runs(texts):
-            runs, place = np.unique(runs, return_inverse=True)
-            chance = np.ones(len(runs))
-            for start in range(0, len(runs), STEP):
-                for rows, bit in bits_of(runs[start:start + STEP]):
-                    longest = known[rows[-2:] - (len(CONTEXTS) - 2) * SLOTS]
-                    gate = longest[0] * np.int32(4) + longest[1]
-                    one = self.refined(self.mixed(all_odds[rows], gate), gate)
-                    chance[start:start + STEP] *= np.where(bit == 1, one, 1 - one)
-            found += np.bincount(owner, np.log10(chance)[place], len(texts))
-        return found
-
-
-def bytes_of(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.binary()).fill_null(b"").to_pylist()
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -172,6 +37,11 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
+def spelled(texts: pa.Array) -> list[bytes]:
+    """The words of each text in lower case, with one space between them."""
+    return [b" ".join(tokens_of(x.as_py())[:-1]) for x in texts]
+
+
 def count_words(documents: DataFrame) -> DataFrame:
     """``word`` (binary), ``seen`` (in training documents) and ``used`` (in all), from ``text`` and ``held_out``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,39 +66,51 @@ def count_words(documents: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("used").alias("used"))
 
 
-def fit(documents: DataFrame) -> MixingModel:
-    """A model of every ``text`` that is not ``held_out``. What reaches the driver has a fixed size."""
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = MixingModel(np.zeros(COUNTERS, np.int32))
+def byte_counts(vocabulary: DataFrame) -> np.ndarray:
+    """How often training texts have each byte value, with spaces and end marks, from the counts of their words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(256)
         for batch in batches:
-            model.learn(bytes_of(batch["text"]))
-        seen = model.outcomes[1].sum(axis=1, keepdims=True)
-        if seen.any():
-            counters = model.counters.reshape(-1, CHUNK)
-            for i in np.flatnonzero(counters.any(axis=1)):
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([counters[i].tobytes()])], ["chunk", "sums"])
-            fitted = np.concatenate([(model.weights * seen).ravel(), model.outcomes.ravel()])
-            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([fitted.tobytes()])], ["chunk", "sums"])
+            words, seen = batch["word"].to_pylist(), batch["seen"].to_numpy()
+            total += np.bincount(np.frombuffer(b"".join(words), np.uint8), np.repeat(seen, [len(x) for x in words]), 256)
+            ends = sum(seen[i] for i, x in enumerate(words) if not x)
+            total[END[0]] += ends
+            total[ord(" ")] += seen.sum() - ends
+        yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(total)], ["place", "total"])
+
+    return summed(vocabulary.select("word", "seen").mapInArrow(count, "place int, total double"), 256)
+
+
+def summed(parts: DataFrame, size: int) -> np.ndarray:
+    """An array of fixed size from the sums of ``total`` at each ``place``."""
+    found = np.zeros(size)
+    for row in parts.groupBy("place").agg(F.sum("total").alias("total")).collect():
+        found[row.place] = row.total
+    return found
+
+
+def count_contexts(texts: DataFrame, code: PrefixCode) -> np.ndarray:
+    """The packed counts of all contexts in ``text``. What reaches the driver has a fixed size."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros((COUNTERS, 2), np.int32)
+        for batch in batches:
+            count_decisions(counters, spelled(batch["text"]), code)
+        chunks = counters.reshape(-1, 2 * CHUNK)
+        for i in np.flatnonzero(chunks.any(axis=1)):
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([chunks[i].tobytes()])], ["chunk", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        chunk = table["chunk"][0].as_py()
-        kind = np.int32 if chunk >= 0 else np.float64
-        total = sum(np.frombuffer(x.as_buffer(), kind).astype(np.float64) for x in table["sums"])
-        return pa.table({"chunk": pa.array([chunk], pa.int32()), "sums": [total.astype(np.float32 if chunk >= 0 else kind).tobytes()]})
-
-    learned = documents.where(~F.col("held_out")).select("text").mapInArrow(learn, "chunk int, sums binary")
-    model = MixingModel(np.zeros(COUNTERS, np.float32))
-    counters = model.counters.reshape(-1, CHUNK)
-    for batch in learned.groupBy("chunk").applyInArrow(add, "chunk int, sums binary").toArrow().to_batches():
-        for chunk, sums in zip(batch["chunk"].to_pylist(), batch["sums"], strict=True):
-            if chunk >= 0:
-                counters[chunk] = np.frombuffer(sums.as_buffer(), np.float32)
-                continue
-            weights, outcomes = np.split(np.frombuffer(sums.as_buffer(), np.float64), [model.weights.size])
-            model.outcomes = outcomes.reshape(model.outcomes.shape)
-            seen = model.outcomes[1].sum(axis=1, keepdims=True)
-            model.weights = np.where(seen > 0, weights.reshape(model.weights.shape) / np.maximum(seen, 1), model.weights)
-    return model
+        total = np.zeros(2 * CHUNK, np.int64)
+        for x in table["counts"]:
+            total += np.frombuffer(x.as_buffer(), np.int32)
+        return pa.table({"chunk": table["chunk"][:1], "counts": [packed(total.reshape(-1, 2)).tobytes()]})
+
+    counts = np.zeros((COUNTERS // CHUNK, CHUNK), np.uint32)
+    counted = texts.mapInArrow(count, "chunk int, counts binary").groupBy("chunk").applyInArrow(add, "chunk int, counts binary")
+    for batch in counted.toArrow().to_batches():
+        for chunk, found in zip(batch["chunk"].to_pylist(), batch["counts"], strict=True):
+            counts[chunk] = np.frombuffer(found.as_buffer(), np.uint32)
+    return counts.ravel()
 
 
 def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
@@ -237,7 +119,7 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     Returns the other columns of ``documents`` with ``n_tokens`` (words and the
     end), ``n_known`` (seen in training), ``train_tokens``, ``base_score`` (log10
     probability by smoothed word frequencies alone), ``score`` (log10 probability by
-    the mixed contexts) and ``bits_per_byte`` (the same for each byte and the end);
+    the mixed contexts) and ``bits_per_byte`` (the same for each byte of the spelling and the end);
     columns of these names are replaced.
     Without training rows every estimate is near even odds for each bit.
     """
@@ -245,7 +127,17 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     checkpoint_dir(spark)
     vocabulary = count_words(documents).checkpoint()
     total, distinct = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    model = spark.sparkContext.broadcast(fit(documents))
+    code = PrefixCode(byte_counts(vocabulary))
+    training = documents.where(~F.col("held_out")).select("text")
+    contexts = spark.sparkContext.broadcast(count_contexts(training, code))
+
+    def practise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = MixingModel(contexts.value, code)
+        for batch in batches:
+            found = model.practise(spelled(batch["text"]))
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(found)), pa.int32()), pa.array(found)], ["place", "total"])
+
+    practice = summed(training.mapInArrow(practise, "place int, total double"), PRACTICE)
     rest = np.log10(total + 0.5 * (distinct + 1))
     top = vocabulary.orderBy(F.desc("used"), "word").limit(frequent).toArrow()
     # Of each frequent word: seen at all, log10 of its smoothed frequency.
@@ -256,6 +148,7 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, known = shared.value
+        model = MixingModel(contexts.value, code, practice)
         places = state.setdefault("places", {w: i for i, w in enumerate(words)})
         for batch in batches:
             sums, rare = [], []
@@ -266,8 +159,8 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
                 found = np.array([(row, n) for row, n in zip(rows, counts.values(), strict=True) if row is not None], int).reshape(-1, 2)
                 sums.append((counts.total(), *(known[:, found[:, 0]] @ found[:, 1])))
             columns = np.array(sums, float).reshape(-1, 3).T
-            texts = bytes_of(batch["text"])
-            score = model.value.score(texts)
+            texts = spelled(batch["text"])
+            score = model.score(texts)
             bits = -score * np.log2(10) / np.array([len(x) + 1 for x in texts])
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], pa.array(columns[0].astype(np.int64)), *map(pa.array, (*columns[1:], score, bits)),
