@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
-ORDERS = (1, 3, 5)  # bytes before the one that is spelled
+ORDERS = (2, 4)  # bytes before the one that is spelled
 PREDICTORS = len(ORDERS) + 2  # also the word so far, alone and with the word before it
 END, GAP = b"\xfe", b"\xff" * max(ORDERS)  # bytes that UTF-8 never has
 SLOT_BITS = 21
@@ -140,6 +141,15 @@ def packed(counters: np.ndarray) -> np.ndarray:
     return zeros | ones << np.uint32(16)
 
 
+def read(counts: np.ndarray, without: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds of packed counts and how well each context is known, ``without`` one outcome of each."""
+    zeros, ones = counts & np.uint32(MOST), counts >> np.uint32(16)
+    if without is not None:
+        zeros -= (without == 0) & (zeros > 0)
+        ones -= (without == 1) & (ones > 0)
+    return LOGS.take(ones) - LOGS.take(zeros), KNOWN.take(np.minimum(zeros + ones, MOST))
+
+
 class MixingModel:
     """Packed counts, the code, the weights that stretches start from, and the last table."""
 
@@ -154,6 +164,12 @@ class MixingModel:
             self.weights = (self.weights + moved[:-1] / np.maximum(moved[-1], 1)).astype(np.float32)
             self.outcomes = outcomes.reshape(2, -1)
 
+    @cached_property
+    def prepared(self) -> tuple[np.ndarray, np.ndarray]:
+        """What ``read`` gives for every counter."""
+        parts = [read(x) for x in np.split(self.counts, COUNTERS // CHUNK)]
+        return np.concatenate([x for x, _ in parts]), np.concatenate([x for _, x in parts])
+
     def mix(self, decisions: Decisions, without_own: bool) -> Iterator[tuple[np.ndarray, ...]]:
         """Indexes, mixed log odds and weight sets of all decisions; at last the weights that all stretches ended with.
 
@@ -169,13 +185,11 @@ class MixingModel:
             most = np.searchsorted(-length, -step, "left")
             steps = step + np.arange(min(AHEAD, int(length[0]) - step))
             index = np.minimum(start[:most] + steps[:, None], len(decisions.bit) - 1)
-            counts, bits = self.counts.take(decisions.rows(index)), decisions.bit.take(index)
-            zeros, ones = counts & np.uint32(MOST), counts >> np.uint32(16)
+            rows, bits = decisions.rows(index), decisions.bit.take(index)
             if without_own:
-                zeros -= (bits == 0) & (zeros > 0)
-                ones -= (bits == 1) & (ones > 0)
-            odds = LOGS.take(ones) - LOGS.take(zeros)
-            known = KNOWN.take(np.minimum(zeros[-2:] + ones[-2:], MOST))
+                odds, known = read(self.counts.take(rows), bits)
+            else:
+                odds, known = self.prepared[0].take(rows), self.prepared[1].take(rows[-2:])
             gates = known[0] * np.int64(4) + known[1]
             mixed = np.empty(index.shape, np.float32)
             active = np.searchsorted(-length, -steps, "left")
