@@ -8,7 +8,9 @@ data. Strict proposals are always taken; those of the looser patterns, which als
 look inside longer runs of digits, need a score of ``LEAST``.
 
 Everything is SQL functions on the whole text. Patterns start only where a run
-of their characters starts and repeat possessively, so long texts cost linear time.
+of their characters starts and repeat possessively, and matches are handled in
+blocks, so time grows with a text's length and its matches. Only looser proposals
+are compared with all spans taken before them in the same text.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from gridseries.sources.tables import read_table
 
 LEAST = 0.5
 NEARBY = 40
+BLOCK = 128  # matches of a text that are handled together
 FOUND = "array<struct<start:int,rank:int,end:int,kind:string,strict:boolean,score:double>>"
 LOCAL_PART = "[A-Za-z0-9._%+-]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
@@ -92,10 +95,18 @@ PATTERNS = (
 )
 
 
+def bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def located(text: Column, matches: Column, regex: str) -> Column:
-    """Start, end and value of each match; positions count code points and come from the lengths of what stands between."""
+    """Start, end and value of each match, in blocks of ``BLOCK``, so that no long list is copied for each match.
+
+    Positions count code points and come from the lengths of what stands between.
+    """
     between = F.transform(F.split(text, regex, -1), F.length)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
+    nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + pair["gap"]
@@ -103,22 +114,40 @@ def located(text: Column, matches: Column, regex: str) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
+    def in_blocks(pairs: Column) -> Column:
+        def block(state: Column, number: Column) -> Column:
+            return F.aggregate(
+                F.slice(pairs, number * BLOCK + 1, F.lit(BLOCK)), F.struct(state["at"].alias("at"), nothing.alias("found")), step,
+                lambda x: F.struct(x["at"].alias("at"), F.concat(state["blocks"], F.array(x["found"])).alias("blocks")))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,value:string>>>").alias("blocks"))
+        last = F.floor(F.greatest(F.size(pairs) - 1, F.lit(0)) / BLOCK).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last), start, block)["blocks"]
+
     pairs = F.zip_with(matches, F.slice(between, F.lit(1), F.size(matches)), lambda m, gap: F.struct(m.alias("value"), gap.alias("gap")))
-    return F.aggregate(pairs, start, step)["found"]
+    return bound(pairs, in_blocks)
 
 
 def _proposals(text: Column, matches: Column, pattern: Pattern) -> Column:
     """The valid spans of one pattern, scored."""
-    def scored(x: Column) -> Column:
-        around = lower_ascii(F.substr(text, F.greatest(x["start"] + 1 - NEARBY, F.lit(1)), x["end"] - x["start"] + 2 * NEARBY))
+    def scored(x: Column, near: Column) -> Column:
+        begin = F.greatest(x["start"] - NEARBY, F.lit(0))
+        around = lower_ascii(F.substr(near["text"], begin - near["at"] + 1, x["end"] - x["start"] + 2 * NEARBY))
         named = around.rlike(rf"\b(?:{KINDS[pattern.kind]})\b").cast("double")
         return F.struct(
             x["start"].alias("start"), F.lit(list(KINDS).index(pattern.kind)).alias("rank"), x["end"].alias("end"),
             F.lit(pattern.kind).alias("kind"), F.lit(pattern.strict).alias("strict"),
             F.least(F.lit(pattern.form + pattern.checksum) + 0.3 * named, F.lit(1.0)).alias("score"))
 
-    valid = F.filter(located(text, matches, pattern.regex), lambda x: pattern.valid(x["value"]))
-    return F.when(F.size(matches) > 0, F.transform(valid, scored)).otherwise(F.array()).cast(FOUND)
+    def of_block(block: Column) -> Column:
+        # The text around a block is cut out once: finding a position in a long text takes time.
+        at = F.greatest(F.get(block, F.lit(0))["start"] - NEARBY, F.lit(0))
+        end = F.get(block, F.size(block) - 1)["end"] + 2 * NEARBY
+        near = F.struct(at.alias("at"), F.substr(text, at + 1, end - at).alias("text"))
+        return bound(near, lambda y: F.transform(F.filter(block, lambda x: pattern.valid(x["value"])), lambda x: scored(x, y)))
+
+    found = F.flatten(F.transform(located(text, matches, pattern.regex), of_block))
+    return F.when(F.size(matches) > 0, found).otherwise(F.array()).cast(FOUND)
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -149,14 +178,26 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """Put the kind of data, as in ``[EMAIL]``, where each span stood; overlapping spans become one mask. Null texts stay null."""
-    def step(state: Column, x: Column) -> Column:
-        before = F.substr(F.col("text"), state["at"] + 1, x["start"] - state["at"])
-        mask = F.concat(state["out"], before, F.lit("["), F.upper(x["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"),
-                        F.when(x["start"] >= state["at"], mask).otherwise(state["out"]).alias("out"))
-
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda state: F.concat(state["out"], F.substr(F.col("text"), state["at"] + 1)))
+    def block(done: Column, number: Column) -> Column:
+        spans = F.slice("spans", number * BLOCK + 1, F.lit(BLOCK))
+        end = F.array_max(F.transform(spans, lambda x: x["end"]))
+        near = F.substr(F.col("text"), done["at"] + 1, F.greatest(end - done["at"], F.lit(0)))
+
+        def masked(y: Column) -> Column:
+            def step(state: Column, x: Column) -> Column:
+                before = F.substr(y["text"], state["at"] - done["at"] + 1, x["start"] - state["at"])
+                mask = F.concat(state["out"], before, F.lit("["), F.upper(x["kind"]), F.lit("]"))
+                return F.struct(F.greatest(state["at"], x["end"]).alias("at"),
+                                F.when(x["start"] >= state["at"], mask).otherwise(state["out"]).alias("out"))
+
+            return F.aggregate(y["spans"], F.struct(done["at"].alias("at"), F.lit("").alias("out")), step,
+                               lambda x: F.struct(x["at"].alias("at"), F.concat(done["out"], F.array(x["out"])).alias("out")))
+
+        return bound(F.struct(spans.alias("spans"), near.alias("text")), masked)
+
+    last = F.floor(F.greatest(F.size("spans") - 1, F.lit(0)) / BLOCK).cast("int")
+    masked = F.aggregate(F.sequence(F.lit(0), last), F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), block,
+                         lambda x: F.concat(F.array_join(x["out"], ""), F.substr(F.col("text"), x["at"] + 1)))
     found = find_personal_data(documents)
     return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(*documents.columns)
 

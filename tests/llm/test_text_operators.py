@@ -283,3 +283,15 @@ def test_personal_data_of_single_digits(spark):
     assert [x[0] for x in found] == ["ip:7:14", "ip:0:7", "phone:0:18", "card:0:31", "email:0:6", ""]
     masked = [x.text for x in personal_data.mask_personal_data(df).orderBy("doc_id").collect()]
     assert masked == ["server [IP]", "[IP]", "[PHONE]", "[CARD]", "[EMAIL]", "1 2 3"]
+
+
+def test_texts_with_very_many_matches(spark):
+    # Made-up addresses and numbers.
+    unit = "é write to someone@mail.example or call +1 555 010 9999 9 now\n"
+    counts = [127, 128, 129, 600]
+    df = spark.createDataFrame([(n, unit * n) for n in counts], "doc_id int, text string")
+    for row in personal_data.find_personal_data(df).collect():
+        strict = [(x.kind, row.text[x.start:x.end]) for x in row.spans if x.strict]
+        assert strict == [("email", "someone@mail.example"), ("phone", "+1 555 010 9999 9")] * row.doc_id
+    masked = {x.doc_id: x.text for x in personal_data.mask_personal_data(df).collect()}
+    assert masked == {n: "é write to [EMAIL] or call [PHONE] now\n" * n for n in counts}
