@@ -22,6 +22,7 @@ from gridseries.functions.timefns import utc_lit
 from gridseries.plans import weather
 from gridseries.sinks.parts import has_batch, write_part
 from gridseries.session import ensure_utc
+from gridseries.sources.tables import is_folder, table_path
 
 # Processing-time clock used by the stamp job when none is given: it stands
 # for "now" and keeps reruns deterministic.
@@ -34,16 +35,18 @@ def message_stream(spark: SparkSession, source: str, fmt: str = "parquet", table
 
     ``fmt="kafka"`` passes ``options`` (servers, topic) to the Kafka source;
     ``fmt="parquet"`` reads message files from the ``source`` folder, only
-    ``{table}.parquet`` when a table name is given.
+    ``{table}.parquet`` when a table name is given: one file, or a folder of files.
     """
     ensure_utc(spark)
     reader = spark.readStream.format(fmt)
     if fmt == "kafka":
         reader = reader.option("startingOffsets", "earliest")
     else:
-        schema = spark.read.parquet(f"{source.rstrip('/')}/{table}.parquet" if table else source).schema
-        reader = reader.schema(schema)
-        if table:
+        path = table_path(source, table) if table else source
+        reader = reader.schema(spark.read.parquet(path).schema)
+        if table and is_folder(spark, path):
+            source = path
+        elif table:  # a stream cannot start from a single file, only from the folder around it
             reader = reader.option("pathGlobFilter", f"{table}.parquet")
     for k, v in (options or {}).items():
         reader = reader.option(k, v)

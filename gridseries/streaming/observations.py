@@ -90,7 +90,7 @@ def run_hourly_corrections(messages: DataFrame, root: str, checkpoint: str, avai
             return
         rows.persist()
         if not has_batch(spark, readings, batch):
-            write_part(rows, readings, batch, batch, ("day",))
+            write_part(rows.hint("rebalance", F.col("day")), readings, batch, batch, ("day",))  # few files a day
         known = read_parts(spark, readings, READINGS)
         touched = rows.select("location_id", F.date_trunc("hour", "measured_time").alias("_hour"), "day").distinct()
         days = [x.day for x in touched.select("day").distinct().collect()]  # those of one batch; other days are not read

@@ -103,3 +103,13 @@ def test_hourly_corrections_equal_one_pass_over_all_messages(spark, data_root, f
     mean = lambda xs: sum(ys) / len(ys) if (ys := [x for x in xs if x is not None]) else None
     expected = [(*key, len(a), mean(a), len(b), len(a + b), mean(a + b)) for key, (a, b) in hours.items()]
     assert same_rows(observations.weather_hourly_corrections(spark, path).collect(), expected) and any(x[4] for x in expected)
+
+
+def test_a_table_of_several_files_is_streamed_whole(spark, tmp_path):
+    at = lambda m: dt.datetime(2024, 3, 1, 9, m)
+    rows = [message(i, i % 3, at(i), at(i + 1), 280.0) for i in range(12)]
+    table = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    table.repartition(4, "offset").write.parquet(f"{tmp_path}/weather_messages.parquet")
+    assert len(list(tmp_path.glob("weather_messages.parquet/*.parquet"))) > 1
+    found = observations.weather_hourly_corrections(spark, str(tmp_path)).collect()
+    assert sorted((x.location_id, x.n) for x in found) == [(0, 4), (1, 4), (2, 4)]
