@@ -40,7 +40,8 @@ def long_points_of_type(spark: SparkSession, folder: str, doc_type: str | None)
 
 def current_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Generation long rows of the current revision of each (area, window)."""
-    return latest_per_window(long_points_of_type(spark, folder, codes.DOC_GENERATION))
+    series = docs.series_with_points(market_documents(spark, folder)).where(F.col("doc_type") == codes.DOC_GENERATION)
+    return docs.points_of(latest_per_window(series))
 
 
 def quantity_rejects(spark: SparkSession, folder: str) -> DataFrame:

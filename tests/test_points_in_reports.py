@@ -3,7 +3,7 @@
 import pytest
 
 from builders import base_document, document, landed, series
-from gridseries.plans import nested_views
+from gridseries.plans import analytics, nested_views
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +36,11 @@ def test_cast_report_counts_values_without_sorting_them(spark, folder):
     found = {x.path: (x.leaves, x.failed, x.example) for x in report.collect()}
     assert found["TimeSeries/Period/Point/quantity"] == (12, 2, "x")
     assert found["revisionNumber"] == (2, 0, None)
+
+
+@pytest.mark.parametrize("report", [analytics.net_generation])
+def test_documents_are_picked_before_their_points_are_unnested(spark, folder, report):
+    lines = plan(report(spark, folder))
+    picked = max(i for i, x in enumerate(lines) if "Window " in x)
+    assert any("Generate " in x for x in lines[:picked])
+    assert report(spark, folder).count() > 0
