@@ -222,12 +222,14 @@ def load_generation_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Which series each area publishes, with counts and time span."""
-    pts = docs.long_points(market_documents(spark, folder))
+    series = ["area", "doc_type", "resource_code", "direction"]
+    # Points are first counted per document, which takes no sort; texts are compared in what is left.
+    per_doc = docs.long_points(market_documents(spark, folder)).groupBy(*series, "label", "document_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("measured_at").alias("first_at"), F.max("measured_at").alias("last_at"))
     return (
-        pts.groupBy("area", "doc_type", "resource_code", "direction")
+        per_doc.groupBy(*series)
         .agg(F.max("label").alias("label"), F.count_distinct("document_id").alias("documents"),
-             F.count(F.lit(1)).alias("points"), F.min("measured_at").alias("first_at"),
-             F.max("measured_at").alias("last_at"))
+             F.sum("n").alias("points"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
         .select("area", "doc_type", "resource_code", "direction", "label",
                 codes.column_stem(F.col("label")).alias("column_name"),
                 "documents", "points", "first_at", "last_at")

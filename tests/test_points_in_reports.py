@@ -38,6 +38,13 @@ def test_cast_report_counts_values_without_sorting_them(spark, folder):
     assert found["revisionNumber"] == (2, 0, None)
 
 
+def test_series_catalog_counts_points_without_sorting_them(spark, folder):
+    catalog = analytics.series_catalog(spark, folder)
+    assert not sorted_when_unnested(plan(catalog))
+    found = {(x.resource_code, x.direction): (x.documents, x.points) for x in catalog.collect()}
+    assert sorted(found.values()) == [(1, 2), (1, 3), (2, 5)]
+
+
 @pytest.mark.parametrize("report", [analytics.net_generation])
 def test_documents_are_picked_before_their_points_are_unnested(spark, folder, report):
     lines = plan(report(spark, folder))
