@@ -282,33 +282,44 @@ def latest_document_revision(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def revision_changes(points: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per landing key with several documents: slots whose quantity changed
-    between the oldest and the current document.
+def oldest_and_current(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """Rows of the oldest and the current document of each landing key with several documents, marked ``is_old`` and ``is_new``.
 
     Old is the lowest revision (null lowest), then earliest landing, of the
-    documents with ``points``. New is the ``document_id`` that ``latest`` has for
-    the ``object_name``, even if none of its points is valid. Cells compare on
-    (label, instant) with null labels equal.
+    documents with ``rows`` (points, or series that have some). New is the
+    ``document_id`` that ``latest`` has for the ``object_name``, even if none of its points is valid.
     """
     oldest = F.struct(F.coalesce("revision", F.lit(-2147483648)).alias("revision"), "landed_at", "document_id")
-    cells = points.groupBy("object_name", "document_id", "label", "measured_at").agg(
-        F.sum("quantity").alias("quantity"), F.min(oldest).alias("oldest"))
     key = Window.partitionBy("object_name")  # the documents of one landed window
-    several = cells.withColumns({
-        "old_id": F.min("oldest").over(key)["document_id"],
+    several = rows.withColumns({
+        "old_id": F.min(oldest).over(key)["document_id"],
         "several": F.min("document_id").over(key) != F.max("document_id").over(key)}).where("several")
-    picked = several.join(latest.select("object_name", F.col("document_id").alias("new_id")), "object_name")
-    is_old, is_new = F.col("document_id") == F.col("old_id"), F.col("document_id").eqNullSafe(F.col("new_id"))
-    compared = picked.where(is_old | is_new).groupBy("object_name", "label", "measured_at").agg(
-        F.max(F.when(is_old, F.col("quantity"))).alias("old_quantity"),
-        F.max(F.when(is_new, F.col("quantity"))).alias("new_quantity"))
+    marked = several.join(latest.select("object_name", F.col("document_id").alias("new_id")), "object_name").withColumns({
+        "is_old": F.col("document_id") == F.col("old_id"), "is_new": F.col("document_id").eqNullSafe(F.col("new_id"))})
+    return marked.where(F.col("is_old") | F.col("is_new"))
+
+
+def changed_slots(points: DataFrame) -> DataFrame:
+    """Slots whose quantity differs between the points marked ``is_old`` and ``is_new``.
+
+    Cells compare on (label, instant) with null labels equal.
+    """
+    compared = points.groupBy("object_name", "label", "measured_at").agg(
+        F.sum(F.when(F.col("is_old"), F.col("quantity"))).alias("old_quantity"),
+        F.sum(F.when(F.col("is_new"), F.col("quantity"))).alias("new_quantity"))
     return compared.where(~F.col("old_quantity").eqNullSafe(F.col("new_quantity")))
 
 
+def revision_changes(points: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per landing key with several documents: slots whose quantity changed
+    between the oldest and the current document."""
+    return changed_slots(oldest_and_current(points, latest))
+
+
 def document_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What a re-landed revision changed: old and new quantity per landing key and slot."""
-    return revision_changes(docs.long_points(market_documents(spark, folder)), latest_document_revision(spark, folder))
+    series = docs.series_with_points(market_documents(spark, folder))
+    return changed_slots(docs.points_of(oldest_and_current(series, latest_document_revision(spark, folder))))
 
 
 # ---------------------------------------------------------------------------

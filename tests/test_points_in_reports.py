@@ -45,7 +45,7 @@ def test_series_catalog_counts_points_without_sorting_them(spark, folder):
     assert sorted(found.values()) == [(1, 2), (1, 3), (2, 5)]
 
 
-@pytest.mark.parametrize("report", [analytics.net_generation, analytics.peak_generation_slots])
+@pytest.mark.parametrize("report", [analytics.net_generation, analytics.peak_generation_slots, analytics.document_revision_changes])
 def test_documents_are_picked_before_their_points_are_unnested(spark, folder, report):
     lines = plan(report(spark, folder))
     picked = max(i for i, x in enumerate(lines) if "Window " in x)
