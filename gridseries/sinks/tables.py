@@ -9,12 +9,15 @@ rest of the table. Inputs that read the target are materialised with
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridseries.functions import codes
 from gridseries.session import checkpoint_dir
+from gridseries.sources.fetch import local_path, put_files
 
 STAGING_SCHEMA = T.StructType(
     [T.StructField("area", T.StringType(), True),
@@ -105,8 +108,17 @@ def write_rejects(df: DataFrame, path: str) -> None:
 
 def land_objects(latest: DataFrame, root: str) -> None:
     """One folder per metric, area and window; a rerun overwrites only the
-    keys present in it (dynamic partition overwrite)."""
-    (latest.select("metric", "area", "window_start", "window_end", "object_name", "format", "landed_at", "body")
+    keys present in it (dynamic partition overwrite).
+
+    That moves one folder after another at its end, so the first landing in a local
+    or mounted folder writes its files in the tasks instead."""
+    key, value = ["metric", "area", "window_start", "window_end"], ["object_name", "format", "landed_at", "body"]
+    path = local_path(root)
+    if path and not os.path.exists(path):
+        lines = F.sort_array(F.collect_list(F.to_json(F.struct(*value))))
+        put_files(latest.groupBy(*key).agg(F.array_join(lines, "\n").alias("text")), path)
+        return
+    (latest.select(*key, *value)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("metric", "area", "window_start", "window_end").json(root))
 
