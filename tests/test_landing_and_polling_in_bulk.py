@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gridseries.sinks import tables
 from gridseries.sources import fetch
+from gridseries.streaming import poller
 
 
 def test_landed_objects_are_found_under_a_file_address(spark, tmp_path):
@@ -23,3 +25,11 @@ def test_landed_objects_are_found_under_a_file_address(spark, tmp_path):
     # A later landing replaces only the folders of its keys, whoever wrote them.
     tables.land_objects(objects.where("format = 'xml'").withColumn("body", F.lit("new")), root)
     assert sorted(x.body for x in spark.read.json(root).collect()) == ["new", "{}"]
+
+
+def test_polled_responses_are_handed_on_in_batches():
+    reader = poller.PollStreamReader({"locations": "a", "interval_seconds": "0", "max_rounds": "2500"})
+    reader.fetch = lambda location, r, options: None if r % 5 == 4 else f"{location}{r}"
+    batches = list(reader.read(*reader.partitions({"round": 0}, {"round": 2500})))
+    assert all(isinstance(x, pa.RecordBatch) for x in batches) and [x.num_rows for x in batches] == [1000, 1000]
+    assert pa.Table.from_batches(batches)["body"].to_pylist() == [f"a{r}" for r in range(2500) if r % 5 != 4]
