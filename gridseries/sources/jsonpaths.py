@@ -14,6 +14,7 @@ import sys
 from datetime import datetime
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
@@ -111,18 +112,29 @@ def _typed_paths_series(texts: pd.Series) -> pd.Series:
     return texts.map(one)
 
 
-def _leaves_series(texts: pd.Series) -> pd.Series:
+LEAVES = pa.list_(pa.struct([("path", pa.string()), ("misfits", pa.int32())]))
+
+
+def leaves_of(texts: pa.Array) -> pa.Array:
+    """The leaves of each text. One text at a time is a Python object, and documents with equal leaves share one list."""
+    shared: dict = {}
+
     def one(text):
         # Numbers stay as they are written.
         obj = _load_object(text, parse_int=str, parse_float=str)
-        return None if obj is None else [{"path": p, "misfits": x} for p, x in sorted(leaf_misfits(obj).items())]
-    return texts.map(one)
+        if obj is None:
+            return None
+        leaves = tuple(sorted(leaf_misfits(obj).items()))
+        if leaves not in shared:
+            shared[leaves] = [{"path": p, "misfits": x} for p, x in leaves]
+        return shared[leaves]
+    return pa.array((one(x.as_py()) for x in texts), LEAVES)
 
 
 @functools.cache
 def _udfs():
     return (F.pandas_udf(_typed_paths_series, "array<struct<path:string,json_type:string>>"),
-            F.pandas_udf(_leaves_series, "array<struct<path:string,misfits:int>>").asNondeterministic())
+            F.arrow_udf(leaves_of, "array<struct<path:string,misfits:int>>").asNondeterministic())
 
 
 def json_typed_paths(text: Column) -> Column:

@@ -1,12 +1,14 @@
 """Landing, fetching, polling and inspecting many objects (all made up for the tests)."""
 
 import datetime as dt
+import json
+import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gridseries.sinks import tables
-from gridseries.sources import fetch
+from gridseries.sources import fetch, jsonpaths
 from gridseries.streaming import poller
 
 
@@ -33,3 +35,14 @@ def test_polled_responses_are_handed_on_in_batches():
     batches = list(reader.read(*reader.partitions({"round": 0}, {"round": 2500})))
     assert all(isinstance(x, pa.RecordBatch) for x in batches) and [x.num_rows for x in batches] == [1000, 1000]
     assert pa.Table.from_batches(batches)["body"].to_pylist() == [f"a{r}" for r in range(2500) if r % 5 != 4]
+
+
+def test_leaves_of_many_like_documents_take_little_memory():
+    body = json.dumps({f"field {i}": {"a": i, "b": [None, "x"]} for i in range(60)})
+    texts = pa.array([body, None, "[1]"] + [body] * 3000)
+    tracemalloc.start()
+    found = jsonpaths.leaves_of(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000_000 and found[1].as_py() is None and found[2].as_py() is None
+    assert found[0].as_py()[:2] == [{"path": "field 0/a", "misfits": 4}, {"path": "field 0/b", "misfits": 7}]
