@@ -1,10 +1,10 @@
 """Language-model scores by online logistic context mixing.
 
-A text is spelled as its words in lower case with one space between them and a
-mark at the end. ``bit_mixing`` predicts each binary decision of that spelling.
-Training takes two passes over all training texts: the first counts outcomes in
-every context, the second lets the mixer practise and keeps the mean of its
-weights. Both are sums, so they do not depend on how Spark deals the texts.
+A text is spelled as its words in lower case and a mark at the end: frequent
+words are symbols of their own, others are spelled by their bytes. ``bit_mixing``
+predicts each binary decision of that spelling. Training takes two passes over all
+training texts: the first counts outcomes in every context, the second fits the
+mixer's weights. Both are sums, so they do not depend on how Spark deals the texts.
 
 Smoothed word frequencies give a second score. Texts look up the most frequent
 words in a bounded table on every executor and find all others by a join. No
@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,7 @@ from gridseries.sources.tables import read_table
 
 HELD_OUT = (5, 1)  # folds, and the one held out
 FREQUENT = 200_000
+ROWS = 500  # texts handled at once
 FLUSH = 400_000  # distinct words counted before they are passed on
 
 
@@ -42,6 +45,13 @@ def spelled(texts: pa.Array) -> list[bytes]:
     return [b" ".join(tokens_of(x.as_py())[:-1]) for x in texts]
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are held in Python at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def count_words(documents: DataFrame) -> DataFrame:
     """``word`` (binary), ``seen`` (in training documents) and ``used`` (in all), from ``text`` and ``held_out``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,8 +76,21 @@ def count_words(documents: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("used").alias("used"))
 
 
-def byte_counts(vocabulary: DataFrame) -> np.ndarray:
-    """How often training texts have each byte value, with spaces and end marks, from the counts of their words."""
+def least_use(vocabulary: DataFrame, most: int) -> float:
+    """So often is a word ``used`` that at most ``most`` words are used as often; found from counts of words by their size of ``used``."""
+    size = F.floor(F.log2("used") * 8)
+    total = 0
+    least = float("inf")
+    for row in vocabulary.groupBy(size.alias("size")).agg(F.count("*").alias("n"), F.min("used").alias("least")).orderBy(F.desc("size")).collect():
+        total += row.n
+        if total > most:
+            break
+        least = row.least
+    return least
+
+
+def byte_counts(words: DataFrame) -> np.ndarray:
+    """How often each byte value, the space after a word and the end mark have to be spelled for ``words``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(256)
         for batch in batches:
@@ -78,7 +101,7 @@ def byte_counts(vocabulary: DataFrame) -> np.ndarray:
             total[ord(" ")] += seen.sum() - ends
         yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(total)], ["place", "total"])
 
-    return summed(vocabulary.select("word", "seen").mapInArrow(count, "place int, total double"), 256)
+    return summed(words.select("word", "seen").mapInArrow(count, "place int, total double"), 256)
 
 
 def summed(parts: DataFrame, size: int) -> np.ndarray:
@@ -89,12 +112,12 @@ def summed(parts: DataFrame, size: int) -> np.ndarray:
     return found
 
 
-def count_contexts(texts: DataFrame, code: PrefixCode) -> np.ndarray:
+def count_contexts(texts: DataFrame, code: Broadcast[PrefixCode]) -> np.ndarray:
     """The packed counts of all contexts in ``text``. What reaches the driver has a fixed size."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros((COUNTERS, 2), np.int32)
-        for batch in batches:
-            count_decisions(counters, spelled(batch["text"]), code)
+        for batch in portions(batches):
+            count_decisions(counters, spelled(batch["text"]), code.value)
         chunks = counters.reshape(-1, 2 * CHUNK)
         for i in np.flatnonzero(chunks.any(axis=1)):
             yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([chunks[i].tobytes()])], ["chunk", "counts"])
@@ -127,37 +150,40 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     checkpoint_dir(spark)
     vocabulary = count_words(documents).checkpoint()
     total, distinct = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    code = PrefixCode(byte_counts(vocabulary))
+    least = least_use(vocabulary, frequent)
+    # Words that are symbols come first; the end of a text has a mark of its own.
+    top = sorted(zip(*vocabulary.where(F.col("used") >= least).select("word", "seen").toArrow().to_pydict().values(), strict=True),
+                 key=lambda x: (not x[0], -x[1], x[0]))
+    seen = np.array([n for _, n in top], np.int64)
+    whole = sum(n >= least for word, n in top if word)
+    by_bytes = byte_counts(vocabulary.where((F.col("seen") < least) | (F.col("word") == F.lit(b""))))
+    code = spark.sparkContext.broadcast(PrefixCode(by_bytes, {word: i for i, (word, _) in enumerate(top)}, seen[:whole]))
     training = documents.where(~F.col("held_out")).select("text")
     contexts = spark.sparkContext.broadcast(count_contexts(training, code))
 
     def practise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = MixingModel(contexts.value, code)
-        for batch in batches:
-            found = model.practise(spelled(batch["text"]))
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(found)), pa.int32()), pa.array(found)], ["place", "total"])
+        model = MixingModel(contexts.value, code.value)
+        found = np.zeros(PRACTICE)
+        for batch in portions(batches):
+            found += model.practise(spelled(batch["text"]))
+        yield pa.RecordBatch.from_arrays([pa.array(range(PRACTICE), pa.int32()), pa.array(found)], ["place", "total"])
 
     practice = summed(training.mapInArrow(practise, "place int, total double"), PRACTICE)
     rest = np.log10(total + 0.5 * (distinct + 1))
-    top = vocabulary.orderBy(F.desc("used"), "word").limit(frequent).toArrow()
     # Of each frequent word: seen at all, log10 of its smoothed frequency.
-    values = np.stack([top["seen"].to_numpy() > 0, np.log10(top["seen"].to_numpy() + 0.5) - rest])
-    shared = spark.sparkContext.broadcast((top["word"].to_pylist(), values))
+    values = np.stack([seen > 0, np.log10(seen + 0.5) - rest])
     rows = documents.select(F.struct(*[x for x in documents.columns if x != "text"]).alias("row"), "text")
-    state: dict[str, dict[bytes, int]] = {}
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, known = shared.value
-        model = MixingModel(contexts.value, code, practice)
-        places = state.setdefault("places", {w: i for i, w in enumerate(words)})
-        for batch in batches:
+        model = MixingModel(contexts.value, code.value, practice)
+        places = code.value.words
+        for batch in portions(batches):
             sums, rare = [], []
             for text in batch["text"]:
-                counts = Counter(tokens_of(text.as_py()))
-                rows = list(map(places.get, counts))
-                rare.append([(w, n) for (w, n), row in zip(counts.items(), rows, strict=True) if row is None])
-                found = np.array([(row, n) for row, n in zip(rows, counts.values(), strict=True) if row is not None], int).reshape(-1, 2)
-                sums.append((counts.total(), *(known[:, found[:, 0]] @ found[:, 1])))
+                words = tokens_of(text.as_py())
+                found = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
+                rare.append(Counter(compress(words, found < 0)).items())
+                sums.append((len(words), *values[:, found[found >= 0]].sum(axis=1)))
             columns = np.array(sums, float).reshape(-1, 3).T
             texts = spelled(batch["text"])
             score = model.score(texts)
