@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from itertools import chain, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,6 +146,12 @@ def fit(labelled: DataFrame, sample: int = 1000) -> LanguageModel:
     return LanguageModel(counts)
 
 
+def identify_all(model: LanguageModel, texts: pa.Array) -> pa.Array:
+    """What ``model`` says of each text; one text at a time is held as a string."""
+    languages, scores = zip(*(model.identify(x.as_py()) for x in texts), strict=True) if len(texts) else ((), ())
+    return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+
+
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row, from its whole ``text`` alone.
 
@@ -154,10 +160,10 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(RESULT)
-    def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf(RESULT)
+    def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.DataFrame([shared.value.identify(x) for x in texts], columns=["lang", "score"])
+            yield identify_all(shared.value, texts)
 
     kept = [x for x in documents.columns if x not in ("lang_pred", "score")]
     found = documents.select(F.struct(*documents.columns).alias("row"), identified.asNondeterministic()("text").alias("found"))

@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +33,7 @@ from gridseries.sources.tables import read_table
 BITS = 64
 SEED = 42
 BLOCK_CHARS = 1_000_000  # of texts that are hashed together
+ROWS = 500  # texts held as strings at once
 HALF = BITS // 2
 MOST_BITS = 4
 PAIRS = 4_000_000  # links held before they are reduced to a forest
@@ -139,12 +139,18 @@ def fingerprint_links(fingerprints: DataFrame, most: int = MOST_BITS) -> DataFra
     return entered.repartition("key").mapInArrow(link, "a long, b long")
 
 
+def fingerprint_all(texts: pa.Array, shingle: int = 4) -> pa.Array:
+    """The fingerprint of each text; ``ROWS`` texts at a time are held as strings."""
+    found = [simhash(texts[i:i + ROWS].to_pylist(), shingle) for i in range(0, len(texts), ROWS)]
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *found]))
+
+
 def add_fingerprint(documents: DataFrame, shingle: int = 4) -> DataFrame:
     """Add the ``fingerprint`` of every whole ``text`` as a signed 64-bit integer."""
-    @F.pandas_udf("long")
-    def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series(simhash(texts, shingle))
+            yield fingerprint_all(texts, shingle)
 
     return documents.withColumn("fingerprint", fingerprints("text"))
 
