@@ -31,6 +31,7 @@ from gridseries.sources.tables import read_table
 
 HELD_OUT = (5, 1)  # folds, and the one held out
 FREQUENT = 200_000
+LEAST_SEEN = 3  # of a word that is a symbol; rarer ones teach how unseen words are spelled
 ROWS = 500  # texts handled at once
 FLUSH = 400_000  # distinct words counted before they are passed on
 
@@ -155,8 +156,9 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     top = sorted(zip(*vocabulary.where(F.col("used") >= least).select("word", "seen").toArrow().to_pydict().values(), strict=True),
                  key=lambda x: (not x[0], -x[1], x[0]))
     seen = np.array([n for _, n in top], np.int64)
-    whole = sum(n >= least for word, n in top if word)
-    by_bytes = byte_counts(vocabulary.where((F.col("seen") < least) | (F.col("word") == F.lit(b""))))
+    enough = max(least, LEAST_SEEN)
+    whole = sum(n >= enough for word, n in top if word)
+    by_bytes = byte_counts(vocabulary.where((F.col("seen") < enough) | (F.col("word") == F.lit(b""))))
     code = spark.sparkContext.broadcast(PrefixCode(by_bytes, {word: i for i, (word, _) in enumerate(top)}, seen[:whole]))
     training = documents.where(~F.col("held_out")).select("text")
     contexts = spark.sparkContext.broadcast(count_contexts(training, code))

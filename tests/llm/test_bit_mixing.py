@@ -49,3 +49,10 @@ def test_scores_do_not_depend_on_partitions_and_come_near_word_frequencies(spark
     assert [one[i].score for i in one] == pytest.approx([many[i].score for i in one], rel=1e-4)
     held_out = [x for i, x in one.items() if i % 5 == 1]
     assert sum(x.score for x in held_out) > 1.05 * sum(x.base_score for x in held_out)
+
+
+def test_unseen_words_are_spelled_as_rare_ones_were(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join("".join(rng.choices("etaoin", k=9)) for _ in range(60)), i % 5 == 1) for i in range(100)]
+    found = context_mixing.score_texts(spark.createDataFrame(rows, "doc_id int, text string, held_out boolean"))
+    assert all(x.bits_per_byte < 4 for x in found.where("held_out").collect())
