@@ -39,9 +39,24 @@ def long_points_of_type(spark: SparkSession, folder: str, doc_type: str | None)
 
 
 def current_generation(spark: SparkSession, folder: str) -> DataFrame:
-    """Generation long rows of the current revision of each (area, window)."""
-    series = docs.series_with_points(market_documents(spark, folder)).where(F.col("doc_type") == codes.DOC_GENERATION)
-    return docs.points_of(latest_per_window(series))
+    """Generation long rows of the current revision of each (area, window).
+
+    Copies are dropped and revisions picked by rows that hold a digest of the document instead of its points.
+    A second scan then reads the points, from one copy of each picked document. No task holds or sorts points.
+    """
+    landed = market_documents(spark, folder)
+    content = F.to_json(F.struct(*[c if c == docs.GL_ROOT else F.col(c).cast("string") for c in landed.columns]), {"ignoreNullFields": "false"})
+    found = docs.keyed_documents(landed.select(
+        "*", F.unhex(F.sha2(content, 256)).alias("_content"), F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
+    series = docs.documents_series(found, carry=("_content", "_file", "_row")).where(F.col("doc_type") == codes.DOC_GENERATION)
+    series = series.where(docs.has_valid_point(series))
+    key = ("_content", "area", "header_start", "header_end", "revision", "created_at", "document_id")
+    # The first copy in each file, then in all files: the first step combines copies and series without a sort.
+    copies = series.groupBy(*key, "_file").agg(F.min("_row").alias("_row"))
+    distinct = copies.groupBy(*key).agg(F.min(F.struct("_file", "_row")).alias("_first"))
+    picked = latest_per_window(distinct).select("_first", F.col("area").alias("_area"))
+    same = (F.col("_file") == F.col("_first._file")) & (F.col("_row") == F.col("_first._row")) & F.col("area").eqNullSafe(F.col("_area"))
+    return docs.points_of(series.join(picked.hint("shuffle_hash"), same, "left_semi").drop("_content", "_file", "_row"))
 
 
 def quantity_rejects(spark: SparkSession, folder: str) -> DataFrame:

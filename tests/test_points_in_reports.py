@@ -51,3 +51,20 @@ def test_documents_are_picked_before_their_points_are_unnested(spark, folder, re
     picked = max(i for i, x in enumerate(lines) if "Window " in x)
     assert any("Generate " in x for x in lines[:picked])
     assert report(spark, folder).count() > 0
+
+
+def test_revisions_are_picked_without_points(spark, folder):
+    lines = plan(analytics.peak_generation_slots(spark, folder))
+    joined = first(lines, "Join")
+    sorted_rows = [x for x in lines[joined:] if " Sort [" in x or "Window [" in x or "Aggregate(" in x]
+    assert sorted_rows and not any("points#" in x or "GL_MarketDocument#" in x for x in sorted_rows)
+
+
+def test_one_copy_of_a_document_counts_wherever_it_lies(spark, tmp_path):
+    # Made-up documents: one lies twice in a file and once in another; a later revision replaces one of its two areas.
+    twice = document("doc-1", [series("B16", [(1, 5), (2, 6)]), series("B10", [(1, 1)]), series("B16", [(1, 2)], area="B")])
+    later = document("doc-2", [series("B16", [(1, 3)], area="B")], revision="2")
+    for part in ([twice, twice], [twice, later]):
+        landed(spark, [("a", x) for x in part]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/market_documents.parquet")
+    found = analytics.peak_generation_slots(spark, str(tmp_path)).collect()
+    assert sorted((x.area, x["rank"], x.total_mw) for x in found) == [("10YTEST-AREA---X", 1, 6), ("10YTEST-AREA---X", 2, 6), ("B", 1, 3)]
