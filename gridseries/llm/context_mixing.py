@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import compress, repeat
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +41,11 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
-def spelled(texts: pa.Array) -> list[bytes]:
-    """The words of each text in lower case, with one space between them."""
-    return [b" ".join(tokens_of(x.as_py())[:-1]) for x in texts]
+def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The words of each ``text`` in lower case."""
+    for batch in batches:
+        for text in batch["text"]:
+            yield tokens_of(text.as_py())[:-1]
 
 
 def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +119,7 @@ def count_contexts(texts: DataFrame, code: Broadcast[PrefixCode]) -> np.ndarray:
     """The packed counts of all contexts in ``text``. What reaches the driver has a fixed size."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros((COUNTERS, 2), np.int32)
-        for batch in portions(batches):
-            count_decisions(counters, spelled(batch["text"]), code.value)
+        count_decisions(counters, words_of(batches), code.value)
         chunks = counters.reshape(-1, 2 * CHUNK)
         for i in np.flatnonzero(chunks.any(axis=1)):
             yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([chunks[i].tobytes()])], ["chunk", "counts"])
@@ -164,34 +165,31 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     contexts = spark.sparkContext.broadcast(count_contexts(training, code))
 
     def practise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = MixingModel(contexts.value, code.value)
-        found = np.zeros(PRACTICE)
-        for batch in portions(batches):
-            found += model.practise(spelled(batch["text"]))
+        found = MixingModel(contexts.value, code.value).practise(words_of(batches))
         yield pa.RecordBatch.from_arrays([pa.array(range(PRACTICE), pa.int32()), pa.array(found)], ["place", "total"])
 
     practice = summed(training.mapInArrow(practise, "place int, total double"), PRACTICE)
     rest = np.log10(total + 0.5 * (distinct + 1))
-    # Of each frequent word: seen at all, log10 of its smoothed frequency.
-    values = np.stack([seen > 0, np.log10(seen + 0.5) - rest])
+    # Of each frequent word: seen at all, log10 of its smoothed frequency. The last column is for all others.
+    values = np.pad(np.stack([seen > 0, np.log10(seen + 0.5) - rest]), ((0, 0), (0, 1)))
     rows = documents.select(F.struct(*[x for x in documents.columns if x != "text"]).alias("row"), "text")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = MixingModel(contexts.value, code.value, practice)
-        places = code.value.words
         for batch in portions(batches):
-            sums, rare = [], []
+            sums, rare, texts, numbers = [], [], [], []
             for text in batch["text"]:
                 words = tokens_of(text.as_py())
-                found = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
-                rare.append(Counter(compress(words, found < 0)).items())
-                sums.append((len(words), *values[:, found[found >= 0]].sum(axis=1)))
-            columns = np.array(sums, float).reshape(-1, 3).T
-            texts = spelled(batch["text"])
-            score = model.score(texts)
-            bits = -score * np.log2(10) / np.array([len(x) + 1 for x in texts])
+                found = code.value.numbers(words)
+                rare.append(Counter(compress(words, found == len(seen))).items())
+                sums.append((len(words), sum(map(len, words)) + max(len(words) - 1, 1), *values.take(found, axis=1).sum(axis=1)))
+                texts.append(words[:-1])
+                numbers.append(found[:-1])
+            n_tokens, size, *columns = np.array(sums, float).reshape(-1, 4).T
+            score = model.score(texts, numbers)
+            bits = -score * np.log2(10) / size
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(columns[0].astype(np.int64)), *map(pa.array, (*columns[1:], score, bits)),
+                [batch["row"], pa.array(n_tokens.astype(np.int64)), *map(pa.array, (*columns, score, bits)),
                  pa.array([[{"word": w, "n": n} for w, n in x] for x in rare], pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
                 ["row", "n_tokens", "_known", "_base", "score", "bits_per_byte", "_rare"])
 

@@ -56,3 +56,23 @@ def test_unseen_words_are_spelled_as_rare_ones_were(spark):
     rows = [(i, " ".join("".join(rng.choices("etaoin", k=9)) for _ in range(60)), i % 5 == 1) for i in range(100)]
     found = context_mixing.score_texts(spark.createDataFrame(rows, "doc_id int, text string, held_out boolean"))
     assert all(x.bits_per_byte < 4 for x in found.where("held_out").collect())
+
+
+def test_decisions_without_context_are_judged_by_the_code_alone():
+    counts = np.arange(256) ** 2
+    code = bit_mixing.PrefixCode(counts)
+    ones, zeros = ({x >> 1: y for x, y in zip(code.steps.tolist(), code.odds.tolist()) if x & 1 == bit} for bit in (1, 0))
+    assert ones.keys() == zeros.keys() and all(ones[x] == -zeros[x] for x in ones)
+    # Looked up for each decision: one counter for each predictor with context.
+    decisions = bit_mixing.Decisions([code.symbols(b"made up")], code)
+    for _, steps, found in decisions.parts():
+        assert len(found) == bit_mixing.PREDICTORS - 1 and all(len(x) == len(steps) for x in found)
+
+
+def test_known_numbers_of_words_change_no_score():
+    texts = [x.encode() for x in made_up_texts(20)]
+    words = {x: i for i, x in enumerate(sorted({y for x in texts for y in x.split()}))}
+    code = bit_mixing.PrefixCode(np.ones(256), words, np.full(len(words) // 2, 5))
+    model = bit_mixing.MixingModel(np.zeros(bit_mixing.COUNTERS, np.uint32), code)
+    split = [x.split() for x in texts]
+    assert np.array_equal(model.score(texts), model.score(split, [code.numbers(x) for x in split]))
