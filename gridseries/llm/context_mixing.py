@@ -13,12 +13,11 @@ frequent word is a join key.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +31,7 @@ from gridseries.sources.tables import read_table
 HELD_OUT = (5, 1)  # folds, and the one held out
 FREQUENT = 200_000
 LEAST_SEEN = 3  # of a word that is a symbol; rarer ones teach how unseen words are spelled
-ROWS = 500  # texts handled at once
-FLUSH = 400_000  # distinct words counted before they are passed on
+COUNTED, SPELLED = 32 << 20, 8 << 20  # bytes of texts whose words are counted or looked up at once
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -41,39 +39,45 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
-def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    """The words of each ``text`` in lower case."""
-    for batch in batches:
-        for text in batch["text"]:
-            yield tokens_of(text.as_py())[:-1]
+def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts, one text after the other, and how many each has; as ``tokens_of`` gives them for one text."""
+    # With a space behind it, every text ends in one empty word. White space at its start gives another one.
+    padded = pc.binary_join_element_wise(pc.ascii_lower(texts).fill_null(""), *[pa.scalar(x, texts.type) for x in ("", " ")])
+    lists = pc.ascii_split_whitespace(padded)
+    sizes = pc.list_value_length(lists).to_numpy()
+    tokens = lists.flatten()
+    kept = pc.binary_length(tokens).to_numpy() > 0
+    last = np.cumsum(sizes) - 1
+    kept[last] = True
+    sizes = sizes - ~kept[last + 1 - sizes]
+    return tokens.filter(pa.array(kept)).cast(pa.binary()), sizes
 
 
-def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that few texts are held in Python at once."""
+def portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text`` at most, or one row."""
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS):
-            yield batch.slice(start, ROWS)
+        rows = max(1, int(size * batch.num_rows / (batch["text"].nbytes + 1)))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def spelled(batches: Iterator[pa.RecordBatch], code: PrefixCode) -> Iterator[np.ndarray]:
+    """The symbols of each ``text``."""
+    for batch in portions(batches, SPELLED):
+        tokens, sizes = split_tokens(batch["text"])
+        yield from code.spell(tokens, sizes, code.numbers(tokens))
 
 
 def count_words(documents: DataFrame) -> DataFrame:
     """``word`` (binary), ``seen`` (in training documents) and ``used`` (in all), from ``text`` and ``held_out``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        unseen: Counter = Counter()
-
-        def rows() -> pa.RecordBatch:
-            words = list(seen | unseen)
-            a, b = (np.fromiter(map(x.__getitem__, words), np.int64, len(words)) for x in (seen, unseen))
-            seen.clear()
-            unseen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(a), pa.array(a + b)], ["word", "seen", "used"])
-
-        for batch in batches:
-            for text, held_out in zip(batch["text"], batch["held_out"].to_pylist(), strict=True):
-                (unseen if held_out else seen).update(tokens_of(text.as_py()))
-                if len(seen) + len(unseen) > FLUSH:
-                    yield rows()
-        yield rows()
+        for batch in portions(batches, COUNTED):
+            tokens, sizes = split_tokens(batch["text"])
+            found = tokens.dictionary_encode()
+            numbers, words = found.indices.to_numpy(), found.dictionary
+            training = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool), sizes)
+            seen, used = (np.bincount(x, minlength=len(words)) for x in (numbers[training], numbers))
+            yield pa.RecordBatch.from_arrays([words, pa.array(seen), pa.array(used)], ["word", "seen", "used"])
 
     counted = documents.select("text", "held_out").mapInArrow(count, "word binary, seen long, used long")
     return counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("used").alias("used"))
@@ -119,7 +123,7 @@ def count_contexts(texts: DataFrame, code: Broadcast[PrefixCode]) -> np.ndarray:
     """The packed counts of all contexts in ``text``. What reaches the driver has a fixed size."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros((COUNTERS, 2), np.int32)
-        count_decisions(counters, words_of(batches), code.value)
+        count_decisions(counters, spelled(batches, code.value), code.value)
         chunks = counters.reshape(-1, 2 * CHUNK)
         for i in np.flatnonzero(chunks.any(axis=1)):
             yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([chunks[i].tobytes()])], ["chunk", "counts"])
@@ -138,6 +142,16 @@ def count_contexts(texts: DataFrame, code: Broadcast[PrefixCode]) -> np.ndarray:
     return counts.ravel()
 
 
+def counted_words(tokens: pa.Array, sizes: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """For each text, its distinct ``chosen`` tokens, each as ``word`` and how often it occurs, ``n``."""
+    found = tokens.filter(pa.array(chosen)).dictionary_encode()
+    owners = np.repeat(np.arange(len(sizes)), sizes)[chosen]
+    keys, n = np.unique(owners * len(found.dictionary) + found.indices.to_numpy(), return_counts=True)
+    owners, words = np.divmod(keys, max(len(found.dictionary), 1))
+    items = pa.StructArray.from_arrays([found.dictionary.take(pa.array(words)), pa.array(n)], ["word", "n"])
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(sizes) + 1)).astype(np.int32), items)
+
+
 def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Score every whole ``text`` (null: empty) by a model of the rows that are not ``held_out``.
 
@@ -165,7 +179,7 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     contexts = spark.sparkContext.broadcast(count_contexts(training, code))
 
     def practise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = MixingModel(contexts.value, code.value).practise(words_of(batches))
+        found = MixingModel(contexts.value, code.value).practise(spelled(batches, code.value))
         yield pa.RecordBatch.from_arrays([pa.array(range(PRACTICE), pa.int32()), pa.array(found)], ["place", "total"])
 
     practice = summed(training.mapInArrow(practise, "place int, total double"), PRACTICE)
@@ -176,21 +190,16 @@ def score_texts(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = MixingModel(contexts.value, code.value, practice)
-        for batch in portions(batches):
-            sums, rare, texts, numbers = [], [], [], []
-            for text in batch["text"]:
-                words = tokens_of(text.as_py())
-                found = code.value.numbers(words)
-                rare.append(Counter(compress(words, found == len(seen))).items())
-                sums.append((len(words), sum(map(len, words)) + max(len(words) - 1, 1), *values.take(found, axis=1).sum(axis=1)))
-                texts.append(words[:-1])
-                numbers.append(found[:-1])
-            n_tokens, size, *columns = np.array(sums, float).reshape(-1, 4).T
-            score = model.score(texts, numbers)
+        for batch in portions(batches, SPELLED):
+            tokens, sizes = split_tokens(batch["text"])
+            numbers = code.value.numbers(tokens)
+            start = np.cumsum(sizes) - sizes
+            columns = np.add.reduceat(values.take(numbers, axis=1), start, axis=1)
+            size = np.add.reduceat(pc.binary_length(tokens).to_numpy(), start) + np.maximum(sizes - 1, 1)
+            score = model.score(code.value.spell(tokens, sizes, numbers))
             bits = -score * np.log2(10) / size
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(n_tokens.astype(np.int64)), *map(pa.array, (*columns, score, bits)),
-                 pa.array([[{"word": w, "n": n} for w, n in x] for x in rare], pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
+                [batch["row"], pa.array(sizes.astype(np.int64)), *map(pa.array, (*columns, score, bits)), counted_words(tokens, sizes, numbers == len(seen))],
                 ["row", "n_tokens", "_known", "_base", "score", "bits_per_byte", "_rare"])
 
     added = "n_tokens long, _known double, _base double, score double, bits_per_byte double, _rare array<struct<word:binary,n:long>>"

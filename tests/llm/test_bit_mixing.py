@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridseries.llm import bit_mixing, context_mixing
@@ -76,3 +77,25 @@ def test_known_numbers_of_words_change_no_score():
     model = bit_mixing.MixingModel(np.zeros(bit_mixing.COUNTERS, np.uint32), code)
     split = [x.split() for x in texts]
     assert np.array_equal(model.score(texts), model.score(split, [code.numbers(x) for x in split]))
+
+
+def test_words_of_many_texts_are_split_as_those_of_one():
+    texts = [" a\x0bB\x1c c\x0c\r\n É x ", "", None, "  ", "\x85\xa0y", "\x00 Z", "one"]
+    tokens, sizes = context_mixing.split_tokens(pa.array(texts))
+    assert tokens.to_pylist() == [x for text in texts for x in context_mixing.tokens_of(text)]
+    assert sizes.tolist() == [len(context_mixing.tokens_of(x)) for x in texts]
+
+
+def test_equal_symbols_with_equal_contexts_are_looked_up_once():
+    text = made_up_texts(1)[0].encode()
+    code = bit_mixing.PrefixCode(np.bincount(np.frombuffer(text, np.uint8), minlength=256))
+    once, often = ([(len(places), times.sum()) for places, times, _ in bit_mixing.merged_parts([text] * n, code)] for n in (1, 50))
+    assert sum(n for n, _ in once) == sum(n for n, _ in often)
+    assert 50 * sum(n for _, n in once) == sum(n for _, n in often)
+    # Every decision is counted, as one by one.
+    counters, expected = np.zeros((2, bit_mixing.COUNTERS, 2), np.int32)
+    bit_mixing.count_decisions(counters, [text] * 3, code)
+    for _, _, counts in bit_mixing.Decisions([code.symbols(text)] * 3, code).parts():
+        for x in counts:
+            np.add.at(expected.reshape(-1), x, 1)
+    assert np.array_equal(counters, expected)
