@@ -31,7 +31,7 @@ from gridseries.sources.tables import read_table
 HELD_OUT = (5, 1)  # folds, and the one held out
 FREQUENT = 200_000
 LEAST_SEEN = 3  # of a word that is a symbol; rarer ones teach how unseen words are spelled
-COUNTED, SPELLED = 32 << 20, 8 << 20  # bytes of texts whose words are counted or looked up at once
+COUNTED, SPELLED = 16 << 20, 8 << 20  # bytes of texts whose words are counted or looked up at once
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -78,6 +78,8 @@ def count_words(documents: DataFrame) -> DataFrame:
             training = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool), sizes)
             seen, used = (np.bincount(x, minlength=len(words)) for x in (numbers[training], numbers))
             yield pa.RecordBatch.from_arrays([words, pa.array(seen), pa.array(used)], ["word", "seen", "used"])
+            del tokens, found, numbers, words, training
+        pa.default_memory_pool().release_unused()  # Python workers go on to the next job
 
     counted = documents.select("text", "held_out").mapInArrow(count, "word binary, seen long, used long")
     return counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("used").alias("used"))
