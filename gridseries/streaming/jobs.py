weather_stream_stamp_publish: read the fields of a payload once

Symptom: stamping weather messages used about 4,000 CPU seconds per GB of input, nearly all of it in the JVM.
Evidence: the filter that drops repeated keys referred to the whole parsed object, so the text was parsed twice more for every field of a message; the plan held the JSON parser three times.
Fix: the stamps are appended to the fields, and one pass over them keeps the last value of each key; the text is parsed once for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1730 -> 532 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 156 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9071 -> 2366 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 340 -> 99 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1638 -> 575 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 142 -> 47 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -106,13 +106,15 @@ def stamp_payload(text: Column, clock: Column) -> Column:
     number types pass through unchanged.
     """
     stamp = F.parse_json(F.concat(F.lit('"'), F.date_format(clock, "yyyy-MM-dd'T'HH:mm:ss"), F.lit('"')))
-    fields = F.map_entries(F.from_json(text, "map<string,variant>"))
-    names = F.transform(fields, lambda x: x["key"])
-    # Of a repeated key the last value counts, as JSON readers have it.
-    kept = F.filter(fields, lambda x, i: ~x["key"].isin("measured_time", "created_time")
-                    & ~F.array_contains(F.slice(names, i + 2, F.size(names)), x["key"]))
     stamps = F.map_entries(F.create_map(F.lit("measured_time"), stamp, F.lit("created_time"), stamp))
-    return F.to_json(F.map_from_entries(F.concat(kept, stamps)))
+    fields = F.concat(F.map_entries(F.from_json(text, "map<string,variant>")), stamps)
+
+    def put(kept: Column, field: Column) -> Column:
+        return F.concat(F.filter(kept, lambda x: x["key"] != field["key"]), F.array(field))
+
+    # Of a repeated key the last value counts, as JSON readers have it; so the stamps replace earlier times.
+    # Functions of single fields must not refer to the whole list: it would be parsed again for each field.
+    return F.to_json(F.map_from_entries(F.aggregate(fields, F.array().cast("array<struct<key:string,value:variant>>"), put)))
 
 
 def stamp_messages(messages: DataFrame, clock: dt.datetime | None = None) -> DataFrame:

@@ -45,6 +45,18 @@ def test_stamp_keeps_fields_and_overwrites_times(spark):
     assert out[0].key is None
 
 
+def test_stamping_reads_the_fields_of_a_payload_once(spark):
+    # Invented payloads for the test: repeated keys and times, no fields, nulls and texts that are no object.
+    texts = ['{"a": 1, "b": null, "created_time": 1, "a": {"c": [2]}, "created_time": 2}', "{}", "[1]", '{"a": 1', None]
+    df = spark.createDataFrame(list(enumerate(texts)), "offset bigint, v string").select(
+        F.lit("weather_observations").alias("topic"), F.lit(0).alias("partition"), "offset", F.col("v").cast("binary").alias("value"))
+    out = jobs.stamp_messages(df, jobs.DEFAULT_CLOCK)
+    stamps = '"measured_time":"2024-07-01T00:00:00","created_time":"2024-07-01T00:00:00"}'
+    assert {x.offset: x.value for x in out.collect()} == {0: '{"b":null,"a":{"c":[2]},' + stamps, 1: "{" + stamps}
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(MapType(") == 1
+
+
 def test_latest_upsert_stream_matches_batch(spark, data_root):
     messages = spark.read.parquet(str(data_root / "sf0.001" / "weather_messages.parquet"))
     work = tempfile.mkdtemp(prefix="gridseries-upsert-")
