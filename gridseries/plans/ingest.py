ingest_landings: parse each landed body once

Symptom: reading landed documents used about 13,600 CPU seconds per GB of input, nearly all of it in the JVM.
Evidence: the parsed document stood in the plan as an expression that every field repeated, so the JSON parser was called at 534 places for each body.
Fix: the lenient reader takes a body as the only element of a list, as it does with the lists inside, and later steps refer to the parsed column.
Effect: at 1 GB of input CPU 1866 -> 344 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 143 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8278 -> 816 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 652 -> 40 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 1642 -> 332 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 125 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -87,11 +87,13 @@ def read_objects(landed: DataFrame) -> DataFrame:
 
     def parsed(root: str, schema: str) -> Column:
         text = F.when(F.col("root") == root, F.col("json"))
-        document = landing.parse_lenient(text, landing.stored_schema(schema)).getField(root)
-        return F.when(document.isNotNull(), with_single_periods(document))
+        return landing.parse_lenient(text, landing.stored_schema(schema)).getField(root)
 
-    documents = rooted.withColumns({
+    # Bodies are parsed in a step of their own: what follows refers to a document many times.
+    trees = rooted.withColumns({
         GL: parsed(GL, landing.MARKET_DOCUMENT_SCHEMA), PRICES: parsed(PRICES, landing.PRICE_DOCUMENT_SCHEMA)})
+    documents = trees.withColumns({
+        root: F.when(F.col(root).isNotNull(), with_single_periods(F.col(root))) for root in (GL, PRICES)})
 
     def good_header(root: str) -> Column:
         document = F.col(root)

@@ -62,8 +62,11 @@ def _rebuild(col: Column, dt: T.DataType) -> Column:
 
 def parse_lenient(text: Column, schema: T.StructType) -> Column:
     """Parse JSON text under ``schema``, accepting a lone object wherever the
-    schema has a list. Fields not in the schema are ignored."""
-    return _rebuild(F.from_json(text, _lists_as_text(schema)), schema)
+    schema has a list. Fields not in the schema are ignored.
+
+    The text is read as the only element of a list, like the lists inside it:
+    so it is parsed once, not again for every field that is taken from it."""
+    return F.get(_rebuild(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema)), 0)
 
 
 def is_xml(body: Column, content_type: Column) -> Column:

@@ -94,3 +94,21 @@ def test_points_are_those_of_the_long_table(spark, data_root, folder):
     long = {x.object_name: x.n for x in rows.groupBy("object_name", "document_id").agg(F.count("*").alias("n")).collect()}
     found = {x.object_name: x.points for x in counted.collect() if x.points}
     assert found.keys() == long.keys() and found
+
+
+def test_each_body_is_parsed_once(objects):
+    plan = ingest.read_objects(objects[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"StructField({root},") for root in (GL, PRICES)] == [1, 1]
+
+
+def test_fields_of_an_unexpected_kind_leave_the_others_readable(spark):
+    # Made-up documents: each has text, a number, null or a list where an object or a list of objects is expected.
+    good = document("d", [series("B16", [(1, 5)])])
+    odd = {"text header": good | {"time_Period.timeInterval": "x"}, "null series": good | {"TimeSeries": None},
+           "number series": good | {"TimeSeries": 5}, "mixed series": good | {"TimeSeries": [None, *good["TimeSeries"]]},
+           "list sender": good | {"sender_MarketParticipant.mRID": [1]}, "text root": "x"}
+    landed = spark.createDataFrame([(k, json.dumps({GL: v})) for k, v in odd.items()], "object_name string, body string").select(
+        "object_name", F.lit("application/json").alias("content_type"), F.lit(dt.datetime(2024, 3, 1)).alias("landed_at"), "body")
+    found = {x.object_name: (x.outcome, x.points) for x in ingest.read_objects(landed).collect()}
+    assert found == {"text header": ("bad_header", 0), "null series": ("no_points", 0), "number series": ("no_points", 0),
+                     "mixed series": ("staged", 1), "list sender": ("staged", 1), "text root": ("bad_header", 0)}
