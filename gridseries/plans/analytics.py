zone_hourly_weather_generation: move only solar sums to the revision pick

Symptom: the query shuffled 219 MB for 0.04 GB of input.
Evidence: 117 MB were hourly sums of every resource, moved twice (per document, then per window for the pick of the current revision), though only solar generation is used after it.
Fix: hourly_generation_by_resource takes a condition on the resource; all other points of a document are summed into one row before the first shuffle, so the pick still knows of every document.
Effect: at 1 GB of input CPU 1088 -> 873 s, shuffle 2.88 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 47 -> 47 s, peak JVM execution memory of a task 706 -> 370 MB; at 6 GB of input CPU 5879 -> 4367 s, shuffle 19.91 -> 7.75 GB, spill 4.69 -> 4.47 GB, read 2.47 -> 2.47 GB, longest task 119 -> 101 s, peak JVM execution memory of a task 919 -> 977 MB; with hot keys, at 1 GB of input CPU 1106 -> 1094 s, shuffle 2.88 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 48 -> 57 s, peak JVM execution memory of a task 706 -> 370 MB.

@@ -7,7 +7,7 @@ salted phases, quantiles use mergeable sketches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridseries.functions import codes
@@ -36,22 +36,30 @@ def hourly_by_resource(current: DataFrame) -> DataFrame:
     )
 
 
-def hourly_generation_by_resource(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_generation_by_resource(spark: SparkSession, folder: str, only: Column | None = None) -> DataFrame:
     """What each resource generated or consumed in each UTC hour, per area.
 
     Points are first summed per document and hour (combined map-side); the
     current-revision pick then shuffles those partial sums instead of every
     point, and the final aggregate combines them.
+
+    ``only`` is a condition on ``resource_code`` and ``direction``, for callers
+    that need few of them. Documents without such points still count in the
+    pick (a newer revision may lack a resource), so all other points of a
+    document are summed into one row that has neither hour nor resource.
     """
     pts = _energy(long_points_of_type(spark, folder, codes.DOC_GENERATION)).withColumn(
         "hour", F.date_trunc("hour", F.col("measured_at")))
+    if only is not None:
+        pts = pts.withColumns({c: F.when(only, F.col(c)) for c in ("hour", "resource_code", "direction")})
     per_doc = pts.groupBy(
         "object_name", "doc_key", "area", "header_start", "header_end", "document_id", "revision", "created_at",
         "hour", "resource_code", "direction",
     ).agg(F.sum("energy").alias("e"), F.sum("quantity").alias("q"), F.count(F.lit(1)).alias("n"))
     current = latest_per_window(per_doc)
-    return current.groupBy("area", "hour", "resource_code", "direction").agg(
+    hourly = current.groupBy("area", "hour", "resource_code", "direction").agg(
         F.sum("e").alias("energy_mwh"), (F.sum("q") / F.sum("n")).alias("mean_mw"), F.sum("n").alias("points"))
+    return hourly if only is None else hourly.where(only)
 
 
 def generation_mix_share(spark: SparkSession, folder: str) -> DataFrame:

@@ -231,8 +231,8 @@ def zone_hourly_weather_generation(spark: SparkSession, folder: str) -> DataFram
     """Cloud cover of an area's weather locations beside its solar generation, per hour."""
     from gridseries.plans.analytics import hourly_generation_by_resource
 
-    solar = hourly_generation_by_resource(spark, folder).where(
-        (F.col("resource_code") == "B16") & (F.col("direction") == "Actual Aggregated"))
+    solar = hourly_generation_by_resource(
+        spark, folder, only=(F.col("resource_code") == "B16") & (F.col("direction") == "Actual Aggregated"))
     return cloud_and_solar(
         decode_observations(weather_messages(spark, folder), extra=True), read_table(spark, folder, "weather_locations"),
         solar.select("area", "hour", F.col("energy_mwh").alias("solar_mwh")))

@@ -4,6 +4,7 @@ import datetime as dt
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import document, landed, series
 from gridseries.operators.documents import long_points
@@ -78,6 +79,27 @@ def test_clouds_of_the_locations_in_an_area(spark):
     assert found == {("a", at(9), 1, 2, 60.0, 12.5), ("a", at(9), 2, 1, 10.0, 12.5)}
 
 
+def test_solar_alone_is_picked_by_revisions_of_all_resources(spark, tmp_path):
+    solar, gas = (series(code, [(1, 4), (2, 8), (3, None)]) for code in ("B16", "B04"))
+    used = series("B16", [(1, 100)], in_zone=False)
+    later = {"start": "2024-03-01T01:00Z", "end": "2024-03-01T01:45Z"}
+    docs = [("a", document("d1", [solar, gas], revision="1")), ("a", document("d2", [gas], revision="2")),
+            ("b", document("d3", [series("B16", [(1, 4)], **later)], **later, revision="1")),
+            ("b", document("d4", [series("B16", [(1, 6), (2, 10)], **later), used], **later, revision="2")),
+            ("b", document("d5", [series("B16", [(1, None)], **later), series(None, [(1, 9)], **later)], **later, revision="3"))]
+    landed(spark, [*docs, docs[3]]).write.parquet(f"{tmp_path}/market_documents.parquet")
+    is_solar = (F.col("resource_code") == "B16") & (F.col("direction") == "Actual Aggregated")
+    everything = analytics.hourly_generation_by_resource(spark, str(tmp_path))
+    only = analytics.hourly_generation_by_resource(spark, str(tmp_path), only=is_solar)
+    assert [(x.hour, x.energy_mwh, x.mean_mw, x.points) for x in only.collect()] == [(at(1), 4.0, 8.0, 2)]
+    assert only.collect() == everything.where(is_solar).collect()
+
+
+def test_only_solar_sums_are_moved_for_clouds_and_solar(spark, sf001):
+    plan = weather.zone_hourly_weather_generation(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert " = B16)" in plan.split("Window [")[1]  # what stands below the pick of revisions
+
+
 def test_changes_against_a_revision_without_valid_points(spark):
     name = "total_generation__x__202403010000__202403010045.json"
     docs = landed(spark, [
